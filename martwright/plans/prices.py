@@ -1,0 +1,79 @@
+"""Unit prices over time, which a dimension that keeps only the first record forgets.
+
+Both jobs reduce the sales to one row per product and day before they look along the calendar.
+A window then holds a product's days, not its sales, however well the product sells.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from martwright.functions.parsing import have_values, values
+from martwright.model.retail import PRODUCT, SOURCE
+from martwright.model.spec import ARRIVAL
+from martwright.operators.lookup import lookup
+from martwright.sources.catalog import read_staging
+from martwright.sources.warehouse import Warehouse
+
+PRICE_HISTORY = "product_price_history"
+
+
+def product_price_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write one version for each run of sale days on which a product kept its price.
+
+    A day's price is that of its latest record. `valid_to` is the next version's first day, and
+    null for the current one. Going back to an earlier price starts a new version.
+    """
+    over_days = Window.partitionBy(*PRODUCT.key).orderBy("full_date")
+    versions = (
+        _dated_prices(read_staging(spark, folder))
+        .where("price IS NOT NULL")
+        .groupBy(*PRODUCT.key, "full_date")
+        .agg(F.max_by("price", ARRIVAL).alias("price"))
+        .withColumn("previous", F.lag("price").over(over_days))
+        .where("NOT price <=> previous")
+        .select(
+            *PRODUCT.key,
+            F.row_number().over(over_days).alias("version"),
+            "price",
+            F.col("full_date").alias("valid_from"),
+            F.lead("full_date").over(over_days).alias("valid_to"),
+        )
+    )
+    with Warehouse(spark, out).change() as draft:
+        return draft.replace(PRICE_HISTORY, versions)
+
+
+def fill_missing_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each staged sale without a usable price the product's price as of its sale date.
+
+    The source is the latest record on the last priced day up to that date, even if it arrived
+    later. Sales with no such day get nulls.
+    """
+    sales = _dated_prices(read_staging(spark, folder))
+    day = [*PRODUCT.key, "full_date"]
+    priced_arrival = F.when(F.col("price").isNotNull(), F.col(ARRIVAL))
+    days = sales.groupBy(*day).agg(
+        F.max_by("price", priced_arrival).alias("price"),
+        F.max(priced_arrival).alias("source_arrival_no"),
+        F.bool_or(F.col("price").isNull()).alias("has_gap"),
+    )
+    source = F.when(
+        F.col("price").isNotNull(),
+        F.struct("price", F.col("full_date").alias("price_date"), "source_arrival_no"),
+    )
+    so_far = Window.partitionBy(*PRODUCT.key).orderBy("full_date")
+    as_of = days.withColumn("source", F.last(source, ignorenulls=True).over(so_far))
+
+    gaps = sales.where("price IS NULL").select(ARRIVAL, *day)
+    sources = as_of.where("has_gap").select(*day, "source")
+    return lookup(gaps, sources, day, null_safe=True).select(ARRIVAL, "full_date", "source.*")
+
+
+def _dated_prices(staged: DataFrame) -> DataFrame:
+    """The sales that name a product and a day; `price` is null where blank or unreadable."""
+    day, price = SOURCE["sale_date"], SOURCE["product_price"]
+    return (
+        staged.where(have_values([*PRODUCT.naming_sources, day]))
+        .select(ARRIVAL, *values([*PRODUCT.key_sources, day, price]))
+        .toDF(ARRIVAL, *PRODUCT.key, "full_date", "price")
+    )
