@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.money import ratio
 from martwright.functions.parsing import have_values, values
 from martwright.model.retail import ENTITIES, TEXT_COLUMNS, describing
-from martwright.model.spec import Table, names
+from martwright.model.spec import Source, Table, names
 from martwright.operators.frames import cells, summarize_each, union_all
 from martwright.sources.catalog import read_staging
 
@@ -30,7 +30,8 @@ CANDIDATE_KEYS = (
 def key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """For each entity and attribute, count the keys that come with two or more different values.
 
-    This is what a load discards by keeping only the first record. Blanks never conflict.
+    This is what a load discards by keeping only the first record. Values are compared as raw text,
+    and blanks never conflict.
     """
     staged = read_staging(spark, folder)
     return union_all(_conflicts(staged, label, table) for label, table in ENTITIES.items())
@@ -77,7 +78,7 @@ def dependency_strengths(
 
 def _conflicts(staged: DataFrame, label: str, entity: Table) -> DataFrame:
     """Values differ just if their least and greatest do, which needs no distinct count."""
-    sources = [attribute.source for attribute in describing(entity)]
+    sources = [Source(attribute.source.name) for attribute in describing(entity)]
     per_key = (
         staged.where(have_values(entity.naming_sources))
         .select(*values([*entity.key_sources, *sources]))

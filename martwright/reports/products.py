@@ -72,7 +72,11 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("C")
     )
     return ranked.withColumn("overall", ranked.select(total("revenue")).scalar()).select(
-        "product_id", "position", "revenue", "cumulative_revenue", abc_class.alias("abc_class")
+        "product_id",
+        "position",
+        "revenue",
+        F.col("cumulative_revenue").cast(TOTAL_TYPE),
+        abc_class.alias("abc_class"),
     )
 
 
