@@ -74,7 +74,7 @@ def _tastes(purchases: DataFrame) -> DataFrame:
     stages = [
         CountVectorizer(inputCol="categories", outputCol="profile"),
         Normalizer(inputCol="profile", outputCol="features"),
-        KMeans(k=_TASTES, predictionCol="taste", maxIter=10, seed=0),
+        KMeans(k=_TASTES, predictionCol="taste", maxIter=10, seed=0, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(profiles)
     return materialize(model.transform(profiles).select("customer_id", "taste", "owned"))

@@ -39,7 +39,10 @@ def customer_segments(spark: SparkSession, folder: str, segments: int = 5) -> Da
 
     logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]
     points = buyers.withColumn("features", _standardised(buyers, logarithms))
-    learner = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=0)
+    # The default solver works on blocks of rows, and fails on a block of only one or two.
+    learner = KMeans(
+        k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=0, solver="row"
+    )
     return learner.fit(points).transform(points).drop("features")
 
 

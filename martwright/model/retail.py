@@ -230,6 +230,8 @@ ENTITIES = {
     "supplier": SUPPLIER,
     "product": PRODUCT,
 }
+# Those whose natural key borrows nothing from a parent.
+SELF_KEYED_ENTITIES = {label: table for label, table in ENTITIES.items() if table is not PET}
 
 
 def code_lists(entity: Table) -> list[Table]:

@@ -9,7 +9,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Result = TypeVar("Result")
+Item = TypeVar("Item")
+
+_GROUP_SIZE = 7
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,10 +30,22 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return rows.groupBy(*key).agg(F.min(order).alias(order), *firsts)
 
 
-def cells(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+def in_groups(columns: Sequence[Item]) -> list[Sequence[Item]]:
+    """Cut a long list of columns into groups, each to be scanned on its own.
+
+    Parquet is columnar, so nothing is read twice. The code that Spark generates for one scan of
+    fifty columns is too long for the JVM to compile, and runs at half the speed.
+    """
+    return [columns[n : n + _GROUP_SIZE] for n in range(0, len(columns), _GROUP_SIZE)]
+
+
+def cells(scan: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Unpivot `columns` into (column_no, value). A number groups faster than a name."""
-    listed = ", ".join(f"`{name}`" for name in columns)
-    return rows.selectExpr(*kept, f"posexplode(array({listed})) AS (column_no, value)")
+    numbered = [f"{number}, `{name}`" for number, name in enumerate(columns)]
+    return union_all(
+        scan.selectExpr(f"stack({len(group)}, {', '.join(group)}) AS (column_no, value)")
+        for group in in_groups(numbered)
+    )
 
 
 def with_column_names(rows: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,7 +66,7 @@ def summarize_each(rows: DataFrame, summaries: Iterable[Mapping[str, str]]) -> D
     return rows.selectExpr(f"array({structs}) AS found").select(F.inline("found"))
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Item]]) -> list[Item]:
     """Submit independent jobs at once, so that small ones do not leave the cluster idle.
 
     Waits for all of them and then raises the first failure, if any.

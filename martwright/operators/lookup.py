@@ -9,6 +9,8 @@ from martwright.operators.sizing import is_small
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 4
+# Pieces land in partitions by hash, so they have to be small to fill them evenly.
+_PIECES_PER_HALF = 16
 _PIECE = "_piece"
 
 
@@ -43,7 +45,7 @@ def lookup(
         return _join(rows, table, key, how, null_safe)
 
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in key))
-    pieces = _pieces(key_hash, hot)
+    pieces = pieces_of(key_hash, hot)
     row_hash = F.xxhash64(*([spread_by] if spread_by else rows.columns))
     dealt = rows.withColumn(_PIECE, F.pmod(row_hash, pieces).cast("int"))
     copied = table.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1)))
@@ -79,11 +81,12 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, list[int]]:
     for key_hash, count in heaviest[1:]:
         halves_filled = count * half_partitions // heaviest[0]["count"]
         if halves_filled and count >= _MIN_SAMPLED_ROWS:
-            hot.setdefault(4 << halves_filled.bit_length(), []).append(key_hash)
+            hot.setdefault(_PIECES_PER_HALF << halves_filled.bit_length(), []).append(key_hash)
     return hot
 
 
-def _pieces(key_hash: Column, hot: dict[int, list[int]]) -> Column:
+def pieces_of(key_hash: Column, hot: dict[int, list[int]]) -> Column:
+    """The number of pieces that `hot_keys` asks for this row's key: 1 unless it is hot."""
     sizes = [F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hot.items()]
     return F.coalesce(*sizes, F.lit(1))
 

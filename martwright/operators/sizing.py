@@ -23,3 +23,13 @@ def measured(rows: DataFrame) -> DataFrame:
     costs little, and can spare the large side of a join its shuffle.
     """
     return rows if is_small(rows) else materialize(rows)
+
+
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Deal a scan out over all cores if it has too few splits to occupy them.
+
+    This is for work that costs far more per row than a shuffle does. A large scan has splits
+    enough and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -1,9 +1,11 @@
-"""Unit prices over time, which a dimension that keeps only the first record forgets.
+"""Attributes over time, which a dimension that keeps only the first record forgets.
 
-Both jobs reduce the sales to one row per product and day before they look along the calendar.
-A window then holds a product's days, not its sales, however well the product sells.
+Every job reduces the sales to one row per member and day before it looks along the calendar. A
+window then holds a member's days, not its sales, however busy the member is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,32 +17,55 @@ from martwright.sources.catalog import read_staging
 from martwright.sources.warehouse import Warehouse
 
 PRICE_HISTORY = "product_price_history"
+ADDRESS_HISTORY = "customer_address_history"
 
 
 def product_price_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write one version for each run of sale days on which a product kept its price.
+    """Write one version for each run of sale days on which a product kept its price."""
+    priced = _dated_prices(read_staging(spark, folder)).where("price IS NOT NULL")
+    with Warehouse(spark, out).change() as draft:
+        return draft.replace(PRICE_HISTORY, versions(priced, PRODUCT.key, ["price"]))
+
+
+def customer_address_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write one version for each run of sale days on which a customer kept their address.
+
+    Only records with both a country and a postal code count, so a gap is not taken for a move.
+    """
+    staged_names = ("customer_email", "sale_date", "customer_country", "customer_postal_code")
+    sources = [SOURCE[name] for name in staged_names]
+    address = ["country", "postal_code"]
+    addressed = (
+        read_staging(spark, folder)
+        .where(have_values(sources))
+        .select(ARRIVAL, *values(sources))
+        .toDF(ARRIVAL, "email", "full_date", *address)
+    )
+    with Warehouse(spark, out).change() as draft:
+        return draft.replace(ADDRESS_HISTORY, versions(addressed, ["email"], address))
+
 
-    A day's price is that of its latest record. `valid_to` is the next version's first day, and
-    null for the current one. Going back to an earlier price starts a new version.
+def versions(sales: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """One row for each run of a member's sale days with the same `tracked` values.
+
+    A day's values are those of its latest record, and late records take their place by
+    `full_date`. Going back to earlier values starts a new version. `valid_to` is the next
+    version's first day, and null for the current one.
     """
-    over_days = Window.partitionBy(*PRODUCT.key).orderBy("full_date")
-    versions = (
-        _dated_prices(read_staging(spark, folder))
-        .where("price IS NOT NULL")
-        .groupBy(*PRODUCT.key, "full_date")
-        .agg(F.max_by("price", ARRIVAL).alias("price"))
-        .withColumn("previous", F.lag("price").over(over_days))
-        .where("NOT price <=> previous")
+    over_days = Window.partitionBy(*key).orderBy("full_date")
+    return (
+        sales.groupBy(*key, "full_date")
+        .agg(*(F.max_by(name, ARRIVAL).alias(name) for name in tracked))
+        .withColumn("previous", F.lag(F.struct(*tracked)).over(over_days))
+        .where(~F.struct(*tracked).eqNullSafe(F.col("previous")))
         .select(
-            *PRODUCT.key,
+            *key,
             F.row_number().over(over_days).alias("version"),
-            "price",
+            *tracked,
             F.col("full_date").alias("valid_from"),
             F.lead("full_date").over(over_days).alias("valid_to"),
         )
     )
-    with Warehouse(spark, out).change() as draft:
-        return draft.replace(PRICE_HISTORY, versions)
 
 
 def fill_missing_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ same batch changes nothing.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import have_values, value
@@ -103,18 +103,8 @@ def upsert(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     `inserted`, `updated` or `unchanged`.
     """
     details = names(table.details)
-    staged = batch.rows.where(have_values(table.needed_sources)).select(
-        *(value(attribute.source).alias(attribute.name) for attribute in table.attributes),
-        ARRIVAL,
-        SERIAL,
-    )
-    latest = materialize(
-        staged.groupBy(*table.key).agg(
-            F.min(ARRIVAL).alias(ARRIVAL),
-            F.min(SERIAL).alias(SERIAL),
-            *(F.expr(f"max_by({c}, if({c} IS NULL, NULL, {ARRIVAL})) AS {c}") for c in details),
-        )
-    )
+    firsts = [F.min(name).alias(name) for name in (ARRIVAL, SERIAL)]
+    latest = materialize(latest_values(batch.rows, table, *firsts))
 
     stored = draft.read(table)
     updates = latest.select(*table.key, F.struct(*details).alias("latest"))
@@ -136,3 +126,14 @@ def upsert(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     result = materialize(both.select(*shown, ARRIVAL))
     draft.replace(table, result.select(*table.column_names, ARRIVAL))
     return result.select(*shown)
+
+
+def latest_values(staged: DataFrame, table: Table, *aggregates: Column) -> DataFrame:
+    """One row per staged member, with the latest usable value of each attribute on its own."""
+    typed = {attribute.name: value(attribute.source) for attribute in table.attributes}
+    latest = [
+        F.expr(f"max_by({name}, if({name} IS NULL, NULL, {ARRIVAL})) AS {name}")
+        for name in names(table.details)
+    ]
+    named = staged.where(have_values(table.naming_sources)).withColumns(typed)
+    return named.groupBy(*table.key).agg(*latest, *aggregates)

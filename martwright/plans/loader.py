@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from martwright.functions.faults import faults
+from martwright.functions.faults import faults, has_fault
 from martwright.functions.parsing import have_values, value, values
 from martwright.model.spec import ARRIVAL, Attribute, Link, Source, Table, levels, names
-from martwright.operators.frames import first_per_key, run_together
+from martwright.operators.frames import first_per_key, in_groups, run_together, union_all
 from martwright.operators.lookup import absent_from, lookup
 from martwright.operators.ordering import serial_numbers
 from martwright.operators.sizing import is_small, measured
@@ -34,6 +34,8 @@ VALUE_FAULTS = "value_faults"
 SERIAL = "serial_no"
 
 _LAST_IDS = "last_ids"
+_IDS_ARE_RESERVED = "ids_are_reserved"
+_KEYS_ARE_UNIQUE = "keys_are_unique"
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,8 @@ def load_dimension(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     members = first_per_key(keyed, key, SERIAL)
     if draft.was_written(table):
         members = absent_from(members, natural_keys(draft, table), key)
+    else:
+        draft.notes(table)[_KEYS_ARE_UNIQUE] = True
 
     def stored_form(attribute: Attribute) -> Column:
         as_it_is = attribute.keep_empty or attribute.name in table.key
@@ -116,12 +120,12 @@ def complete_records(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     )
 
 
-def resolve_links(tables: Tables, rows: DataFrame, links: Sequence[Link]) -> DataFrame:
+def resolve_links(draft: Draft, rows: DataFrame, links: Sequence[Link]) -> DataFrame:
     """Swap the parents' natural keys for their ids. Rows that miss a parent drop out.
 
     Small parents go first. They need no shuffle, and leave the rows narrower for those that do.
     """
-    ids = {link.parent: member_ids(tables, link.parent) for link in links}
+    ids = {link.parent: member_ids(draft, link.parent) for link in links}
     resolved = rows
     for parent in sorted(ids, key=lambda parent: not is_small(ids[parent])):
         key = names(parent.key_sources)
@@ -142,18 +146,25 @@ def natural_keys(tables: Tables, table: Table) -> DataFrame:
     return rows
 
 
-def member_ids(tables: Tables, table: Table) -> DataFrame:
-    """One id per natural key: the lowest, so that a key stored twice cannot double a sale."""
-    by_key = natural_keys(tables, table).groupBy(*names(table.key_sources))
-    return by_key.agg(F.min(table.id).alias(table.id))
+def member_ids(draft: Draft, table: Table) -> DataFrame:
+    """One id per natural key.
+
+    A dimension that came from elsewhere may hold a key twice, which would double its sales. The
+    lowest id is then taken.
+    """
+    keys = natural_keys(draft, table)
+    if draft.notes(table).get(_KEYS_ARE_UNIQUE):
+        return keys
+    return keys.groupBy(*names(table.key_sources)).agg(F.min(table.id).alias(table.id))
 
 
 def reserve_ids(draft: Draft, batch: Batch, table: Table) -> Column:
     """Set aside one of the table's ids for each record of the batch; returns the record's id."""
     last_ids = draft.marks.setdefault(_LAST_IDS, {})
     last = last_ids.get(table.name, 0)
-    if table.name not in last_ids and draft.was_written(table):
-        last = max(draft.read(table).agg(F.max(table.id)).first()[0] or 0, 0)
+    if draft.was_written(table) and not draft.notes(table).get(_IDS_ARE_RESERVED):
+        last = max(last, _highest_id_in_use(draft, table))
+    draft.notes(table)[_IDS_ARE_RESERVED] = True
     last_ids[table.name] = last + batch.span
     return (F.col(SERIAL) + last).alias(table.id)
 
@@ -174,7 +185,10 @@ def claim_new_files(draft: Draft, staged: DataFrame, ledger: str) -> DataFrame:
 
 def report_faults(draft: Draft, staged: DataFrame, sources: Sequence[Source]) -> None:
     """List each unreadable or too-long value once: (arrival_no, column_name, fault, value)."""
-    found = staged.select(ARRIVAL, F.inline(faults(sources)))
+    found = union_all(
+        staged.where(has_fault(group)).select(ARRIVAL, F.inline(faults(group)))
+        for group in in_groups([it for it in sources if it.limit or not it.is_text])
+    )
     if draft.was_written(VALUE_FAULTS):
         found = absent_from(found, draft.read(VALUE_FAULTS), [ARRIVAL, "column_name"])
     if count := draft.append(VALUE_FAULTS, found).count():
@@ -189,5 +203,12 @@ def _load(draft: Draft, batch: Batch, table: Table) -> None:
     draft.append(table, resolve_links(draft, complete_records(draft, unloaded, table), table.links))
 
 
+def _highest_id_in_use(draft: Draft, table: Table) -> int:
+    """Dangling references count too, or a new member would inherit somebody else's sales."""
+    users = [it for it in draft.stored_tables if table.id in names(it.links)]
+    ids = union_all(draft.read(it, table.id) for it in (table, *users))
+    return ids.agg(F.max(table.id)).first()[0] or 0
+
+
 def _parent_sources(table: Table) -> list[Source]:
     return [source for link in table.links for source in link.parent.key_sources]

@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.model.retail import CATEGORY, PRODUCT, SALES, STORE, SUPPLIER
-from martwright.model.spec import Table
+from martwright.model.retail import CATEGORY, PET, PRODUCT, SALES, STORE, SUPPLIER
+from martwright.model.spec import Table, names
 from martwright.operators.frames import run_together, union_all
 from martwright.operators.lookup import lookup
+from martwright.quality.constraints import orphans
+from martwright.reports.sizes import count_each
 from martwright.sources.catalog import Tables, open_tables
 from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
@@ -33,6 +35,67 @@ def merge_duplicate_members(spark: SparkSession, folder: str, out: str | None =
     return union_all(_moves(source, table, rows) for table, rows in duplicates.items())
 
 
+def set_aside_orphans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite the facts, pets and products so that every reference resolves, losing no row.
+
+    A row whose required reference is null or leads nowhere moves, unchanged, to the table
+    `orphaned_<name>`. An optional reference that leads nowhere is cleared. Returns how many rows
+    of each table were kept as they were, had a reference cleared, or were set aside.
+    """
+    source = open_tables(spark, folder)
+    missing = materialize(orphans(source))
+    judged = {table: _with_repair_action(source, table, missing) for table in (SALES, PET, PRODUCT)}
+
+    with Warehouse(spark, out).change() as draft:
+        jobs = []
+        for table, rows in judged.items():
+            columns = source.read(table).columns
+            cleared = {it: F.when(~F.col(f"{it}_dangles"), F.col(it)) for it in names(table.links)}
+            kept = rows.where("action <> 'set_aside'").withColumns(cleared).select(*columns)
+            orphaned = rows.where("action = 'set_aside'").select(*columns)
+            jobs.append(partial(draft.replace, table, kept))
+            jobs.append(partial(draft.append, f"orphaned_{table}", orphaned))
+        run_together(spark, jobs)
+
+    actions = union_all(
+        rows.select(F.lit(source.stored_name(table)).alias("table_name"), "action")
+        for table, rows in judged.items()
+    )
+    return actions.groupBy("table_name", "action").agg(F.count("*").alias("row_count"))
+
+
+def compact_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite each table of `folder` as one well-packed folder in `out`; returns their sizes.
+
+    Appends and streams leave many small files, which Spark packs together as it reads them. Give
+    the same folder twice to compact in place. Given an extract, this makes a warehouse of it.
+    """
+    source = open_tables(spark, folder)
+    with Warehouse(spark, out).change() as draft:
+        whole = [it for it in source.table_names if not (it in draft and draft.is_in_parts(it))]
+        written = run_together(spark, [partial(draft.replace, it, source.read(it)) for it in whole])
+    return count_each(dict(zip(whole, written)))
+
+
+def _with_repair_action(source: Tables, table: Table, missing: DataFrame) -> DataFrame:
+    """Rows are matched with the short list of missing ids rather than with their parents."""
+    rows = stored = source.read(table)
+    here = missing.where(F.col("table_name") == source.stored_name(table))
+    for name in names(table.links):
+        ids = here.where(F.col("column_name") == name)
+        ids = ids.selectExpr(f"missing_id AS {name}", f"true AS {name}_dangles")
+        rows = lookup(rows, ids, name, "left", spread_by=table.id, keys_like=stored)
+
+    dangles = [f"{name}_dangles" for name in names(table.links)]
+    broken = [f"{it.name} IS NULL OR {it.name}_dangles" for it in table.links if it.required]
+    action = (
+        F.when(F.expr(" OR ".join(broken) or "false"), "set_aside")
+        .when(F.expr(" OR ".join(dangles)), "cleared")
+        .otherwise("kept")
+    )
+    return rows.fillna(False, dangles).withColumn("action", action)
+
+
 def _duplicates(source: Tables, table: Table) -> DataFrame:
     """The ids to remove, each with the `kept_id` that takes its place."""
     members = source.read(table, table.id, *table.key)

@@ -20,12 +20,12 @@ SELECT
     product_id + greatest((SELECT max(product_id) FROM wh_product), 0) AS product_id,
     product_name,
     brand,
-    coalesce(
-        stored_category_id, category_id + greatest((SELECT max(category_id) FROM wh_category), 0)
-    ) AS category_id,
-    coalesce(
-        stored_supplier_id, supplier_id + greatest((SELECT max(supplier_id) FROM wh_supplier), 0)
-    ) AS supplier_id,
+    coalesce(stored_category_id, category_id + greatest(
+        (SELECT max(category_id) FROM wh_category), (SELECT max(category_id) FROM wh_product), 0
+    )) AS category_id,
+    coalesce(stored_supplier_id, supplier_id + greatest(
+        (SELECT max(supplier_id) FROM wh_supplier), (SELECT max(supplier_id) FROM wh_product), 0
+    )) AS supplier_id,
     category_name,
     pet_category,
     supplier_name,

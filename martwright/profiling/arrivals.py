@@ -1,4 +1,4 @@
-"""How records reach staging: more than once, and how late."""
+"""How records reach staging: more than once, how late, and how complete."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,7 +7,10 @@ from martwright.functions.money import TOTAL_TYPE, ratio, total
 from martwright.functions.parsing import value, values
 from martwright.model.retail import SOURCE, TEXT_COLUMNS
 from martwright.model.spec import ARRIVAL
+from martwright.operators.frames import in_groups, union_all
+from martwright.operators.lookup import lookup
 from martwright.sources.catalog import read_staging
+from martwright.sources.scratch import materialize
 
 
 def repeated_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,9 +20,8 @@ def repeated_sales(spark: SparkSession, folder: str) -> DataFrame:
     """
     return (
         read_staging(spark, folder)
-        .select(
-            record_digest().alias("digest"), value(SOURCE["sale_total_price"]), "file_no", ARRIVAL
-        )
+        .withColumn("digest", F.unhex(record_digest()))
+        .select("digest", value(SOURCE["sale_total_price"]), "file_no", ARRIVAL)
         .groupBy("digest", "sale_total_price")
         .agg(
             F.min(ARRIVAL).alias("first_arrival_no"),
@@ -33,6 +35,50 @@ def repeated_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged files that hold exactly the records of an earlier file, in whatever order.
+
+    A file's fingerprint is the sum of its records' digests, which tasks can add up piecemeal.
+    `amount` is the revenue that loading the file a second time would add.
+    """
+    parts = [f"CAST(conv(substr(digest, {at}, 15), 16, 10) AS decimal(28,0))" for at in (1, 16)]
+    files = materialize(
+        read_staging(spark, folder)
+        .select("file_no", record_digest().alias("digest"), value(SOURCE["sale_total_price"]))
+        .groupBy("file_no")
+        .agg(
+            F.array(*(F.expr(f"sum({part})") for part in parts)).alias("fingerprint"),
+            F.count("*").alias("row_count"),
+            total("sale_total_price").alias("amount"),
+        )
+    )
+    originals = files.groupBy("fingerprint").agg(F.min("file_no").alias("original_file_no"))
+    copies = lookup(files, originals, "fingerprint").where("file_no > original_file_no")
+    return copies.select("file_no", "original_file_no", "row_count", "amount")
+
+
+def blank_rate_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column's share of blanks by the month records landed in, against its overall share.
+
+    A jump in `shift` shows when a sender began or ceased to fill a field.
+    """
+    blanks = [f"'{name}', count(*) - count_if({name} <> '')" for name in TEXT_COLUMNS]
+    month = F.trunc(F.col("landed_at").cast("date"), "month").alias("landed_month")
+    by_month = read_staging(spark, folder).groupBy(month)
+    counted = union_all(
+        by_month.agg(F.count("*").alias("row_count"), F.expr(f"map({', '.join(group)}) AS found"))
+        for group in in_groups(blanks)
+    )
+    column = Window.partitionBy("column_name")
+    overall = ratio(F.sum("blanks").over(column), F.sum("row_count").over(column))
+    return (
+        counted.select("*", F.explode("found").alias("column_name", "blanks"))
+        .select("column_name", "landed_month", "row_count", "blanks")
+        .withColumn("blank_share", ratio("blanks", "row_count"))
+        .withColumn("shift", F.col("blank_share") - overall)
+    )
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Sales by the month they were made in and the month they landed in.
 
@@ -62,8 +108,8 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_digest() -> Column:
-    """32 bytes that stand in for a whole record in a shuffle: the SHA-256 of its values.
+    """The SHA-256 of a record's values, in hex. It stands in for the record in a shuffle.
 
     They are written as a JSON array first, which keeps fields apart and null distinct from ''.
     """
-    return F.expr(f"unhex(sha2(to_json(array({', '.join(TEXT_COLUMNS)})), 256))")
+    return F.expr(f"sha2(to_json(array({', '.join(TEXT_COLUMNS)})), 256)")

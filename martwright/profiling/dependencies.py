@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from martwright.functions.money import ratio
 from martwright.functions.parsing import have_values, values
 from martwright.model.retail import ENTITIES, TEXT_COLUMNS, describing
-from martwright.model.spec import Source, Table, names
-from martwright.operators.frames import cells, summarize_each, union_all
+from martwright.model.spec import ARRIVAL, Source, Table, names
+from martwright.operators.agreement import majority_agreement
+from martwright.operators.frames import summarize_each, union_all
 from martwright.sources.catalog import read_staging
 
 # The columns that look like identifiers, the sender's own ids included.
@@ -50,18 +51,7 @@ def dependency_strengths(
     Rows are compared where both columns are non-blank. A row agrees if its dependent value is
     the most frequent one for its determinant value, so a strength of 1 is an exact dependency.
     """
-    keyed = cells(rows, determinants, *dependents).where("value <> ''")
-    keyed = keyed.withColumnsRenamed({"column_no": "key_no", "value": "key"})
-    measures = (
-        cells(keyed, dependents, "key_no", "key")
-        .where("value <> ''")
-        .groupBy("key_no", "column_no", "key", "value")
-        .count()
-        .groupBy("key_no", "column_no", "key")
-        .agg(F.sum("count").alias("compared"), F.max("count").alias("agreeing"))
-        .groupBy("key_no", "column_no")
-        .agg(F.sum("compared").alias("rows_compared"), F.sum("agreeing").alias("rows_agreeing"))
-    )
+    measured = majority_agreement(rows, ARRIVAL, determinants, dependents)
     wanted = (
         rows.sparkSession.range(0, 1, 1, 1)
         .select(F.posexplode(F.lit(list(determinants))).alias("key_no", "determinant"))
@@ -69,7 +59,7 @@ def dependency_strengths(
         .where("determinant <> dependent")
     )
     return (
-        wanted.join(measures, ["key_no", "column_no"], "left")
+        wanted.join(measured, ["key_no", "column_no"], "left")
         .drop("key_no", "column_no")
         .fillna(0)
         .withColumn("strength", ratio("rows_agreeing", "rows_compared"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.parsing import value_sql
-from martwright.model.retail import ENTITIES, SALES, TEXT_COLUMNS
+from martwright.model.retail import ENTITIES, SALES, SELF_KEYED_ENTITIES, TEXT_COLUMNS
 from martwright.operators.frames import cells, with_column_names
 from martwright.operators.lookup import lookup
 from martwright.reports.joins import categorized_products
@@ -18,7 +18,6 @@ _QUANTILE_ACCURACY = 2_000
 _KEYS_TRACKED = 3_000
 # Keys from 1% of the rows are to be found and those below 0.5% are not; this lies halfway.
 _HEAVY_SHARE = 0.0075
-_KEYED_ENTITIES = ("customer", "seller", "store", "supplier", "product")
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +42,7 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
         named = f"if({first} IS NULL, NULL, {key})"
         return f"'{entity}', approx_top_k({named}, {int(1 / _HEAVY_SHARE) + 1}, {_KEYS_TRACKED})"
 
-    by_entity = f"map({', '.join(map(heaviest, _KEYED_ENTITIES))}) AS by_entity"
+    by_entity = f"map({', '.join(map(heaviest, SELF_KEYED_ENTITIES))}) AS by_entity"
     return (
         read_staging(spark, folder)
         .selectExpr("count(*) AS all_rows", by_entity)

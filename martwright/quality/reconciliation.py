@@ -1,4 +1,4 @@
-"""Accounting for what a load drops and what it changes."""
+"""Accounting for what a load drops, what it changes and what it leaves out of date."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from martwright.model.retail import ENTITIES, PRODUCT, SALES, SOURCE, code_lists
 from martwright.model.spec import ARRIVAL, Attribute, Table, names
 from martwright.operators.frames import summarize_each, union_all
 from martwright.operators.lookup import lookup
+from martwright.plans.incremental import latest_values
 from martwright.plans.loads import load_with_ancestors
-from martwright.sources.catalog import read_staging
+from martwright.sources.catalog import open_tables, read_staging
 from martwright.sources.warehouse import Snapshot, Warehouse
 
 # Why a sale is dropped if it names no member of a dimension, in the order reasons are given.
@@ -70,6 +71,32 @@ def round_trip_differences(spark: SparkSession, folder: str, out: str | None = N
     )
 
 
+def stale_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the stored members for which the staged sales have another, newer value.
+
+    Inserts never touch a stored row, so this shows which attributes call for an upsert. A member
+    is compared on an attribute if any of its staged records has a usable value for it.
+    """
+    tables = open_tables(spark, folder)
+
+    def outdated(label: str, table: Table) -> DataFrame:
+        latest = latest_values(tables.read(retail.STAGING), table)
+        latest = latest.select(*table.key, F.struct(*names(table.details)).alias("latest"))
+        summaries = [
+            {
+                "entity": f"'{label}'",
+                "attribute": f"'{name}'",
+                "members_compared": f"count(latest.{name})",
+                "members_outdated": f"count_if(NOT ifnull(latest.{name}, {name}) <=> {name})",
+            }
+            for name in names(table.details)
+        ]
+        matched = lookup(tables.read(table), latest, table.key, null_safe=True)
+        return summarize_each(matched, summaries)
+
+    return union_all(outdated(*entity) for entity in retail.SELF_KEYED_ENTITIES.items())
+
+
 def _differences(loaded: Snapshot, staged: DataFrame, label: str, entity: Table) -> DataFrame:
     """Sales that describe a member alike are counted together, and compared with it once."""
     attributes = describing(entity)

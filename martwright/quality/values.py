@@ -1,4 +1,4 @@
-"""Audits of staged values. Each is one scan, and none shuffles the records."""
+"""Audits of staged values. Each reads its columns once, and none shuffles the records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from martwright.functions.money import TOTAL_TYPE
 from martwright.functions.parsing import stored_length_sql, unreadable_sql, values
 from martwright.model.retail import LIMITED_SOURCES, SOURCE, TYPED_SOURCES
 from martwright.model.spec import ARRIVAL, names
-from martwright.operators.frames import summarize_each
+from martwright.operators.frames import in_groups, summarize_each, union_all
 from martwright.sources.catalog import read_staging
 
 
@@ -25,7 +25,7 @@ def check_text_lengths(spark: SparkSession, folder: str) -> DataFrame:
         }
         for source in LIMITED_SOURCES
     ]
-    return summarize_each(lengths, summaries)
+    return union_all(summarize_each(lengths, group) for group in in_groups(summaries))
 
 
 def check_castable(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def check_castable(spark: SparkSession, folder: str) -> DataFrame:
         }
         for name in names(TYPED_SOURCES)
     ]
-    return summarize_each(flagged, summaries)
+    return union_all(summarize_each(flagged, group) for group in in_groups(summaries))
 
 
 def sale_total_audit(spark: SparkSession, folder: str) -> DataFrame:

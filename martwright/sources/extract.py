@@ -1,6 +1,6 @@
 """Reading an extract: a plain folder that holds each table as `<name>.parquet`.
 
-This is how another system hands over its staged sales, its undelivered files and the warehouse
+This is how another system hands over its staged sales, its delivered files and the warehouse
 it has loaded so far. An extract is only ever read.
 """
 
@@ -57,12 +57,12 @@ class Extract:
         return _TRAITS.name if table in _TRAIT_KINDS else _STORED_NAMES.get(table, table.name)
 
     def read(self, table: Table | str, *columns: str) -> DataFrame:
-        """The rows of a table, in the given columns or in all."""
+        """The rows of a table, in all columns or in the given ones, such as "email AS buyer"."""
         if table == retail.STAGING:
             rows = self._scan("staged_sales", retail.STAGING_SCHEMA)
         else:
             rows = self._model_rows(_BY_NAME[str(table)])
-        return rows.select(*columns) if columns else rows
+        return rows.selectExpr(*columns) if columns else rows
 
     def delivered_files(self) -> DataFrame:
         """The CSV files that await import, one row each; `csv_text` is null for a missing one."""

@@ -7,8 +7,8 @@ class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._parse = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._parse(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -18,7 +18,7 @@ class Location:
     @property
     def uri(self) -> str:
         """The percent-encoded form, which is how `_metadata.file_path` names a file."""
-        return self._path.toUri().toString()
+        return self._parse(str(self)).toUri().toString()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -27,9 +27,8 @@ class Location:
         """The length in bytes, or None if no file is here."""
         return self._fs.getFileStatus(self._path).getLen() if self._fs.isFile(self._path) else None
 
-    def subfolders(self) -> list[str]:
-        entries = self._fs.listStatus(self._path)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def children(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -55,11 +55,14 @@ class Snapshot:
         return table in self and bool(self._tables[str(table)]["folders"])
 
     def read(self, table: Table | str, *columns: str) -> DataFrame:
-        """The rows of a table, in the given columns or in all."""
+        """The rows of a table, in all columns or in the given ones, such as "email AS buyer"."""
         if table not in self:
             raise LookupError(f"{self.root} has no table {table}")
         rows = self._scan(table, self._tables[str(table)]["folders"])
-        return rows.select(*columns) if columns else rows
+        return rows.selectExpr(*columns) if columns else rows
+
+    def is_in_parts(self, table: Table | str) -> bool:
+        return any(f"/{_PART}=" in folder for folder in self._tables[str(table)]["folders"])
 
     def read_parts(self, table: str, parts: Iterable[str]) -> DataFrame:
         """The named parts of a table that is kept with `Draft.replace_parts`."""
@@ -102,10 +105,14 @@ class Draft(Snapshot):
         folder = self._new_folder(table)
         path = f"{self.root}/{folder}"
         self._conform(table, rows).withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
-        written = Location(self.spark, path).subfolders()
+        written = [name for name in Location(self.spark, path).children() if f"{_PART}=" in name]
         kept = [old for old in self._tables[table]["folders"] if _leaf(old) not in written]
         self._tables[table]["folders"] = kept + [f"{folder}/{leaf}" for leaf in written]
 
+    def notes(self, table: Table | str) -> dict:
+        """What jobs know about the table's rows. Replacing the table forgets it."""
+        return self._tables[str(table)].setdefault("notes", {})
+
     def manifest(self) -> dict:
         return {"tables": self._tables, "marks": self.marks}
 
