@@ -3,7 +3,9 @@ WITH RECURSIVE keyed AS (
         customer_email AS email,
         unnest([
             [translate(
-                trim(customer_email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+                trim(customer_email, ' '),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz'
             )],
             CASE WHEN customer_first_name || customer_last_name || customer_postal_code IS NOT NULL
                 THEN [customer_first_name, customer_last_name, customer_postal_code] END
@@ -11,7 +13,9 @@ WITH RECURSIVE keyed AS (
     FROM $typed_sales
     WHERE contains(customer_email, '@')
 ),
-links AS (SELECT DISTINCT a.email AS one, b.email AS two FROM keyed AS a JOIN keyed AS b USING (key)),
+links AS (
+    SELECT DISTINCT a.email AS one, b.email AS two FROM keyed AS a JOIN keyed AS b USING (key)
+),
 reached(email, other) AS (
     SELECT one, two FROM links
     UNION SELECT email, two FROM reached JOIN links ON one = other

@@ -34,7 +34,7 @@ def majority_agreement(
     value is the most frequent one for their key. Pairs without compared rows are absent.
     """
     packed = rows.select(row_id, F.array(*keys).alias("keys"), _packed(columns).alias("record"))
-    each_key = F.posexplode("keys").alias(*_KEY)
+    each_key = F.posexplode_outer("keys").alias(*_KEY)
     pieces = pieces_of(F.xxhash64(*_KEY), hot_keys(packed.select(each_key), _KEY))
     return (
         spread(packed, row_id)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.lookup import lookup
+from martwright.operators.sizing import shuffle_partitions
 from martwright.sources.scratch import materialize
 
 TILE_SIZE = 256
@@ -26,13 +27,18 @@ def candidate_pairs(signed: DataFrame, signature: Sequence[str]) -> DataFrame:
         .select(*signature, F.ceil(F.col("count") / TILE_SIZE).alias("tiles"))
     )
     tiled = materialize(lookup(signed, shared, signature))
-    own_tile = F.pmod(F.xxhash64("item"), F.col("tiles"))
-    every_tile = F.explode(F.expr("sequence(0, tiles - 1)"))
-    lower = tiled.select(
-        *signature, F.col("item").alias("item_a"), own_tile.alias("a"), every_tile.alias("b")
+    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("item"), F.col("tiles")))
+    with_later = tiled.selectExpr(
+        *signature, "item AS one", "tile AS a", "explode(sequence(tile, tiles - 1)) AS b"
     )
-    higher = tiled.select(
-        *signature, F.col("item").alias("item_b"), every_tile.alias("a"), own_tile.alias("b")
+    with_earlier = tiled.selectExpr(
+        *signature, "item AS other", "explode(sequence(0, tile)) AS a", "tile AS b"
+    )
+    # The join's output can dwarf its input, by which Spark would otherwise size the tasks.
+    meeting = [*signature, "a", "b"]
+    with_later = with_later.repartition(shuffle_partitions(signed), *meeting)
+    return (
+        with_later.join(with_earlier.hint("merge"), meeting)
+        .where("a < b OR one < other")
+        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
-    met = lower.join(higher, [*signature, "a", "b"])
-    return met.where("item_a < item_b").select("item_a", "item_b")

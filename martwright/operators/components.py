@@ -1,6 +1,6 @@
 """Grouping things that are connected through shared keys, by chains of any length.
 
-The graph is contracted again and again: every node merges into its first neighbour under an
+The graph is shrunk again and again: every node merges into its first neighbour under an
 ordering that is shuffled for each pass (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020). A pass removes a constant share of the nodes in expectation, so even
 one long chain takes logarithmically many, and finished groups drop out of the work.
@@ -49,7 +49,7 @@ def _labels(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     while not passes or not edges.isEmpty():
         merges = materialize(_merge_targets(edges, seed=len(passes)))
-        edges = materialize(_contract(edges, merges))
+        edges = materialize(_merged_edges(edges, merges))
         passes.append(merges)
 
     labels = passes.pop()
@@ -75,7 +75,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("label", place("label")).alias("label"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merges: DataFrame) -> DataFrame:
     relabelled = lookup(edges, merges.toDF("node", "one"), "node")
     relabelled = lookup(relabelled, merges.toDF("other", "two"), "other", keys_like=edges)
     return (

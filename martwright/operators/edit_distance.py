@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.candidates import candidate_pairs
 from martwright.operators.lookup import lookup
+from martwright.operators.sizing import spread
 from martwright.sources.scratch import materialize
 
 LONG_TEXT = 48
@@ -35,7 +36,8 @@ def within_two_edits(texts: DataFrame) -> DataFrame:
     the two rows as structs.
     """
     texts = materialize(texts)
-    remains = _after_deleting_points(texts).unionByName(_after_deleting_classes(texts))
+    dealt = spread(texts, "item")
+    remains = _after_deleting_points(dealt).unionByName(_after_deleting_classes(dealt))
     signed = materialize(
         remains.select("item", F.xxhash64("group", "rest").alias("signature")).distinct()
     )

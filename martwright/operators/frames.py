@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -71,6 +72,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Item]]) -> lis
 
     Waits for all of them and then raises the first failure, if any.
     """
+    in_job_group = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in in_job_group]
     return [job.result() for job in running]

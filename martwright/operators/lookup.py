@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.sizing import is_small
+from martwright.operators.sizing import is_small, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 4
@@ -72,7 +72,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, list[int]]:
     A key is hot if it would fill over half of an average shuffle partition, so there are fewer
     than twice as many as partitions. A sample is enough, since it only steers the layout.
     """
-    half_partitions = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half_partitions = 2 * shuffle_partitions(rows)
     sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
     with_total = sampled.rollup("hash").count()
     heaviest = with_total.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(half_partitions)

@@ -59,11 +59,14 @@ def rank_descending(
     The unique column `row_id` lets a long run of ties span slices too.
     """
     numbered = number_rows(rows, [*within, F.desc(by), row_id], "_position")
-    tie_starts = numbered.groupBy(*within, by).agg(F.min("_position").alias(name))
-    ranked = lookup(numbered, tie_starts, [*within, by], null_safe=True, spread_by=row_id)
+
+    def with_start(of: DataFrame, run: Sequence[str], start: str) -> DataFrame:
+        starts = numbered.groupBy(*run).agg(F.min("_position").alias(start))
+        return lookup(of, starts, run, null_safe=True, spread_by=row_id, keys_like=numbered)
+
+    ranked = with_start(numbered, [*within, by], name)
     if within:
-        starts = numbered.groupBy(*within).agg(F.min("_position").alias("_group_start"))
-        ranked = lookup(ranked, starts, within, null_safe=True, spread_by=row_id, keys_like=numbered)
+        ranked = with_start(ranked, within, "_group_start")
         ranked = ranked.withColumn(name, F.col(name) - F.col("_group_start") + 1)
     return ranked.drop("_position", "_group_start")
 

@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from martwright.functions.faults import faults, has_fault
 from martwright.functions.parsing import have_values, value, values
 from martwright.model.spec import ARRIVAL, Attribute, Link, Source, Table, levels, names
-from martwright.operators.frames import first_per_key, in_groups, run_together, union_all
+from martwright.operators.frames import first_per_key, run_together, union_all
 from martwright.operators.lookup import absent_from, lookup
 from martwright.operators.ordering import serial_numbers
 from martwright.operators.sizing import is_small, measured
+from martwright.quality.values import faulty_values
 from martwright.sources.catalog import Tables
 from martwright.sources.warehouse import Draft
 
@@ -185,10 +185,7 @@ def claim_new_files(draft: Draft, staged: DataFrame, ledger: str) -> DataFrame:
 
 def report_faults(draft: Draft, staged: DataFrame, sources: Sequence[Source]) -> None:
     """List each unreadable or too-long value once: (arrival_no, column_name, fault, value)."""
-    found = union_all(
-        staged.where(has_fault(group)).select(ARRIVAL, F.inline(faults(group)))
-        for group in in_groups([it for it in sources if it.limit or not it.is_text])
-    )
+    found = faulty_values(staged, sources, ARRIVAL)
     if draft.was_written(VALUE_FAULTS):
         found = absent_from(found, draft.read(VALUE_FAULTS), [ARRIVAL, "column_name"])
     if count := draft.append(VALUE_FAULTS, found).count():

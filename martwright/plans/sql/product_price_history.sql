@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT product_name, product_brand AS brand, sale_date, arg_max(product_price, arrival_no) AS price
+    SELECT
+        product_name, product_brand AS brand, sale_date, arg_max(product_price, arrival_no) AS price
     FROM $typed_sales
     WHERE product_name IS NOT NULL AND sale_date IS NOT NULL AND product_price IS NOT NULL
     GROUP BY ALL

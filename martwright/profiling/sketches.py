@@ -1,11 +1,12 @@
 """Estimates from one pass and fixed memory, for when exact profiles cost too much."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import value_sql
-from martwright.model.retail import ENTITIES, SALES, SELF_KEYED_ENTITIES, TEXT_COLUMNS
-from martwright.operators.frames import cells, with_column_names
+from martwright.functions.parsing import have_values, values
+from martwright.model.retail import SALES, SELF_KEYED_ENTITIES, TEXT_COLUMNS
+from martwright.model.spec import Table
+from martwright.operators.frames import cells, union_all, with_column_names
 from martwright.operators.lookup import lookup
 from martwright.reports.joins import categorized_products
 from martwright.sources.catalog import open_tables, read_staging
@@ -18,39 +19,51 @@ _QUANTILE_ACCURACY = 2_000
 _KEYS_TRACKED = 3_000
 # Keys from 1% of the rows are to be found and those below 0.5% are not; this lies halfway.
 _HEAVY_SHARE = 0.0075
+_MERGERS = 512
 
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Count each staged column's non-blank rows, and estimate their distinct values."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS))
     sizes = (
         cells(read_staging(spark, folder), TEXT_COLUMNS)
         .where("value <> ''")
+        .withColumn("merger", _merger())
+        .groupBy("column_no", "merger")
+        .agg(
+            F.count("*").alias("filled_rows"),
+            F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS).alias("sketch"),
+        )
         .groupBy("column_no")
-        .agg(F.count("*").alias("filled_rows"), estimate.alias("distinct_estimate"))
+        .agg(
+            F.sum("filled_rows").alias("filled_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
     )
     return with_column_names(sizes, TEXT_COLUMNS, "left").fillna(0)
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the natural keys in about 1% of the staged sales or more, such as shared accounts."""
-    key_type = "struct<key_1: string, key_2: string>"
+    staged = read_staging(spark, folder)
 
-    def heaviest(entity: str) -> str:
-        first, second = (*map(value_sql, ENTITIES[entity].key_sources), "NULL")[:2]
-        key = f"to_json(CAST(struct({first}, {second}) AS {key_type}))"
-        named = f"if({first} IS NULL, NULL, {key})"
-        return f"'{entity}', approx_top_k({named}, {int(1 / _HEAVY_SHARE) + 1}, {_KEYS_TRACKED})"
+    def keys_of(label: str, entity: Table) -> DataFrame:
+        key = F.to_json(F.array(*values(entity.key_sources)))
+        named = staged.where(have_values(entity.naming_sources))
+        return named.select(F.lit(label).alias("entity"), key.alias("key"))
 
-    by_entity = f"map({', '.join(map(heaviest, SELF_KEYED_ENTITIES))}) AS by_entity"
+    heaviest = f"approx_top_k_estimate(sketch, {int(1 / _HEAVY_SHARE)})"
+    key = F.from_json("item", "array<string>")
     return (
-        read_staging(spark, folder)
-        .selectExpr("count(*) AS all_rows", by_entity)
-        .selectExpr("all_rows", "explode(by_entity) AS (entity, keys)")
-        .selectExpr("all_rows", "entity", "inline(keys)")
-        .where(f"item IS NOT NULL AND count >= all_rows * {_HEAVY_SHARE}")
-        .withColumn("key", F.from_json("item", key_type))
-        .select("entity", "key.*", F.col("count").alias("rows_estimate"))
+        union_all(keys_of(*entity) for entity in SELF_KEYED_ENTITIES.items())
+        .withColumn("merger", _merger())
+        .groupBy("entity", "merger")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {_KEYS_TRACKED}) AS sketch"))
+        .groupBy("entity")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {_KEYS_TRACKED}) AS sketch"))
+        .selectExpr("entity", f"inline({heaviest})")
+        .where(F.col("count") >= staged.select(F.count("*")).scalar() * _HEAVY_SHARE)
+        .select("entity", F.get(key, 0), F.get(key, 1), "count")
+        .toDF("entity", "key_1", "key_2", "rows_estimate")
     )
 
 
@@ -68,3 +81,8 @@ def approx_sale_quantiles(spark: SparkSession, folder: str) -> DataFrame:
             *(quantiles[index].alias(name) for index, name in enumerate(levels)),
         )
     )
+
+
+def _merger() -> Column:
+    """Sketches are merged in two steps, so that no task receives one from every input split."""
+    return F.spark_partition_id() % _MERGERS

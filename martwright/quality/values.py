@@ -1,12 +1,15 @@
 """Audits of staged values. Each reads its columns once, and none shuffles the records."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.faults import faults, has_fault
 from martwright.functions.money import TOTAL_TYPE
 from martwright.functions.parsing import stored_length_sql, unreadable_sql, values
 from martwright.model.retail import LIMITED_SOURCES, SOURCE, TYPED_SOURCES
-from martwright.model.spec import ARRIVAL, names
+from martwright.model.spec import ARRIVAL, Source, names
 from martwright.operators.frames import in_groups, summarize_each, union_all
 from martwright.sources.catalog import read_staging
 
@@ -62,3 +65,12 @@ def sale_total_audit(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("difference", F.expr("stated_total - expected_total").cast(TOTAL_TYPE))
         .where("difference <> 0")
     )
+
+
+def faulty_values(staged: DataFrame, sources: Iterable[Source], *kept: str) -> DataFrame:
+    """One row per unreadable or too-long value: the `kept` columns, column_name, fault, value."""
+    checked = [source for source in sources if source.limit or not source.is_text]
+    return union_all(
+        staged.where(has_fault(group)).select(*kept, F.inline(faults(group)))
+        for group in in_groups(checked)
+    )

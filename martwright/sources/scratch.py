@@ -5,11 +5,16 @@ A written table outlives the executors that computed it, and gives the planner i
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.filesystem import Location
 
+_short_lived: ContextVar[list[Location]] = ContextVar("short_lived_scratch")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,9 +31,23 @@ def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that lasts as long as the application."""
     folder = Location(spark, f"{_shared_folder(spark)}/martwright-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
+    _short_lived.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, as endless jobs must."""
+    made: list[Location] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder.remove_temporary_folder()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return them as a scan of a scratch table."""
     spark = rows.sparkSession

@@ -1,11 +1,14 @@
 """Feeding a stored table to a streaming job, as if it were arriving now."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.frames import run_together
 from martwright.sources.filesystem import Location
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.warehouse import Snapshot, Warehouse
@@ -15,23 +18,33 @@ StreamingJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 BATCHES = 3
 
 
-def backfill(job: StreamingJob, rows: DataFrame, order: str, batches: int = BATCHES) -> Snapshot:
-    """Run `job` over `rows` into a new warehouse, and return what it has published.
+def backfill(
+    job: StreamingJob, rows: DataFrame, order: str, out: str | None = None, batches: int = BATCHES
+) -> Snapshot:
+    """Run `job` over `rows` into the new warehouse `out`, and return what it has published.
 
     The rows are cut into consecutive ranges of the integer column `order`, which are moved into
     a landing folder one at a time. The job stops after each and resumes from its saved progress.
     """
     spark = rows.sparkSession
-    held, landing = f"{scratch_folder(spark)}/held", scratch_folder(spark)
-    cuts = rows.approxQuantile(order, [n / batches for n in range(1, batches + 1)], 0.01)[:-1]
-    batch = sum(((F.col(order) > int(cut)).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("batch", batch).write.partitionBy("batch").parquet(held)
+    warehouse = Warehouse(spark, out)
+    if warehouse.snapshot().table_names:
+        raise ValueError(f"{out} holds tables already, and a backfill could count rows twice")
+
+    held, landing = scratch_folder(spark), scratch_folder(spark)
+    ranges = _ranges(rows, order, batches)
+    writes = [partial(rows.where(it).write.parquet, f"{held}/{n}") for n, it in enumerate(ranges)]
+    run_together(spark, writes)
 
     stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-    warehouse = Warehouse(spark)
-    for number in range(batches):
-        due = Location(spark, f"{held}/batch={number}")
-        if due.exists():
-            due.move_to(Location(spark, f"{landing}/{number}"))
+    for number in range(len(ranges)):
+        Location(spark, f"{held}/{number}").move_to(Location(spark, f"{landing}/{number}"))
         job(stream, warehouse).awaitTermination()
     return warehouse.snapshot()
+
+
+def _ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
+    """Conditions that cut the rows into about equal parts; a single one if there are no rows."""
+    quantiles = rows.approxQuantile(order, [n / count for n in range(1, count + 1)], 0.01)
+    is_past = [F.lit(True), *(F.col(order) > int(cut) for cut in quantiles[:-1]), F.lit(False)]
+    return [started & ~ended for started, ended in pairwise(is_past)]

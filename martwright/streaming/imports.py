@@ -13,10 +13,13 @@ from martwright.streaming.sink import start_stream
 _FILES_PER_BATCH = 10_000
 
 
-def stream_import_files(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
+def stream_import_files(
+    spark: SparkSession, folder: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the extract's files into staging, and return each one's status and staged rows."""
     files = Extract(spark, folder).delivered_files()
-    return import_status(backfill(stage_deliveries, files, "file_no", batches)).drop("file_name")
+    tables = backfill(stage_deliveries, files, "file_no", out, batches)
+    return import_status(tables).drop("file_name")
 
 
 def stage_deliveries(

@@ -25,16 +25,20 @@ from martwright.streaming.sink import start_stream
 WAITING_SALES = "waiting_sales"
 
 
-def stream_dim_customer(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
+def stream_dim_customer(
+    spark: SparkSession, folder: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the staged sales into an empty customer dimension, and return it."""
     staged = read_staging(spark, folder).select(ARRIVAL, *names(CUSTOMER.sources))
-    customers = backfill(keep_customers, staged, ARRIVAL, batches).read(CUSTOMER)
+    customers = backfill(keep_customers, staged, ARRIVAL, out, batches).read(CUSTOMER)
     return customers.withColumnRenamed(ARRIVAL, "first_arrival_no")
 
 
-def stream_warehouse_load(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
+def stream_warehouse_load(
+    spark: SparkSession, folder: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Stream the staged sales into an empty warehouse; returns sales by quarter and category."""
-    tables = backfill(keep_warehouse, read_staging(spark, folder), ARRIVAL, batches)
+    tables = backfill(keep_warehouse, read_staging(spark, folder), ARRIVAL, out, batches)
     return (
         dated_sales(tables)
         .groupBy("year", "quarter", "product_id")

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.sources.scratch import short_lived_scratch
 from martwright.sources.warehouse import Draft, Warehouse
 
 _STREAMS = "streams"
@@ -31,7 +32,7 @@ def start_stream(
         checkpoint = draft.marks.setdefault(_STREAMS, {}).setdefault(name, fresh)["checkpoint"]
 
     def apply_once(rows: DataFrame, batch_no: int) -> None:
-        with warehouse.change() as draft:
+        with short_lived_scratch(), warehouse.change() as draft:
             progress = draft.marks[_STREAMS][name]
             if batch_no > progress["last_batch"]:
                 apply(draft, rows)

@@ -29,11 +29,11 @@ _SCHEMA = f"""store_name string, city string, full_date date,
 
 
 def stream_daily_store_revenue(
-    spark: SparkSession, folder: str, batches: int = BATCHES
+    spark: SparkSession, folder: str, out: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Stream the staged sales into daily totals per store, and return those."""
     staged = read_staging(spark, folder).select(ARRIVAL, "landed_at", *names(_SOURCES))
-    return backfill(keep_takings, staged, ARRIVAL, batches).read(DAILY_TAKINGS)
+    return backfill(keep_takings, staged, ARRIVAL, out, batches).read(DAILY_TAKINGS)
 
 
 def keep_takings(

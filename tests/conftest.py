@@ -3,17 +3,19 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martwright.operators import lookup
 from martwright.session import local_session
 from tests.support.extracts import write_extract
 from tests.support.odd_rows import odd_tables
+from tests.support.plans import assert_fit_for_large_data
 from tests.support.settings import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(8, {"spark.driver.memory": "4g"})
+    session = local_session(8, {"spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -31,7 +33,7 @@ def given(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def given_large(data_dir) -> str:
-    """An extract large enough to judge estimates and learned models on."""
+    """An extract large enough to test estimates and learned models on."""
     return str(data_dir / "sf0.1")
 
 
@@ -59,7 +61,17 @@ def out(tmp_path) -> str:
 
 @pytest.fixture
 def plans_for_large_data(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: no broadcasts, many slices, salted keys."""
+    """Make small inputs take the paths of large ones: no broadcasts, many slices, salted keys.
+
+    The plan of every table that is written meanwhile is checked as well.
+    """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, path):
+        assert_fit_for_large_data(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
     monkeypatch.setattr(lookup, "_SAMPLE_FRACTION", 1.0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -26,8 +26,8 @@ def rows_of(frame, *columns):
     return _tuples((frame.select(*columns) if columns else frame).toArrow())
 
 
-def assert_matches_statement(spark, job, folder):
-    actual, expected = job(spark, folder).toArrow(), run_sql(folder, statement_of(job))
+def assert_matches_statement(result, job, folder):
+    actual, expected = result.toArrow(), run_sql(folder, statement_of(job))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"

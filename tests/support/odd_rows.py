@@ -81,8 +81,10 @@ def _record(chance):
         roll, kind = chance.random(), source.type.simpleString()
         if roll < 0.08:
             return chance.choice([None, ""])
+        if not source.is_text and roll < 0.95:
+            return _skewed(chance, _READABLE[kind])
         if not source.is_text:
-            return _skewed(chance, _READABLE[kind]) if roll < 0.95 else chance.choice(_UNREADABLE[kind])
+            return chance.choice(_UNREADABLE[kind])
         if roll > 0.99 and source.limit:
             return "я" * source.limit + chance.choice(["", "   ", "x", "\t"])
         return chance.choice(_AWKWARD_IN_CSV) if roll > 0.95 else _skewed(chance, _TEXTS)

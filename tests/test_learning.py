@@ -24,6 +24,7 @@ BUYERS = """
     FROM wh_fact JOIN wh_date USING (date_id) JOIN wh_customer USING (customer_id)
     GROUP BY customer_id
 """
+FILED = "SELECT product_id, category_name FROM wh_product LEFT JOIN wh_category USING (category_id)"
 PURCHASES = """
     SELECT customer_id, product_id, full_date > max(full_date) OVER () - 90
     FROM wh_fact JOIN wh_date USING (date_id)
@@ -78,8 +79,7 @@ def test_segments_cover_odd_customers(spark, odd, plans_for_large_data):
 
 def test_categories_of_held_out_products_are_mostly_right(spark, given_large):
     rows = rows_of(predict_product_category(spark, given_large))
-    filed = "SELECT product_id, category_name FROM wh_product LEFT JOIN wh_category USING (category_id)"
-    assert [(row[0], row[2]) for row in rows] == sql_rows(given_large, filed)
+    assert [(row[0], row[2]) for row in rows] == sql_rows(given_large, FILED)
     assert {row[3] for row in rows} <= {row[2] for row in rows if row[1] == "train"}
     assert np.mean([row[2] == row[3] for row in rows if row[1] == "test"]) >= 0.8
 

@@ -61,7 +61,7 @@ def test_absent_from_treats_null_as_a_key(spark, threshold):
 
 
 def test_first_per_key_keeps_the_whole_first_row(spark):
-    rows = spark.createDataFrame([("a", 2, "later"), ("a", 1, None), (None, 3, "x")], ["k", "n", "v"])
+    rows = spark.createDataFrame([("a", 2, "y"), ("a", 1, None), (None, 3, "x")], ["k", "n", "v"])
     assert rows_of(first_per_key(rows, ["k"], "n")) == [("a", 1, None), (None, 3, "x")]
 
 
@@ -97,8 +97,8 @@ def test_serial_numbers_rise_with_several_columns(spark):
 
 def test_a_long_chain_is_one_group_after_few_passes(spark, chance, monkeypatch):
     passes = []
-    contract = components._contract
-    monkeypatch.setattr(components, "_contract", lambda *it: passes.append(1) or contract(*it))
+    merge = components._merged_edges
+    monkeypatch.setattr(components, "_merged_edges", lambda *it: passes.append(1) or merge(*it))
     chain = list(range(1000)) + chance.sample(range(1000, 2000), 1000)
     keyed = [(node, n + step) for n, node in enumerate(chain) for step in (0, 1)]
     keyed += [(node, -1) for node in range(3000, 4000)] + [(5000, None), (5001, None)]

@@ -5,6 +5,7 @@ import pytest
 from martwright.jobs import all_jobs
 from martwright.statements import statement_of
 from tests.support.compare import assert_matches_statement
+from tests.support.plans import assert_fit_for_large_data
 
 STATED = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
@@ -13,14 +14,16 @@ each_stated_job = pytest.mark.parametrize("job", STATED.values(), ids=STATED)
 
 @each_stated_job
 def test_on_given_tables(spark, given, job):
-    assert_matches_statement(spark, job, given)
+    assert_matches_statement(job(spark, given), job, given)
 
 
 @each_stated_job
 def test_on_odd_rows_with_the_plans_for_large_data(spark, odd, plans_for_large_data, job):
-    assert_matches_statement(spark, job, odd)
+    result = job(spark, odd)
+    assert_fit_for_large_data(result)
+    assert_matches_statement(result, job, odd)
 
 
 @each_stated_job
 def test_on_empty_tables(spark, empty, job):
-    assert_matches_statement(spark, job, empty)
+    assert_matches_statement(job(spark, empty), job, empty)

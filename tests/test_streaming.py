@@ -34,7 +34,7 @@ def arriving(spark, extract, tmp_path):
 
 @pytest.mark.parametrize("batches", [1, 5])
 def test_streamed_customers_equal_a_batch_load(spark, odd, batches):
-    customers = stream_dim_customer(spark, odd, batches)
+    customers = stream_dim_customer(spark, odd, batches=batches)
     assert rows_of(customers.drop("customer_id")) == sql_rows(
         odd,
         """
@@ -46,14 +46,17 @@ def test_streamed_customers_equal_a_batch_load(spark, odd, batches):
     assert len(set(ids)) == len(ids) and min(ids) > (0,)
 
 
-def test_takings_do_not_depend_on_the_batches(spark, odd):
+def test_takings_do_not_depend_on_the_batches(spark, odd, out):
     expected = sql_rows(odd, statement_of(stream_daily_store_revenue))
     backwards = read_staging(spark, odd).selectExpr("*", "-arrival_no AS backwards")
-    assert rows_of(backfill(keep_takings, backwards, "backwards", 4).read(DAILY_TAKINGS)) == expected
+    tables = backfill(keep_takings, backwards, "backwards", out, batches=4)
+    assert rows_of(tables.read(DAILY_TAKINGS)) == expected
+    with pytest.raises(ValueError, match="holds tables already"):
+        backfill(keep_takings, backwards, "backwards", out)
 
 
 def test_streamed_files_equal_a_batch_import(spark, odd):
-    tables = backfill(stage_deliveries, Extract(spark, odd).delivered_files(), "file_no", 4)
+    tables = backfill(stage_deliveries, Extract(spark, odd).delivered_files(), "file_no", batches=4)
     streamed = tables.read(STAGING, "file_no", "record_no", *TEXT_COLUMNS)
     assert rows_of(streamed) == rows_of(import_csv_files(spark, odd))
 
@@ -108,8 +111,8 @@ def test_a_watched_folder_stages_each_file_once(spark, tmp_path, out):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, out)
     landing.mkdir()
     # The second file is malformed on purpose.
-    texts = {"b [1] é.csv": csv_text([sale()] * 2), "a.csv": "h\n1,2", "c 5%.csv": csv_text([sale()])}
-    for name, text in texts.items():
+    texts = [csv_text([sale()] * 2), "header\ntoo,few", csv_text([sale()])]
+    for name, text in zip(["b [1] é.csv", "a.csv", "c 5%.csv"], texts):
         (landing / name).write_text(text)
         watch_folder(str(landing), warehouse).awaitTermination()
     statuses = rows_of(import_status(warehouse.snapshot()), "file_no", "status", "rows_staged")

@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.sources.scratch import scratch_folder
+from martwright.operators.frames import run_together
+from martwright.sources.filesystem import Location
+from martwright.sources.scratch import scratch_folder, short_lived_scratch
 from martwright.sources.warehouse import Warehouse
 from tests.support.compare import rows_of
 
@@ -78,6 +80,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert shared in folder
 
 
+def test_short_lived_scratch_removes_only_its_own_folders(spark, tmp_path):
+    earlier = scratch_folder(spark)
+    with short_lived_scratch():
+        made = [scratch_folder(spark), *run_together(spark, [lambda: scratch_folder(spark)])]
+    Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert not any(Location(spark, folder).exists() for folder in made)
+    assert Location(spark, earlier).exists() and tmp_path.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

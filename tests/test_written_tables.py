@@ -69,9 +69,8 @@ def test_every_row_is_either_clean_and_typed_or_quarantined_unchanged(spark, odd
     clean, quarantined = tables.read(CLEAN_SALES), tables.read(QUARANTINE, *staging.columns)
     assert rows_of(quarantined) == rows_of(staging.join(clean, "arrival_no", "anti"))
     typed = ("arrival_no", "customer_age", "product_rating", "sale_total_price", "sale_date")
-    assert rows_of(clean, *typed) == sql_rows(
-        odd, f"SELECT {', '.join(typed)} FROM $typed_sales ANTI JOIN $value_faults USING (arrival_no)"
-    )
+    sound = "$typed_sales ANTI JOIN $value_faults USING (arrival_no)"
+    assert rows_of(clean, *typed) == sql_rows(odd, f"SELECT {', '.join(typed)} FROM {sound}")
 
 
 def test_a_refused_batch_leaves_no_row(spark, extract, out):
