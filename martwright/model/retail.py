@@ -71,6 +71,7 @@ STAGING = "staging_mock_data"
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in TEXT_COLUMNS)
 STAGING_SCHEMA = f"arrival_no bigint, file_no bigint, landed_at timestamp_ntz, {RECORD_SCHEMA}"
 
+# The warehouse tables: their columns in stored order, where each comes from, and the natural key.
 DATE = Table(
     "dim_date",
     "date_id",

@@ -107,7 +107,7 @@ def load_dimension(draft: Draft, batch: Batch, table: Table) -> DataFrame:
         ARRIVAL,
     )
     typed = typed.withColumns({item.name: item.compute(item.of) for item in table.derived})
-    return draft.append(table, resolve_links(draft, typed, table.links))
+    return draft.append(table, resolve_links(draft, typed, table))
 
 
 def complete_records(draft: Draft, batch: Batch, table: Table) -> DataFrame:
@@ -120,19 +120,21 @@ def complete_records(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     )
 
 
-def resolve_links(draft: Draft, rows: DataFrame, links: Sequence[Link]) -> DataFrame:
+def resolve_links(
+    draft: Draft, rows: DataFrame, table: Table, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Swap the parents' natural keys for their ids. Rows that miss a parent drop out.
 
     Small parents go first. They need no shuffle, and leave the rows narrower for those that do.
     """
-    ids = {link.parent: member_ids(draft, link.parent) for link in links}
-    resolved = rows
+    ids = {link.parent: member_ids(draft, link.parent) for link in table.links}
+    keys_like = rows if keys_like is None else keys_like
     for parent in sorted(ids, key=lambda parent: not is_small(ids[parent])):
         key = names(parent.key_sources)
-        resolved = lookup(
-            resolved, ids[parent], key, null_safe=True, spread_by=ARRIVAL, keys_like=rows
+        rows = lookup(
+            rows, ids[parent], key, null_safe=True, spread_by=ARRIVAL, keys_like=keys_like
         ).drop(*key)
-    return resolved
+    return rows
 
 
 def natural_keys(tables: Tables, table: Table) -> DataFrame:
@@ -197,7 +199,9 @@ def _load(draft: Draft, batch: Batch, table: Table) -> None:
         load_dimension(draft, batch, table)
         return
     unloaded = replace(batch, rows=claim_new_files(draft, batch.rows, LOADED_FILES))
-    draft.append(table, resolve_links(draft, complete_records(draft, unloaded, table), table.links))
+    facts = complete_records(draft, unloaded, table)
+    unfiltered_keys = batch.rows.select(*values(_parent_sources(table)))
+    draft.append(table, resolve_links(draft, facts, table, unfiltered_keys))
 
 
 def _highest_id_in_use(draft: Draft, table: Table) -> int:

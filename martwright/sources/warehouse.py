@@ -70,8 +70,12 @@ class Snapshot:
         folders = self._tables[table]["folders"]
         return self._scan(table, [folder for folder in folders if _leaf(folder) in wanted])
 
+    def _schema(self, table: Table | str) -> str:
+        columns = self._tables[str(table)]["columns"]
+        return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
     def _scan(self, table: Table | str, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._tables[str(table)]["schema"])
+        reader = self.spark.read.schema(self._schema(table))
         rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
         return rows if folders else rows.limit(0)
 
@@ -83,10 +87,11 @@ class Draft(Snapshot):
     """
 
     def create(self, table: Table | str, schema: StructType | str) -> None:
-        """Add an empty table, unless it exists."""
-        if isinstance(schema, StructType):
-            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        self._tables.setdefault(str(table), {"schema": schema, "folders": []})
+        """Add an empty table. If it exists, add the columns it lacks; they read as null."""
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        entry = self._tables.setdefault(str(table), {"columns": {}, "folders": []})
+        for field in fields:
+            entry["columns"].setdefault(field.name, field.dataType.simpleString())
 
     def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Add rows, matched by name and coerced to the table's types. Returns them as written."""
@@ -117,8 +122,9 @@ class Draft(Snapshot):
         return {"tables": self._tables, "marks": self.marks}
 
     def _conform(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        self.create(table, rows.schema)
-        return rows.to(StructType.fromDDL(self._tables[str(table)]["schema"]))
+        if table not in self:
+            self.create(table, rows.schema)
+        return rows.to(StructType.fromDDL(self._schema(table)))
 
     @staticmethod
     def _new_folder(table: Table | str) -> str:

@@ -86,7 +86,7 @@ def _load_batch(draft: Draft, arrived: DataFrame) -> None:
     key = names(PRODUCT.key_sources)
     waiting = lookup(sales, products, key, "anti", null_safe=True, spread_by=ARRIVAL)
     jobs = [
-        partial(draft.append, SALES, loader.resolve_links(draft, sales, SALES.links)),
+        partial(draft.append, SALES, loader.resolve_links(draft, sales, SALES)),
         partial(draft.replace, WAITING_SALES, waiting),
     ]
     run_together(draft.spark, jobs)
