@@ -21,18 +21,30 @@ Batches = Iterator[pa.RecordBatch]
 
 _SEPARATOR = bytes([0xFF])
 _KEY = ["key_no", "key"]
-_TALLY = "key_no int, column_no int, key string, value binary, compared bigint, agreeing bigint"
-_TALLY_NAMES = [field.split()[0] for field in _TALLY.split(", ")]
+_TALLY = {
+    "key_no": "int",
+    "column_no": "int",
+    "key": "string",
+    "value": "binary",
+    "keys_compared": "bigint",
+    "rows_compared": "bigint",
+    "rows_agreeing": "bigint",
+}
 
 
 def majority_agreement(
     rows: DataFrame, row_id: str, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Return (key_no, column_no, rows_compared, rows_agreeing), by position in the two lists.
+    """Return (key_no, column_no, keys_compared, rows_compared, rows_agreeing) for each pair.
 
-    Keys and columns hold text. Rows are compared where both are non-blank, and agree if their
-    value is the most frequent one for their key. Pairs without compared rows are absent.
+    Keys and columns hold text, and are numbered by their place in the two lists. Rows are
+    compared where both are non-blank, and agree if their value is the most frequent one for
+    their key. `keys_compared` counts their distinct keys. Pairs without such rows are absent.
     """
+
+    def summed(name: str) -> Column:
+        return F.sum(name).alias(name)
+
     packed = rows.select(row_id, F.array(*keys).alias("keys"), _packed(columns).alias("record"))
     each_key = F.posexplode_outer("keys").alias(*_KEY)
     pieces = pieces_of(F.xxhash64(*_KEY), hot_keys(packed.select(each_key), _KEY))
@@ -43,13 +55,17 @@ def majority_agreement(
         .repartition(*_KEY, F.pmod(F.xxhash64(row_id), pieces))
         .sortWithinPartitions(*_KEY)
         .withColumn("is_split", pieces > 1)
-        .mapInArrow(_tallier(len(columns)), _TALLY)
+        .mapInArrow(_tallier(len(columns)), ", ".join(map(" ".join, _TALLY.items())))
         .groupBy(*_KEY, "column_no", "value")
-        .agg(F.sum("compared").alias("compared"), F.sum("agreeing").alias("agreeing"))
+        .agg(summed("keys_compared"), summed("rows_compared"), summed("rows_agreeing"))
         .groupBy(*_KEY, "column_no")
-        .agg(F.sum("compared").alias("compared"), F.max("agreeing").alias("agreeing"))
+        .agg(
+            F.greatest(F.sum("keys_compared"), F.lit(1)).alias("keys_compared"),
+            summed("rows_compared"),
+            F.max("rows_agreeing").alias("rows_agreeing"),
+        )
         .groupBy("key_no", "column_no")
-        .agg(F.sum("compared").alias("rows_compared"), F.sum("agreeing").alias("rows_agreeing"))
+        .agg(summed("keys_compared"), summed("rows_compared"), summed("rows_agreeing"))
     )
 
 
@@ -89,16 +105,16 @@ def _tallier(width: int) -> Callable[[Batches], Batches]:
     def partial_counts(batch, slot, value, count) -> pa.RecordBatch:
         key_no, key = batch.select(_KEY).take(slot // width).columns
         column_no = (slot % width).astype(np.int32)
-        return pa.record_batch([key_no, column_no, key, value, count, count], _TALLY_NAMES)
+        fields = [key_no, column_no, key, value, np.zeros_like(count), count, count]
+        return pa.record_batch(fields, list(_TALLY))
 
     def settled_sums(key_no, slot, count) -> pa.RecordBatch:
         firsts = np.flatnonzero(np.diff(slot, prepend=-1))
         pair = key_no[slot[firsts] // width] * width + slot[firsts] % width
-        compared = np.bincount(pair, np.add.reduceat(count, firsts)).astype(np.int64)
-        agreeing = np.bincount(pair, np.maximum.reduceat(count, firsts)).astype(np.int64)
-        seen = np.flatnonzero(compared).astype(np.int32)
+        per_slot = (None, np.add.reduceat(count, firsts), np.maximum.reduceat(count, firsts))
+        seen = np.unique(pair).astype(np.int32)
+        sums = [np.bincount(pair, weights)[seen].astype(np.int64) for weights in per_slot]
         key, value = pa.nulls(len(seen), pa.string()), pa.nulls(len(seen), pa.binary())
-        fields = [seen // width, seen % width, key, value, compared[seen], agreeing[seen]]
-        return pa.record_batch(fields, _TALLY_NAMES)
+        return pa.record_batch([seen // width, seen % width, key, value, *sums], list(_TALLY))
 
     return tally

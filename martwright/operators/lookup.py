@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.sizing import is_small, shuffle_partitions
+from martwright.sources.scratch import materialize
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 4
@@ -53,17 +54,20 @@ def lookup(
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of `rows`, which has one row per key, whose key is not stored. Null equals null.
+    """Those of `rows`, which has one row per key, whose key is not stored. Null equals null."""
+    known = stored.select(*key)
+    return _join(rows, known if is_small(known) else known.distinct(), key, "anti", null_safe=True)
+
 
-    A small batch first narrows a large table down to its own keys, so the table is scanned but
-    not shuffled.
+def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of `stored` that match a row of `keys`. Null equals null.
+
+    If `stored` is large and `keys` is small, the others are left out. A small batch can then be
+    joined to a huge table by scanning that table instead of shuffling it.
     """
-    known = stored.select(*key)
-    if not is_small(known):
-        if is_small(rows.select(*key)):
-            known = _join(known, rows.select(*key), key, "semi", null_safe=True)
-        known = known.distinct()
-    return _join(rows, known, key, "anti", null_safe=True)
+    if is_small(stored) or not is_small(keys):
+        return stored
+    return materialize(_join(stored, keys, keys.columns, "semi", null_safe=True))
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, list[int]]:

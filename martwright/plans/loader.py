@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType
 from martwright.functions.parsing import have_values, value, values
 from martwright.model.spec import ARRIVAL, Attribute, Link, Source, Table, levels, names
 from martwright.operators.frames import first_per_key, run_together, union_all
-from martwright.operators.lookup import absent_from, lookup
+from martwright.operators.lookup import absent_from, lookup, narrowed_to
 from martwright.operators.ordering import serial_numbers
 from martwright.operators.sizing import is_small, measured
 from martwright.quality.values import faulty_values
@@ -91,7 +91,7 @@ def load_dimension(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     keyed = usable.select(*values(table.key_sources), *names(others), ARRIVAL, SERIAL)
     members = first_per_key(keyed, key, SERIAL)
     if draft.was_written(table):
-        members = absent_from(members, natural_keys(draft, table), key)
+        members = absent_from(members, natural_keys(draft, table, members), key)
     else:
         draft.notes(table)[_KEYS_ARE_UNIQUE] = True
 
@@ -127,7 +127,7 @@ def resolve_links(
 
     Small parents go first. They need no shuffle, and leave the rows narrower for those that do.
     """
-    ids = {link.parent: member_ids(draft, link.parent) for link in table.links}
+    ids = {link.parent: member_ids(draft, link.parent, rows) for link in table.links}
     keys_like = rows if keys_like is None else keys_like
     for parent in sorted(ids, key=lambda parent: not is_small(ids[parent])):
         key = names(parent.key_sources)
@@ -137,24 +137,30 @@ def resolve_links(
     return rows
 
 
-def natural_keys(tables: Tables, table: Table) -> DataFrame:
-    """Each stored row's id and natural key, the key under the names of its staged columns."""
+def natural_keys(tables: Tables, table: Table, wanted: DataFrame) -> DataFrame:
+    """The ids and natural keys of stored rows, each key under the names of its staged columns.
+
+    `wanted` has those columns too. Rows whose key it lacks may be left out.
+    """
     rows = tables.read(table, table.id, *table.key)
     for part in table.key_columns:
         if isinstance(part, Link):
-            rows = lookup(rows, natural_keys(tables, part.parent), part.name).drop(part.name)
+            owners = natural_keys(tables, part.parent, wanted)
+            rows = lookup(rows, owners, part.name).drop(part.name)
         else:
             rows = rows.withColumnRenamed(part.name, part.source.name)
-    return rows
+    if any(isinstance(part, Link) for part in table.key_columns):
+        return rows
+    return narrowed_to(rows, wanted.select(*names(table.key_sources)))
 
 
-def member_ids(draft: Draft, table: Table) -> DataFrame:
-    """One id per natural key.
+def member_ids(draft: Draft, table: Table, wanted: DataFrame) -> DataFrame:
+    """One id for each stored natural key, or at least for each that `wanted` has.
 
     A dimension that came from elsewhere may hold a key twice, which would double its sales. The
     lowest id is then taken.
     """
-    keys = natural_keys(draft, table)
+    keys = natural_keys(draft, table, wanted)
     if draft.notes(table).get(_KEYS_ARE_UNIQUE):
         return keys
     return keys.groupBy(*names(table.key_sources)).agg(F.min(table.id).alias(table.id))

@@ -12,6 +12,7 @@ from martwright.model.spec import Table
 from martwright.operators.frames import run_together
 from martwright.operators.lookup import lookup
 from martwright.sources.catalog import Tables, open_tables
+from martwright.sources.filesystem import Location
 from martwright.sources.warehouse import Draft, Warehouse
 
 STAR_PRODUCT = "star_product"
@@ -63,6 +64,8 @@ def sample_warehouse(
     their sales and pets, and every row that those refer to comes along. Returns the chosen
     customers with their figures in the sample.
     """
+    if out and str(Location(spark, out)) == str(Location(spark, folder)):
+        raise ValueError("a sample would replace the warehouse it is taken from; give another out")
     source = open_tables(spark, folder)
     is_chosen = F.pmod(F.xxhash64("customer_id"), F.lit(2**32)) < share * 2**32
 

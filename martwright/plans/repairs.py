@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.model.retail import CATEGORY, PET, PRODUCT, SALES, STORE, SUPPLIER
 from martwright.model.spec import Table, names
 from martwright.operators.frames import run_together, union_all
-from martwright.operators.lookup import lookup
+from martwright.operators.lookup import absent_from, lookup
 from martwright.quality.constraints import orphans
 from martwright.reports.sizes import count_each
 from martwright.sources.catalog import Tables, open_tables
@@ -53,8 +53,10 @@ def set_aside_orphans(spark: SparkSession, folder: str, out: str | None = None)
             cleared = {it: F.when(~F.col(f"{it}_dangles"), F.col(it)) for it in names(table.links)}
             kept = rows.where("action <> 'set_aside'").withColumns(cleared).select(*columns)
             orphaned = rows.where("action = 'set_aside'").select(*columns)
-            jobs.append(partial(draft.replace, table, kept))
-            jobs.append(partial(draft.append, f"orphaned_{table}", orphaned))
+            aside = f"orphaned_{table}"
+            if aside in draft:
+                orphaned = absent_from(orphaned, draft.read(aside), [table.id])
+            jobs += [partial(draft.replace, table, kept), partial(draft.append, aside, orphaned)]
         run_together(spark, jobs)
 
     actions = union_all(

@@ -95,16 +95,16 @@ def customers_by_period(monthly_sketches: DataFrame) -> DataFrame:
 def _loading_sales(source: Tables, staged: DataFrame) -> DataFrame:
     """Totals per quarter and product of the complete sales whose product is stored or staged."""
     key = names(PRODUCT.key_sources)
-    supplied = source.read(STAGING).where(have_values(PRODUCT.needed_sources))
-    known = (
-        supplied.select(*values(PRODUCT.key_sources))
-        .unionByName(natural_keys(source, PRODUCT).select(*key))
-        .distinct()
-    )
     by_product = (
         staged.where(have_values(SALES.needed_sources))
         .select(*values([*PRODUCT.key_sources, SOURCE["sale_date"], SOURCE["sale_total_price"]]))
         .groupBy(*key, F.year("sale_date").alias("year"), F.quarter("sale_date").alias("quarter"))
         .agg(F.count("*").alias("sales_count"), total("sale_total_price").alias("revenue"))
     )
+    supplied = source.read(STAGING).where(have_values(PRODUCT.needed_sources))
+    known = (
+        supplied.select(*values(PRODUCT.key_sources))
+        .unionByName(natural_keys(source, PRODUCT, by_product).select(*key))
+        .distinct()
+    )
     return lookup(by_product, known, key, "semi", null_safe=True).drop(*key)

@@ -60,7 +60,7 @@ def dependency_strengths(
     )
     return (
         wanted.join(measured, ["key_no", "column_no"], "left")
-        .drop("key_no", "column_no")
+        .drop("key_no", "column_no", "keys_compared")
         .fillna(0)
         .withColumn("strength", ratio("rows_agreeing", "rows_compared"))
     )

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
@@ -71,31 +71,32 @@ class _Profile:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """What is known of a candidate key: its number of values, and its rows per column."""
+    """A candidate key, with its row of `majority_agreement` for each column it has met."""
 
     key: Key
-    members: int
-    compared: dict[str, int]
-    agreeing: dict[str, int]
+    agreement: dict[str, Row]
+
+    @property
+    def members(self) -> int:
+        return max((found.keys_compared for found in self.agreement.values()), default=0)
 
     def explains(self, column: str, profile: _Profile) -> float:
         """How far the key predicts a column beyond guessing its commonest value, from 0 to 1.
 
         Each member's first row agrees with itself, and is no evidence.
         """
-        repeats = self.compared.get(column, 0) - self.members
-        if repeats <= 0 or profile.commonest == profile.filled:
+        found = self.agreement.get(column)
+        repeats = found.rows_compared - found.keys_compared if found else 0
+        if not repeats or profile.commonest == profile.filled:
             return 0.0
-        hits = (self.agreeing[column] - self.members) / repeats
+        hits = (found.rows_agreeing - found.keys_compared) / repeats
         guessing = profile.commonest / profile.filled
         return max(0.0, (hits - guessing) / (1 - guessing))
 
     def stored_cells(self, profiles: dict[str, _Profile]) -> int:
-        """The values needed to store these columns: per member, then as exceptions."""
-        return sum(
-            min(self.members + profile.filled - self.agreeing.get(column, 0), profile.filled)
-            for column, profile in profiles.items()
-        )
+        """The values needed to store these columns: one per member, and then the exceptions."""
+        saved = sum(found.rows_agreeing - found.keys_compared for found in self.agreement.values())
+        return sum(profile.filled for profile in profiles.values()) - saved
 
 
 def propose_dimensional_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,23 +181,27 @@ def _natural_key(records: DataFrame, family: str, profiles: dict[str, _Profile])
 def _owned_things(keys: dict[str, Key], columns: Sequence[str]) -> dict[str, Key]:
     owned = {}
     for name in columns:
-        family, owner = name.removesuffix("_name"), name.split("_")[0]
+        family = name.removesuffix("_name")
         size = sum(column.startswith(f"{family}_") for column in columns)
-        if family not in (name, owner) and owner in keys and size > 1:
-            owned[family] = (*keys[owner], name)
+        if family != name and _owner_of(family) in keys and size > 1:
+            owned[family] = (*keys[_owner_of(family)], name)
     return owned
 
 
+def _owner_of(family: str) -> str | None:
+    """`customer` for `customer_pet`, and None for a family that stands alone."""
+    first_word, _, rest = family.partition("_")
+    return first_word if rest else None
+
+
 def _measure(records: DataFrame, keys: Sequence[Key], columns: Sequence[str]) -> list[_Evidence]:
     if not keys:
         return []
     as_text = {f"key_{number}": _key_text(*key) for number, key in enumerate(keys)}
-    keyed = records.withColumns(as_text)
-    sizes = keyed.selectExpr(*(f"hll_sketch_estimate(hll_sketch_agg({it}, 16))" for it in as_text))
-    evidence = [_Evidence(key, members, {}, {}) for key, members in zip(keys, sizes.first())]
-    for row in majority_agreement(keyed, ARRIVAL, list(as_text), columns).collect():
-        evidence[row.key_no].compared[columns[row.column_no]] = row.rows_compared
-        evidence[row.key_no].agreeing[columns[row.column_no]] = row.rows_agreeing
+    found = majority_agreement(records.withColumns(as_text), ARRIVAL, list(as_text), columns)
+    evidence = [_Evidence(key, {}) for key in keys]
+    for row in found.collect():
+        evidence[row.key_no].agreement[columns[row.column_no]] = row
     return evidence
 
 
@@ -209,21 +214,21 @@ def _key_text(first: str, *others: str) -> Column:
 
 def _place(column: str, profiles: dict[str, _Profile], dimensions: dict[str, _Evidence]) -> dict:
     profile = profiles[column]
-    family, strength = _owner(column, profile, dimensions)
+    family, strength = _home(column, profile, dimensions)
     if family:
         parent = _parent(family, profiles, dimensions)
-        table = (f"dim_{family}", "sub-dimension", f"dim_{parent}")
-        table = table if parent else (f"dim_{family}", "dimension", "fact")
-        role = _role(column, profile, dimensions[family], strength)
+        kind, above = ("sub-dimension", f"dim_{parent}") if parent else ("dimension", "fact")
+        table = (f"dim_{family}", kind, above)
+        role = _dimension_role(column, profile, dimensions[family], strength)
     elif profile.type == "date":
         table, role = (f"dim_{column}", "dimension", "fact"), "natural key"
     else:
         table = ("fact", "fact", None)
-        role = "source id" if _is_id(column) else "attribute" if profile.is_text else "measure"
+        role = _fact_role(column, profile)
     return dict(zip(_RESULT.names, (column, profile.type, *table, role, strength)))
 
 
-def _owner(
+def _home(
     column: str, profile: _Profile, dimensions: dict[str, _Evidence]
 ) -> tuple[str, float] | tuple[None, None]:
     """The family whose key explains a column best. An owned thing competes only for its own."""
@@ -233,7 +238,7 @@ def _owner(
     strengths = {
         family: evidence.explains(column, profile)
         for family, evidence in dimensions.items()
-        if "_" not in family or column.startswith(family)
+        if not _owner_of(family) or column.startswith(family)
     }
     best = max(strengths, key=strengths.get, default=None)
     return (best, strengths[best]) if best and strengths[best] >= _BELONGS else (None, None)
@@ -243,20 +248,20 @@ def _parent(
     family: str, profiles: dict[str, _Profile], dimensions: dict[str, _Evidence]
 ) -> str | None:
     """A thing's owner, or else the smallest larger dimension whose key predicts this one's."""
-    if "_" in family:
-        return family.split("_")[0]
+    if owner := _owner_of(family):
+        return owner
     own = dimensions[family]
     finer = [
         name
         for name, other in dimensions.items()
-        if "_" not in name
+        if not _owner_of(name)
         and other.members > own.members
         and all(other.explains(column, profiles[column]) >= _PARENT for column in own.key)
     ]
     return min(finer, key=lambda name: dimensions[name].members, default=None)
 
 
-def _role(column: str, profile: _Profile, dimension: _Evidence, strength: float) -> str:
+def _dimension_role(column: str, profile: _Profile, dimension: _Evidence, strength: float) -> str:
     if column in dimension.key:
         return "natural key"
     if _is_id(column):
@@ -267,5 +272,11 @@ def _role(column: str, profile: _Profile, dimension: _Evidence, strength: float)
     return "code list" if is_code else "attribute"
 
 
+def _fact_role(column: str, profile: _Profile) -> str:
+    if _is_id(column):
+        return "source id"
+    return "attribute" if profile.is_text else "measure"
+
+
 def _is_id(column: str) -> bool:
     return "id" in column.split("_")

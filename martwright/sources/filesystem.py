@@ -1,8 +1,15 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def without_globs(path: str) -> str:
+    """The path as a Spark reader must be given it, so that brackets and the like stay literal."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 

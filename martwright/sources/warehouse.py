@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from martwright.model.retail import TABLES
 from martwright.model.spec import Table
-from martwright.sources.filesystem import Location
+from martwright.sources.filesystem import Location, without_globs
 from martwright.sources.scratch import scratch_folder
 
 _PART = "part"
@@ -76,7 +76,7 @@ class Snapshot:
 
     def _scan(self, table: Table | str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self._schema(table))
-        rows = reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        rows = reader.parquet(*(without_globs(f"{self.root}/{folder}") for folder in folders))
         return rows if folders else rows.limit(0)
 
 

@@ -82,7 +82,7 @@ def _load_batch(draft: Draft, arrived: DataFrame) -> None:
     sales = loader.complete_records(draft, batch, SALES)
     if WAITING_SALES in draft:
         sales = sales.unionByName(draft.read(WAITING_SALES))
-    products = loader.member_ids(draft, PRODUCT)
+    products = loader.member_ids(draft, PRODUCT, sales)
     key = names(PRODUCT.key_sources)
     waiting = lookup(sales, products, key, "anti", null_safe=True, spread_by=ARRIVAL)
     jobs = [

@@ -140,7 +140,7 @@ def test_agreement_is_exact_when_keys_span_batches(spark, plans_for_large_data,
     for key, column in itertools.product((1, 2), (1, 2, 3)):
         counts = Counter((row[key], row[column]) for row in data if row[key] and row[column])
         best = {value: n for (value, _), n in reversed(counts.most_common())}
-        expected.append((key - 1, column - 1, counts.total(), sum(best.values())))
+        expected.append((key - 1, column - 1, len(best), counts.total(), sum(best.values())))
 
     rows = spark.createDataFrame(data, "id long, x string, y string, z string")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):

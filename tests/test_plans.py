@@ -7,7 +7,9 @@ from pyspark.sql import DataFrameWriter
 
 from martwright.jobs import all_jobs
 from martwright.sources.scratch import materialize
+from tests.support.extracts import sale, staged
 from tests.support.plans import assert_fit_for_large_data, plan_of
+from tests.support.settings import session_settings
 
 
 @pytest.fixture
@@ -50,6 +52,17 @@ def test_facts_are_not_shuffled_while_dimensions_are_small(spark, given, written
     assert "partitioning" not in written_plans("fact_sales")
 
 
+def test_a_small_batch_does_not_shuffle_a_large_dimension(spark, extract, out, written_plans):
+    customers = [{"customer_id": n, "email": f"{n}@example.com"} for n in range(200_000)]
+    pets = [{"pet_id": n, "customer_id": n, "pet_name": "Tom"} for n in range(200_000)]
+    sales = staged(sale(customer_email="7@example.com"), sale())
+    folder = extract(staged_sales=sales, wh_customer=customers, wh_pet=pets)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        added = dict(all_jobs()["append_batch"](spark, folder, out)["tbl", "rows_added"].collect())
+    assert (added["dim_customer"], added["dim_pet"], added["fact_sales"]) == (1, 1, 2)
+    assert "SortMergeJoin" not in written_plans("dim_customer") + written_plans("fact_sales")
+
+
 def test_an_import_cuts_each_file_once_per_pass(spark, given, written_plans):
     all_jobs()["import_csv_files"](spark, given)
     for table in ("import_log", "staging_mock_data"):

@@ -15,7 +15,7 @@ from tests.support.compare import rows_of
 
 @pytest.fixture
 def warehouse(spark, out):
-    return Warehouse(spark, out)
+    return Warehouse(spark, f"{out} [2024]")
 
 
 def test_a_draft_is_invisible_until_it_is_published(spark, warehouse):

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from martwright.functions.money import total
 from martwright.model.retail import CATEGORY, CUSTOMER, PET, PRODUCT, SALES, STORE, SUPPLIER
 from martwright.plans.marts import WIDE_SALES, export_wide_sales, sample_warehouse
@@ -110,5 +112,8 @@ def test_a_sample_is_a_repeatable_consistent_tenth(spark, given, out, request):
     before, after = (set(rows_of(check_foreign_keys(spark, it), *MISSING)) for it in (given, out))
     assert after <= before
 
+    with pytest.raises(ValueError, match="would replace"):
+        sample_warehouse(spark, out, f"{out}/")
+
     request.getfixturevalue("plans_for_large_data")
     assert rows_of(sample_warehouse(spark, given)) == chosen
