@@ -27,6 +27,11 @@ class Source:
     def is_text(self) -> bool:
         return isinstance(self.type, StringType)
 
+    @property
+    def is_checked(self) -> bool:
+        """False for free text, which cannot be faulty."""
+        return self.limit is not None or not self.is_text
+
 
 @dataclass(frozen=True)
 class Attribute:

@@ -20,6 +20,7 @@ from martwright.plans.loader import (
     SERIAL,
     Batch,
     create_tables,
+    load_and_report,
     load_dimension,
     load_tables,
     reserve_ids,
@@ -37,7 +38,7 @@ def append_batch(spark: SparkSession, folder: str, out: str | None = None) -> Da
     warehouse = working_copy(source, TABLES, out)
     before = warehouse.snapshot()
     with warehouse.change() as draft:
-        load_tables(draft, Batch.of(draft, source.read(STAGING)), TABLES)
+        load_and_report(draft, Batch.of(draft, source.read(STAGING)), TABLES)
 
     old, new = (count_each({t.name: state.read(t) for t in TABLES}) for state in (before, draft))
     return (
@@ -66,7 +67,7 @@ def append_new_products(spark: SparkSession, folder: str, out: str | None = None
     before = warehouse.snapshot()
     with warehouse.change() as draft:
         batch = Batch.of(draft, source.read(STAGING))
-        load_tables(draft, batch, [CATEGORY, SUPPLIER], report=False)
+        load_tables(draft, batch, [CATEGORY, SUPPLIER])
         added = load_dimension(draft, batch, PRODUCT)
 
     linked = added.select(PRODUCT.id, *PRODUCT.key, CATEGORY.id, SUPPLIER.id)

@@ -64,20 +64,23 @@ def create_tables(draft: Draft, tables: Sequence[Table]) -> None:
         draft.create(table, table.schema.add(ARRIVAL, LongType()))
 
 
-def load_tables(draft: Draft, batch: Batch, tables: Sequence[Table], report: bool = True) -> None:
+def load_tables(draft: Draft, batch: Batch, tables: Sequence[Table]) -> None:
     """Load the tables, parents first and independent ones side by side.
 
-    With `report`, the unreadable and too-long values in the columns they draw on are listed in
-    the table `value_faults`. Such values never stop a load: the first become null, and the
-    second are kept uncut.
+    Bad values never stop a load: unreadable ones become null, and too-long ones are kept uncut.
     """
     create_tables(draft, tables)
-    steps = [[partial(_load, draft, batch, table) for table in level] for level in levels(tables)]
-    if report and steps:
-        sources = dict.fromkeys(item.source for table in tables for item in table.attributes)
-        steps[-1].append(partial(report_faults, draft, batch.rows, list(sources)))
-    for step in steps:
-        run_together(draft.spark, step)
+    for level in levels(tables):
+        run_together(draft.spark, [partial(_load, draft, batch, table) for table in level])
+
+
+def load_and_report(draft: Draft, batch: Batch, tables: Sequence[Table]) -> None:
+    """Load the tables, and list the bad values of the columns they draw on in `value_faults`."""
+    sources = dict.fromkeys(item.source for table in tables for item in table.attributes)
+    jobs = [partial(load_tables, draft, batch, tables)]
+    if checked := [source for source in sources if source.is_checked]:
+        jobs.append(partial(_report_faults, draft, batch.rows, checked))
+    run_together(draft.spark, jobs)
 
 
 def load_dimension(draft: Draft, batch: Batch, table: Table) -> DataFrame:
@@ -191,7 +194,7 @@ def claim_new_files(draft: Draft, staged: DataFrame, ledger: str) -> DataFrame:
     return staged
 
 
-def report_faults(draft: Draft, staged: DataFrame, sources: Sequence[Source]) -> None:
+def _report_faults(draft: Draft, staged: DataFrame, sources: Sequence[Source]) -> None:
     """List each unreadable or too-long value once: (arrival_no, column_name, fault, value)."""
     found = faulty_values(staged, sources, ARRIVAL)
     if draft.was_written(VALUE_FAULTS):

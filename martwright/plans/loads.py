@@ -11,7 +11,7 @@ from martwright.model import retail
 from martwright.model.spec import ARRIVAL, Table, with_ancestors
 from martwright.operators.lookup import lookup
 from martwright.operators.ordering import number_rows
-from martwright.plans.loader import Batch, load_tables
+from martwright.plans.loader import Batch, load_and_report
 from martwright.sources.catalog import Tables, open_tables, read_staging
 from martwright.sources.warehouse import Snapshot, Warehouse
 
@@ -92,7 +92,7 @@ def assign_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
 def load_with_ancestors(warehouse: Warehouse, staged: DataFrame, table: Table) -> Snapshot:
     """Load a table and all that it points to, and publish them together."""
     with warehouse.change() as draft:
-        load_tables(draft, Batch.of(draft, staged), with_ancestors(table))
+        load_and_report(draft, Batch.of(draft, staged), with_ancestors(table))
     return draft
 
 

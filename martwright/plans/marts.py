@@ -36,12 +36,12 @@ def export_wide_sales(spark: SparkSession, folder: str, out: str | None = None)
     source = open_tables(spark, folder)
     descriptions = [
         source.read(retail.DATE, "date_id", "full_date", "year"),
-        source.read(CUSTOMER).selectExpr(
-            "customer_id", "email AS customer_email", "country AS customer_country"
+        source.read(
+            CUSTOMER, "customer_id", "email AS customer_email", "country AS customer_country"
         ),
-        source.read(retail.SELLER).selectExpr("seller_id", "email AS seller_email"),
-        source.read(retail.STORE).selectExpr(
-            "store_id", "store_name", "city AS store_city", "country AS store_country"
+        source.read(retail.SELLER, "seller_id", "email AS seller_email"),
+        source.read(
+            retail.STORE, "store_id", "store_name", "city AS store_city", "country AS store_country"
         ),
         _flat_products(source).select("product_id", *PRODUCT.key, *CATEGORY.key, "supplier_name"),
     ]
@@ -104,7 +104,7 @@ def _copy_with_parents(source: Tables, draft: Draft, table: Table, rows: DataFra
 
 def _flat_products(source: Tables) -> DataFrame:
     as_staged = (f"{item.name} AS {item.source.name}" for item in SUPPLIER.attributes)
-    suppliers = source.read(SUPPLIER).selectExpr("supplier_id", *as_staged)
+    suppliers = source.read(SUPPLIER, "supplier_id", *as_staged)
     categories = source.read(CATEGORY, *CATEGORY.column_names)
     return _folded_in(source.read(PRODUCT, *PRODUCT.column_names), PRODUCT, [categories, suppliers])
 

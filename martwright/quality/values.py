@@ -69,7 +69,7 @@ def sale_total_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def faulty_values(staged: DataFrame, sources: Iterable[Source], *kept: str) -> DataFrame:
     """One row per unreadable or too-long value: the `kept` columns, column_name, fault, value."""
-    checked = [source for source in sources if source.limit or not source.is_text]
+    checked = [source for source in sources if source.is_checked]
     return union_all(
         staged.where(has_fault(group)).select(*kept, F.inline(faults(group)))
         for group in in_groups(checked)

@@ -24,8 +24,8 @@ def customers_with_pets(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     full_name = F.concat("first_name", F.lit(" "), "last_name")
     parents = [
-        tables.read(PET_TYPE).selectExpr("type_id", "type_name AS pet_type"),
-        tables.read(PET_BREED).selectExpr("breed_id", "breed_name AS pet_breed"),
+        tables.read(PET_TYPE, "type_id", "type_name AS pet_type"),
+        tables.read(PET_BREED, "breed_id", "breed_name AS pet_breed"),
         tables.read(CUSTOMER).select("customer_id", full_name.alias("customer")),
     ]
     described = pets = tables.read(PET)

@@ -64,8 +64,8 @@ def revenue_by_country_cube(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = open_tables(spark, folder)
     sales = tables.read(SALES, "sale_id", "customer_id", "store_id", "sale_total_price")
-    customers = tables.read(CUSTOMER).selectExpr("customer_id", "country AS customer_country")
-    stores = tables.read(STORE).selectExpr("store_id", "country AS store_country")
+    customers = tables.read(CUSTOMER, "customer_id", "country AS customer_country")
+    stores = tables.read(STORE, "store_id", "country AS store_country")
     countries = ["customer_country", "store_country"]
     level = F.get(F.lit(["both", "customer", "store", "all"]), F.grouping_id().cast("int"))
     return (

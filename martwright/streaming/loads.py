@@ -77,7 +77,7 @@ def keep_warehouse(
 
 def _load_batch(draft: Draft, arrived: DataFrame) -> None:
     batch = loader.Batch.of(draft, draft.append(STAGING, arrived))
-    loader.load_tables(draft, batch, DIMENSIONS, report=False)
+    loader.load_tables(draft, batch, DIMENSIONS)
 
     sales = loader.complete_records(draft, batch, SALES)
     if WAITING_SALES in draft:

@@ -3,14 +3,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from martwright.operators import lookup
 from martwright.session import local_session
 from tests.support.extracts import write_extract
 from tests.support.odd_rows import odd_tables
-from tests.support.plans import assert_fit_for_large_data
-from tests.support.settings import session_settings
+from tests.support.plans import as_if_data_were_large
 
 
 @pytest.fixture(scope="session")
@@ -60,23 +57,6 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def plans_for_large_data(spark, monkeypatch):
-    """Make small inputs take the paths of large ones: no broadcasts, many slices, salted keys.
-
-    The plan of every table that is written meanwhile is checked as well.
-    """
-    write = DataFrameWriter.parquet
-
-    def checked_write(writer, path):
-        assert_fit_for_large_data(writer._df)
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
-    monkeypatch.setattr(lookup, "_SAMPLE_FRACTION", 1.0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+def plans_for_large_data(spark):
+    with as_if_data_were_large(spark):
         yield

@@ -1,6 +1,13 @@
-"""Reading physical plans."""
+"""Reading and steering physical plans."""
 
 import re
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from martwright.operators import lookup
+from tests.support.settings import session_settings
 
 _UNFIT = re.compile(r"CartesianProduct|Broadcast\w+|BatchEvalPython")
 
@@ -15,3 +22,26 @@ def assert_fit_for_large_data(frame):
     assert not _UNFIT.search(plan), plan
     for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert re.search(r"Aggregate\(keys?=\[\]", below), plan
+
+
+@contextmanager
+def as_if_data_were_large(spark):
+    """Make small inputs take the paths of large ones: no broadcasts, many slices, salted keys.
+
+    The plan of every table that is written meanwhile is checked as well.
+    """
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, path):
+        assert_fit_for_large_data(writer._df)
+        write(writer, path)
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with session_settings(spark, settings), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        patch.setattr(lookup, "_SAMPLE_FRACTION", 1.0)
+        yield

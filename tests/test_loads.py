@@ -7,9 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.model import retail
+from martwright.model.spec import Attribute, Link, Source, Table
 from martwright.plans.build import normalize
 from martwright.plans.loader import VALUE_FAULTS
-from martwright.plans.loads import load_dim_customer, load_fact_sales, with_parent_keys
+from martwright.plans.loads import (
+    load_dim_customer,
+    load_fact_sales,
+    load_with_ancestors,
+    with_parent_keys,
+)
 from martwright.reports.categories import revenue_by_category
 from martwright.reports.customers import customers_with_pets
 from martwright.reports.products import top_products_by_revenue
@@ -120,3 +126,20 @@ def test_bad_values_are_reported_once_and_stop_nothing(spark, extract, out):
 def test_loading_the_same_files_again_adds_no_facts(spark, odd, out):
     first = rows_of(load_fact_sales(spark, odd, out))
     assert rows_of(load_fact_sales(spark, odd, out)) == first
+
+
+def test_the_loader_serves_any_declared_model(spark, out):
+    """A made-up lending library: each loan is of a book, and each book is by an author."""
+    author = Table("dim_author", "author_id", (Attribute("name", Source("author")),), key=("name",))
+    title = Attribute("title", Source("book"))
+    book = Table("dim_book", "book_id", (title, Link(author)), key=("title",))
+    days = Attribute("days", Source("loan_days", retail.INT))
+    loans = Table("fact_loans", "loan_id", (Link(book, required=True), days))
+    records = spark.createDataFrame(
+        [(1, 1, "Moss", "", "7"), (2, 1, "Moss", "Ida", " 14"), (3, 1, "Fern", None, "3")],
+        "arrival_no long, file_no long, book string, author string, loan_days string",
+    )
+    tables = load_with_ancestors(Warehouse(spark, out), records, loans)
+    assert rows_of(tables.read(book, *book.column_names)) == [(2, "Moss", 2)]
+    assert rows_of(tables.read(loans, *loans.column_names)) == [(1, 2, 7), (2, 2, 14)]
+    assert load_with_ancestors(Warehouse(spark), records, author).read(author).count() == 1

@@ -1,29 +1,38 @@
 """Every job with an exact result returns what its plain SQL statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from martwright.jobs import all_jobs
 from martwright.statements import statement_of
 from tests.support.compare import assert_matches_statement
-from tests.support.plans import assert_fit_for_large_data
+from tests.support.plans import as_if_data_were_large, assert_fit_for_large_data
 
 STATED = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
-each_stated_job = pytest.mark.parametrize("job", STATED.values(), ids=STATED)
 
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def comparisons(request, spark):
+    """Compares the selected jobs on one extract, a few at a time since each leaves cores idle.
 
-@each_stated_job
-def test_on_given_tables(spark, given, job):
-    assert_matches_statement(job(spark, given), job, given)
+    The odd rows go through the plans for large data.
+    """
+    folder, is_odd = request.getfixturevalue(request.param), request.param == "odd"
 
+    def compare(job):
+        result = job(spark, folder)
+        if is_odd:
+            assert_fit_for_large_data(result)
+        assert_matches_statement(result, job, folder)
 
-@each_stated_job
-def test_on_odd_rows_with_the_plans_for_large_data(spark, odd, plans_for_large_data, job):
-    result = job(spark, odd)
-    assert_fit_for_large_data(result)
-    assert_matches_statement(result, job, odd)
+    selected = [test for test in request.session.items if test.path == request.path]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in selected)
+    with as_if_data_were_large(spark) if is_odd else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, job) for job in jobs}
 
 
-@each_stated_job
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_statement(job(spark, empty), job, empty)
+@pytest.mark.parametrize("job", STATED.values(), ids=STATED)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
