@@ -16,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.candidates import candidate_pairs
+from martwright.operators.frames import union_all
 from martwright.operators.lookup import lookup
-from martwright.operators.sizing import spread
+from martwright.operators.sizing import estimated_bytes
 from martwright.sources.scratch import materialize
 
 LONG_TEXT = 48
 
 _MAX_EDITS = 2
+# Signatures are hundreds of times larger than their texts, so a task is given only a few texts.
+_TEXT_BYTES_PER_TASK = 2**19
 _CLASSES = 10
 _DELETED_CLASSES = [
     sum(1 << bit for bit in bits) for bits in combinations(range(_CLASSES), 2 * _MAX_EDITS)
@@ -36,11 +39,11 @@ def within_two_edits(texts: DataFrame) -> DataFrame:
     the two rows as structs.
     """
     texts = materialize(texts)
-    dealt = spread(texts, "item")
-    remains = _after_deleting_points(dealt).unionByName(_after_deleting_classes(dealt))
-    signed = materialize(
-        remains.select("item", F.xxhash64("group", "rest").alias("signature")).distinct()
-    )
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    dealt = texts.repartition(max(cores, estimated_bytes(texts) // _TEXT_BYTES_PER_TASK), "item")
+    signature = F.xxhash64("group", "rest").alias("signature")
+    remains = (_after_deleting_points(dealt), _after_deleting_classes(dealt))
+    signed = materialize(union_all(it.select("item", signature).distinct() for it in remains))
     candidates = materialize(candidate_pairs(signed, ["signature"]).distinct())
 
     rows = texts.select("item", F.struct("*"))
