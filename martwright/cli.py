@@ -46,10 +46,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=run)
         return added
 
-    for name, run in (("build", _build), ("add", _add)):
+    for name, run, how_many in (("build", _build, "+"), ("add", _add, "*")):
         loading = command(name, run, output)
         loading.add_argument("warehouse")
-        loading.add_argument("files", nargs="+", help="CSV files, in order of arrival")
+        loading.add_argument("files", nargs=how_many, help="CSV files, in order of arrival")
         loading.add_argument("--strict", action="store_true", help="fail on any bad file or value")
 
     watch = command("watch", _watch)
@@ -82,7 +82,7 @@ def _build(options: argparse.Namespace) -> DataFrame:
 
 
 def _add(options: argparse.Namespace) -> DataFrame:
-    """Load the CSV files that a warehouse has not loaded yet."""
+    """Load new CSV files, and any that `watch` has staged."""
     return add_files(_session(), options.files, options.warehouse, options.strict)
 
 

@@ -36,6 +36,8 @@ SERIAL = "serial_no"
 _LAST_IDS = "last_ids"
 _IDS_ARE_RESERVED = "ids_are_reserved"
 _KEYS_ARE_UNIQUE = "keys_are_unique"
+# A reference this high is a placeholder. Going on above it would leave no ids to hand out.
+_OUT_OF_REACH = 2**62
 
 
 @dataclass(frozen=True)
@@ -215,9 +217,9 @@ def _load(draft: Draft, batch: Batch, table: Table) -> None:
 
 def _highest_id_in_use(draft: Draft, table: Table) -> int:
     """Dangling references count too, or a new member would inherit somebody else's sales."""
-    users = [it for it in draft.stored_tables if table.id in names(it.links)]
-    ids = union_all(draft.read(it, table.id) for it in (table, *users))
-    return ids.agg(F.max(table.id)).first()[0] or 0
+    children = [it for it in draft.stored_tables if table.id in names(it.links)]
+    used = [draft.read(it, table.id).where(F.col(table.id) < _OUT_OF_REACH) for it in children]
+    return union_all([draft.read(table, table.id), *used]).agg(F.max(table.id)).first()[0] or 0
 
 
 def _parent_sources(table: Table) -> list[Source]:

@@ -47,6 +47,12 @@ def test_new_facts_point_to_the_lowest_copy_of_a_member(spark, extract, out):
     assert rows_of(open_tables(spark, out).read(SALES, "store_id", "product_id")) == [(4, 6)]
 
 
+def test_new_members_do_not_inherit_dangling_references(spark, extract, out):
+    products = [{"product_id": 1, "supplier_id": 40}, {"product_id": 2, "supplier_id": 2**63 - 1}]
+    folder = extract(staged_sales=staged(sale()), wh_product=products)
+    assert rows_of(append_new_products(spark, folder, out), "supplier_id") == [(41,)]
+
+
 def test_customers_are_inserted_once(spark, odd, out):
     first = append_new_customers(spark, odd, out).withColumn("is_new", F.lit(False))
     assert rows_of(append_new_customers(spark, odd, out)) == rows_of(first)

@@ -1,7 +1,8 @@
 """Staged text is read the same way whatever the session's settings. All values are made up."""
 
+import itertools
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 
@@ -64,6 +65,20 @@ def test_values_are_read_or_null(spark, column, settings):
     assert all(has_value == (read is not None) for _, read, has_value in rows)
 
 
+def test_every_short_spelling_of_a_decimal_is_read_as_python_reads_it(spark):
+    def rating(text):
+        try:
+            number = Decimal(text).quantize(Decimal("0.1"), ROUND_HALF_UP)
+        except InvalidOperation:
+            return None
+        return number if abs(number) < 100 else None
+
+    texts = ["".join(it) for size in range(6) for it in itertools.product("059.e+- ", repeat=size)]
+    rows = spark.createDataFrame([(text,) for text in texts], "product_rating string")
+    found = dict(rows.select("*", value(SOURCE["product_rating"])).collect())
+    assert found == {text: rating(text) for text in texts}
+
+
 def test_length_counts_code_points_and_forgives_trailing_spaces(spark):
     expected = {
         "🐾" * 20: False,

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martwright.model.retail import CUSTOMER, SALES, STAGING, STAGING_SCHEMA, TEXT_COLUMNS
+from martwright.plans.build import add_files
 from martwright.plans.imports import import_csv_files, import_status
 from martwright.quality.constraints import require_integrity
 from martwright.sources.catalog import read_staging
@@ -107,7 +108,7 @@ def test_a_published_batch_is_skipped_when_spark_replays_it(spark, arriving, out
     assert rows_of(warehouse.snapshot().read(DAILY_TAKINGS, "sales_count")) == [(2,)]
 
 
-def test_a_watched_folder_stages_each_file_once(spark, tmp_path, out):
+def test_a_watched_folder_stages_each_file_once_for_the_next_load(spark, tmp_path, out):
     landing, warehouse = tmp_path / "landing", Warehouse(spark, out)
     landing.mkdir()
     # The second file is malformed on purpose.
@@ -117,3 +118,6 @@ def test_a_watched_folder_stages_each_file_once(spark, tmp_path, out):
         watch_folder(str(landing), warehouse).awaitTermination()
     statuses = rows_of(import_status(warehouse.snapshot()), "file_no", "status", "rows_staged")
     assert statuses == [(1, "loaded", 2), (2, "rejected", 0), (3, "loaded", 1)]
+
+    sizes = dict(add_files(spark, [str(landing / "c 5%.csv")], out).collect())
+    assert sizes[STAGING] == sizes[SALES.name] == 3
