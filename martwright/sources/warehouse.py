@@ -86,6 +86,10 @@ class Draft(Snapshot):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, root: str, manifest: dict):
+        super().__init__(spark, root, copy.deepcopy(manifest))
+        self._inherited = {folder for entry in self._tables.values() for folder in entry["folders"]}
+
     def create(self, table: Table | str, schema: StructType | str) -> None:
         """Add an empty table. If it exists, add the columns it lacks; they read as null."""
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -114,6 +118,13 @@ class Draft(Snapshot):
         kept = [old for old in self._tables[table]["folders"] if _leaf(old) not in written]
         self._tables[table]["folders"] = kept + [f"{folder}/{leaf}" for leaf in written]
 
+    def additions(self) -> Snapshot:
+        """The same tables, with only the rows that this draft has written."""
+        tables = copy.deepcopy(self._tables)
+        for entry in tables.values():
+            entry["folders"] = [it for it in entry["folders"] if it not in self._inherited]
+        return Snapshot(self.spark, self.root, {"tables": tables})
+
     def notes(self, table: Table | str) -> dict:
         """What jobs know about the table's rows. Replacing the table forgets it."""
         return self._tables[str(table)].setdefault("notes", {})
@@ -160,7 +171,7 @@ class Warehouse:
         """Yield a draft, and publish it if the block changes it and ends without an error."""
         version = self.version()
         before = self._manifest(version)
-        draft = Draft(self.spark, self.root, {} if from_empty else copy.deepcopy(before))
+        draft = Draft(self.spark, self.root, {} if from_empty else before)
         yield draft
         if draft.manifest() != before:
             pending = Location(self.spark, f"{self.root}/_versions/pending-{uuid.uuid4().hex}")
