@@ -1,5 +1,8 @@
+"""Runs the command line."""
+
 import sys
 
 from martwright.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

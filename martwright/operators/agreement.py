@@ -84,23 +84,28 @@ def _tallier(width: int) -> Callable[[Batches], Batches]:
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
-            key_no = batch["key_no"].to_numpy()
-            key_code = batch["key"].dictionary_encode().indices.to_numpy()
-            starts_key = (np.diff(key_no, prepend=-1) != 0) | (np.diff(key_code, prepend=-1) != 0)
-            head = np.flatnonzero(starts_key)[np.cumsum(starts_key) - 1]
-            goes_on = np.asarray(batch["is_split"]) | (head == 0) | (head == head[-1])
-
-            # A slot is one column of one key, and a key is known by its first row, its head.
-            cells = pc.split_pattern(batch["record"], _SEPARATOR).flatten().dictionary_encode()
-            words, word = cells.dictionary, cells.indices.to_numpy()
-            slot = (head[:, None] * width + np.arange(width)).ravel()
-            filled = (slot * len(words) + word)[word != words.index("").as_py()]
-            found, count = np.unique(filled, return_counts=True)
-            slot, word = np.divmod(found, len(words))
-
-            open_ = goes_on[slot // width]
-            yield partial_counts(batch, slot[open_], words.take(word[open_]), count[open_])
-            yield settled_sums(key_no, slot[~open_], count[~open_])
+            head = first_row_of_key(batch)
+            may_go_on = np.asarray(batch["is_split"]) | (head == head[0]) | (head == head[-1])
+            slot, value, count = value_counts(batch, head)
+            is_partial = may_go_on[slot // width]
+            partial_values = value.filter(is_partial).dictionary_decode()
+            yield partial_counts(batch, slot[is_partial], partial_values, count[is_partial])
+            yield settled_sums(batch["key_no"].to_numpy(), slot[~is_partial], count[~is_partial])
+
+    def first_row_of_key(batch) -> np.ndarray:
+        parts = [batch["key_no"], batch["key"].dictionary_encode().indices]
+        starts_key = np.diff(np.vstack(parts), prepend=-1).any(axis=0)
+        return np.flatnonzero(starts_key)[np.cumsum(starts_key) - 1]
+
+    def value_counts(batch, head) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
+        """Count the non-blank values of each slot: one column of one key. Sorted by slot."""
+        cells = pc.split_pattern(batch["record"], _SEPARATOR).flatten().dictionary_encode()
+        words, word = cells.dictionary, cells.indices.to_numpy()
+        slot = (head[:, None] * width + np.arange(width)).ravel()
+        is_filled = word != words.index(b"").as_py()
+        found, count = np.unique((slot * len(words) + word)[is_filled], return_counts=True)
+        slot, word = np.divmod(found, len(words))
+        return slot, pa.DictionaryArray.from_arrays(word, words), count
 
     def partial_counts(batch, slot, value, count) -> pa.RecordBatch:
         key_no, key = batch.select(_KEY).take(slot // width).columns

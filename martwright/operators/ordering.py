@@ -74,7 +74,8 @@ def rank_descending(
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `position`.
 
-    Spark applies this limit in every task before the shuffle, so a large group is never gathered.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so a large group is not
+    gathered.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)

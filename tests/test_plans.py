@@ -37,6 +37,11 @@ def test_a_report_reads_only_its_columns(spark, given):
     ]
 
 
+def test_a_top_list_is_cut_in_each_task_before_the_shuffle(spark, given):
+    plan = plan_of(all_jobs()["frequent_values"](spark, given), "simple")
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+
 def test_a_dimension_load_filters_in_the_scan_and_shuffles_once(spark, given, written_plans):
     all_jobs()["load_dim_seller"](spark, given)
     plan = written_plans("dim_seller")
