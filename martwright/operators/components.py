@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.lookup import lookup
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, release, scratch_folder
 
 
 def connected_groups(keyed: DataFrame) -> DataFrame:
@@ -21,11 +21,17 @@ def connected_groups(keyed: DataFrame) -> DataFrame:
     """
     keyed = materialize(keyed.select("node", "key").distinct())
     nodes = keyed.select("node").distinct()
-    labelled = materialize(
-        nodes.join(_labels(_star_edges(keyed)), "node", "left").select(
-            "node", F.coalesce("label", "node").alias("label")
-        )
-    )
+    labelled = nodes.join(_labels(_star_edges(keyed)), "node", "left")
+    return _named_after_lowest(labelled.select("node", F.coalesce("label", "node").alias("label")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Return (node, component, size) for each end of the (node, other) rows."""
+    return _named_after_lowest(_labels(edges.select("node", "other")))
+
+
+def _named_after_lowest(labelled: DataFrame) -> DataFrame:
+    labelled = materialize(labelled)
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -45,11 +51,15 @@ def _star_edges(keyed: DataFrame) -> DataFrame:
 
 def _labels(edges: DataFrame) -> DataFrame:
     """Return (node, label), where two nodes have one label just if edges connect them."""
+    spark = edges.sparkSession
     passes: list[DataFrame] = []
-    edges = materialize(edges)
+    folder = scratch_folder(spark)
+    edges = materialize(edges, folder)
     while not passes or not edges.isEmpty():
         merges = materialize(_merge_targets(edges, seed=len(passes)))
-        edges = materialize(_merged_edges(edges, merges))
+        spent, folder = folder, scratch_folder(spark)
+        edges = materialize(_merged_edges(edges, merges), folder)
+        release(spark, spent)
         passes.append(merges)
 
     labels = passes.pop()

@@ -5,9 +5,10 @@ A written table outlives the executors that computed it, and gives the planner i
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +24,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='martwright-')}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -48,9 +53,21 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove_temporary_folder()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once, now, and return them as a scan of a scratch table."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{folder or scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with short_lived_scratch():
+        return materialize(build(), folder)
+
+
+def release(spark: SparkSession, folder: str) -> None:
+    """Remove a `scratch_folder` that nothing reads any more. Other folders are left alone."""
+    Location(spark, folder).remove_temporary_folder()
