@@ -14,7 +14,8 @@ class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._parse = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._parse = self._hadoop.Path
         given = self._parse(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
@@ -60,6 +61,13 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy the file or folder, streaming it. An existing target is an error, never replaced."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        ends = self._fs, self._path, target._fs, target._path
+        self._hadoop.FileUtil.copy(*ends, False, self._fs.getConf())
+
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
         if self.exists():
