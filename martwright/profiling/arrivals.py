@@ -41,7 +41,8 @@ def resent_files(spark: SparkSession, folder: str) -> DataFrame:
     A file's fingerprint is the sum of its records' digests, which tasks can add up piecemeal.
     `amount` is the revenue that loading the file a second time would add.
     """
-    parts = [f"CAST(conv(substr(digest, {at}, 15), 16, 10) AS decimal(28,0))" for at in (1, 16)]
+    starts = range(1, 64, 16)
+    parts = [f"CAST(conv(substr(digest, {at}, 16), 16, 10) AS decimal(28,0))" for at in starts]
     files = materialize(
         read_staging(spark, folder)
         .select("file_no", record_digest().alias("digest"), value(SOURCE["sale_total_price"]))
