@@ -3,33 +3,24 @@
 Each text gets signatures such that two close texts are sure to share one. Only texts that do
 share one are compared, so the work follows the number of near misses and not the group's size.
 
-* Short texts: everything that is left after deleting up to two code points (Bocek, Hunt and
-  Stiller, "Fast similarity search in large dictionaries", 2007).
-* Long texts would have too many of those. Code points are hashed into ten classes instead. Two
-  edits touch at most four classes, so the texts are equal once the right four are deleted. That
-  makes 210 signatures at any length, each drawn from the whole text.
+A signature is what is left after deleting up to two code points (Bocek, Hunt and Stiller, "Fast
+similarity search in large dictionaries", 2007). Few places need trying. The first edit between two
+texts can be put where their common beginning ends, and the second where their common ending begins
+or right after the first. So a text only needs the places at which it *forks* from some other text
+of its group, read from either end. A shared stem has no fork, and nor has a unique tail.
 """
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.candidates import candidate_pairs
-from martwright.operators.frames import union_all
 from martwright.operators.lookup import lookup
 from martwright.operators.sizing import estimated_bytes
 from martwright.sources.scratch import materialize
 
-LONG_TEXT = 48
-
 _MAX_EDITS = 2
-# Signatures are hundreds of times larger than their texts, so a task is given only a few texts.
-_TEXT_BYTES_PER_TASK = 2**19
-_CLASSES = 10
-_DELETED_CLASSES = [
-    sum(1 << bit for bit in bits) for bits in combinations(range(_CLASSES), 2 * _MAX_EDITS)
-]
+# Signatures are many times larger than their texts, so a task is given only a few texts.
+_TEXT_BYTES_PER_TASK = 2**20
 
 
 def within_two_edits(texts: DataFrame) -> DataFrame:
@@ -39,12 +30,7 @@ def within_two_edits(texts: DataFrame) -> DataFrame:
     the two rows as structs.
     """
     texts = materialize(texts)
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    dealt = texts.repartition(max(cores, estimated_bytes(texts) // _TEXT_BYTES_PER_TASK), "item")
-    signature = F.xxhash64("group", "rest").alias("signature")
-    remains = (_after_deleting_points(dealt), _after_deleting_classes(dealt))
-    signed = materialize(union_all(it.select("item", signature).distinct() for it in remains))
-    candidates = materialize(candidate_pairs(signed, ["signature"]).distinct())
+    candidates = materialize(close_candidates(texts))
 
     rows = texts.select("item", F.struct("*"))
     pairs = lookup(candidates, rows.toDF("item_a", "a"), "item_a")
@@ -56,22 +42,46 @@ def within_two_edits(texts: DataFrame) -> DataFrame:
     )
 
 
-def _after_deleting_points(texts: DataFrame) -> DataFrame:
-    """Deleting at the position past the end deletes nothing, which covers fewer than two."""
-    return (
-        texts.where(F.length("text") < LONG_TEXT + _MAX_EDITS)
-        .selectExpr("item", "group", "text", "explode(sequence(1, length(text) + 1)) AS at")
-        .selectExpr("item", "group", "overlay(text, '', at, 1) AS once", "at")
-        .selectExpr("item", "group", "once", "explode(sequence(at, length(once) + 1)) AS at")
-        .selectExpr("item", "group", "overlay(once, '', at, 1) AS rest")
+def close_candidates(texts: DataFrame) -> DataFrame:
+    """Return (item_a, item_b) for the texts that share a signature: all close pairs, few others."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    dealt = texts.repartition(max(cores, estimated_bytes(texts) // _TEXT_BYTES_PER_TASK), "item")
+    # Place 0 for the first deletion, and the place past the end for the second, delete nothing.
+    firsts = "array_union(array(0), ifnull(forwards, array()))"
+    mirrored = "transform(ifnull(backwards, array()), place -> past - place)"
+    seconds = f"array_union(array(past, first + 1), {mirrored})"
+    rest = "left(text, first - 1) || substr(overlay(text, '', second, 1), first + 1)"
+    signed = (
+        dealt.join(_forks(dealt), "item", "left")
+        .withColumn("past", F.length("text") + 1)
+        .withColumn("first", F.expr(f"explode({firsts})"))
+        .withColumn("second", F.expr(f"explode({seconds})"))
+        .where("second > first")
+        .selectExpr("item", f"xxhash64(group, {rest}) AS signature")
     )
+    return candidate_pairs(materialize(signed.distinct()), ["signature"]).distinct()
+
 
+def _forks(texts: DataFrame) -> DataFrame:
+    """Return (item, forwards, backwards): places from 1, counted from the start and from the end.
 
-def _after_deleting_classes(texts: DataFrame) -> DataFrame:
-    is_kept = f"point -> getbit(deleted, pmod(hash(point), {_CLASSES})) = 0"
+    A fork is a place at which texts that agree up to it go on differently, or one of them ends.
+    """
+    points = "array_append(regexp_extract_all(spelling, '(?s).', 0), '')"
+    so_far = Window.partitionBy("item", "direction").orderBy("index")
+    step = F.xxhash64("index", "point")
+    before = F.bit_xor(step).over(so_far).bitwiseXOR(step)
+    steps = materialize(
+        texts.selectExpr("*", "posexplode(array(text, reverse(text))) AS (direction, spelling)")
+        .selectExpr("item", "group", "direction", f"posexplode({points}) AS (index, point)")
+        .withColumn("stem", F.xxhash64("group", "direction", before))
+        .drop("group")
+    )
+    forking = steps.groupBy("stem").agg((F.min("point") != F.max("point")).alias("forks"))
+    places = [F.when(F.col("direction") == n, F.col("index") + 1) for n in (0, 1)]
     return (
-        texts.where(F.length("text") >= LONG_TEXT)
-        .selectExpr("item", "group", "regexp_extract_all(text, '(?s).', 0) AS points")
-        .selectExpr("*", f"explode(array{tuple(_DELETED_CLASSES)}) AS deleted")
-        .selectExpr("item", "group", f"array_join(filter(points, {is_kept}), '') AS rest")
+        lookup(steps, forking.where("forks"), "stem", "semi", spread_by="item")
+        .groupBy("item")
+        .agg(*map(F.collect_list, places))
+        .toDF("item", "forwards", "backwards")
     )

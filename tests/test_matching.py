@@ -5,7 +5,8 @@ import random
 import string
 
 from martwright.matching.suppliers import similar_supplier_names
-from martwright.operators.edit_distance import LONG_TEXT
+from martwright.operators.edit_distance import close_candidates
+from martwright.sources.scratch import materialize
 from tests.support.compare import rows_of, sql_rows
 from tests.support.extracts import sale, staged
 
@@ -52,10 +53,31 @@ def test_on_misspellings_of_every_length(spark, extract):
             name = name[:at] + added + name[at + chance.randint(0, 1) :]
         return name
 
-    lengths = [1, 2, 3, 5, 20, *range(LONG_TEXT - 3, LONG_TEXT + 4), 150]
+    lengths = [1, 2, 3, 5, 20, *range(45, 52), 150]
     originals = ["".join(chance.choices(letters, k=length)) for length in lengths]
     sales = [
         sale(supplier_name=misspelt(name), supplier_city=chance.choice([None, "", "Southby"]))
         for name in originals * 12
     ]
     assert_equals_brute_force(spark, extract(staged_sales=staged(*sales)))
+
+
+def test_on_all_short_names_of_two_letters(spark, extract):
+    names = ["".join(it) for size in range(7) for it in itertools.product("ab", repeat=size)]
+    chance = random.Random(4)
+    sales = [
+        sale(supplier_name=f" {name}", supplier_city=f"town {chance.randrange(200)}")
+        for name in names * 6
+    ]
+    assert_equals_brute_force(spark, extract(staged_sales=staged(*sales)))
+
+
+def test_a_shared_stem_brings_no_false_candidates(spark):
+    chance = random.Random(5)
+    stem = "the international pet food and accessories company of"
+    names = [stem + "".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(4000)]
+    names += ["x" * 20_000 + "end", "y" + "x" * 20_000 + "and"]
+    texts = spark.createDataFrame(enumerate(names), "item bigint, text string")
+    candidates = rows_of(close_candidates(materialize(texts.selectExpr("*", "'city' AS group"))))
+    assert (4000, 4001) in candidates
+    assert len(candidates) < 40
