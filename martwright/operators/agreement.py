@@ -1,9 +1,10 @@
 """Counting, for many keys and columns at once, the rows that agree with their key's majority.
 
 Unpivoting every key against every column would shuffle hundreds of rows per record. Instead each
-record is packed into one value and shuffled once per key. A task settles the keys that it holds
-completely with a few array operations. Keys that are split over tasks or Arrow batches, hot ones
-above all, leave the task as partial counts, and Spark adds those up.
+record is packed into one short value, with digests in place of all longer text, and shuffled once
+per key. A task settles the keys that it holds completely with a few array operations. Keys that are
+split over tasks or Arrow batches, hot ones above all, leave the task as partial counts, and Spark
+adds those up.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -33,19 +34,23 @@ _TALLY = {
 
 
 def majority_agreement(
-    rows: DataFrame, row_id: str, keys: Sequence[str], columns: Sequence[str]
+    rows: DataFrame, row_id: str, keys: Sequence[str], columns: Sequence[str], digest_bytes: int = 8
 ) -> DataFrame:
     """Return (key_no, column_no, keys_compared, rows_compared, rows_agreeing) for each pair.
 
     Keys and columns hold text, and are numbered by their place in the two lists. Rows are
     compared where both are non-blank, and agree if their value is the most frequent one for
     their key. `keys_compared` counts their distinct keys. Pairs without such rows are absent.
+
+    Values are compared by digests of their whole text. Fewer `digest_bytes` shrink the shuffle,
+    and let two values of one key pass for equal about once in 256 to that power.
     """
 
     def summed(name: str) -> Column:
         return F.sum(name).alias(name)
 
-    packed = rows.select(row_id, F.array(*keys).alias("keys"), _packed(columns).alias("record"))
+    record = _packed(columns, digest_bytes).alias("record")
+    packed = rows.select(row_id, F.array(*keys).alias("keys"), record)
     each_key = F.posexplode_outer("keys").alias(*_KEY)
     pieces = pieces_of(F.xxhash64(*_KEY), hot_keys(packed.select(each_key), _KEY))
     return (
@@ -69,10 +74,12 @@ def majority_agreement(
     )
 
 
-def _packed(columns: Sequence[str]) -> Column:
-    """The values joined by a byte that UTF-8 never uses, with nulls left empty."""
+def _packed(columns: Sequence[str], digest_bytes: int) -> Column:
+    """The values joined by a byte that neither UTF-8 nor a digest uses, with nulls left empty."""
     listed = ", ".join(f"`{name}`" for name in columns)
-    return F.expr(f"binary(array_join(array({listed}), string(X'{_SEPARATOR.hex()}'), ''))")
+    digest = f"string(unhex(replace(right(hex(xxhash64(it)), {2 * digest_bytes}), 'FF', 'FE')))"
+    short = f"transform(array({listed}), it -> if(octet_length(it) > {digest_bytes}, {digest}, it))"
+    return F.expr(f"binary(array_join({short}, string(X'{_SEPARATOR.hex()}'), ''))")
 
 
 def _tallier(width: int) -> Callable[[Batches], Batches]:

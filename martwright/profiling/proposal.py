@@ -1,20 +1,24 @@
 """Proposing a dimensional model from flat records alone.
 
-Only the records and their header are used, never the declared model. Spark measures every record;
-the decisions are then taken from those few hundred figures.
+The declared model is never used. Spark measures every record; the decisions are then taken from
+those few thousand figures. The header only names the tables and breaks ties between keys.
 
 1. Each column is profiled and given the type that nearly all its values can be read as.
-2. Columns whose names start with the same word may describe one thing. Their natural key is the
-   candidate that lets them be stored most briefly: one row per key, plus the exceptions.
-3. A smaller family with a name of its own, such as `customer_pet`, may be something that each
-   member has several of. It is keyed by the member's key and that name.
+2. Every text column is measured against every other. Columns that predict each other and some
+   further column identify one thing, and with all that they predict they form its family.
+3. A family's natural key is the candidate that lets it be stored most briefly: one row per key,
+   plus the exceptions. Each column is tried alone, and the best with each other one.
 4. The chosen keys are measured against all columns. A column goes to the dimension whose key
    predicts it best, and a dimension whose key another one predicts hangs below that one.
-5. What no key predicts stays with the facts, as a measure, a date or a plain attribute.
+5. Columns that a key predicts only loosely may describe something that a member has several of,
+   such as pets. If the key and one of them predict the others, they form a sub-dimension. So does
+   each short list of codes.
+6. What no key predicts stays with the facts, as a measure, a date or a plain attribute.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -33,7 +37,8 @@ Key = tuple[str, ...]
 
 _TYPES = {"date": DateType(), "int": IntegerType(), "decimal": DecimalType(18, 4)}
 _TYPED_SHARE = 0.95
-_SINGLE_CANDIDATES = 3
+# Only shares are compared, which one false agreement in 65,000 does not move.
+_DIGEST_BYTES = 2
 # The share of a column's variation that a key must explain: to own it, and to own it for good.
 _BELONGS = 0.5
 _STABLE = 0.9
@@ -41,6 +46,8 @@ _STABLE = 0.9
 _PARENT = 0.75
 # Names outlast phone numbers and the like, so a key without the name must be clearly better.
 _NAME_ADVANTAGE = 2
+# A second column always explains itself, so it has to save more than that.
+_QUALIFIER_PENALTY = 1.2
 # A text attribute is worth a table of its own if this many members share each value.
 _CODE_LIST_REPEATS = 20
 
@@ -51,6 +58,7 @@ _RESULT = pa.schema(
         "table_name": pa.string(),
         "table_kind": pa.string(),
         "parent_table": pa.string(),
+        "natural_key": pa.string(),
         "role": pa.string(),
         "strength": pa.float64(),
     }
@@ -71,10 +79,14 @@ class _Profile:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """A candidate key, with its row of `majority_agreement` for each column it has met."""
+    """A candidate key, with its row of `majority_agreement` for each column it has met.
+
+    `owner` is the dimension whose key this one extends, if any.
+    """
 
     key: Key
     agreement: dict[str, Row]
+    owner: str | None = None
 
     @property
     def members(self) -> int:
@@ -95,7 +107,8 @@ class _Evidence:
 
     def stored_cells(self, profiles: dict[str, _Profile]) -> int:
         """The values needed to store these columns: one per member, and then the exceptions."""
-        saved = sum(found.rows_agreeing - found.keys_compared for found in self.agreement.values())
+        met = [found for column, found in self.agreement.items() if column in profiles]
+        saved = sum(found.rows_agreeing - found.keys_compared for found in met)
         return sum(profile.filled for profile in profiles.values()) - saved
 
 
@@ -107,23 +120,30 @@ def propose_dimensional_model(spark: SparkSession, folder: str) -> DataFrame:
 def propose_model(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Place each of the text `columns` of `records`, which also have a unique `arrival_no`.
 
-    Returns one row per column, with its `data_type`, its `table_name`, that table's `table_kind`
-    and `parent_table`, and the column's `role` there. `strength` is how far the table's key
-    explains the column; it is null for the columns that stay with the facts.
+    Returns one row per column, with its `data_type`, its `table_name`, that table's `table_kind`,
+    `parent_table` and `natural_key`, and the column's `role` there. `strength` is how far the key
+    of its dimension explains the column; it is null for the columns that stay with the facts.
     """
+    spark = records.sparkSession
     profiles = _profiles(records, columns)
-    families: dict[str, dict[str, _Profile]] = {}
-    for column, profile in profiles.items():
-        families.setdefault(column.split("_")[0], {})[column] = profile
-
-    searches = [partial(_natural_key, records, *family) for family in families.items()]
-    found = zip(families, run_together(records.sparkSession, searches))
-    keys = {family: key for family, key in found if key}
-    keys |= _owned_things(keys, columns)
+    texts = {column: it for column, it in profiles.items() if it.is_text and it.distinct > 1}
+    alone = dict(zip(texts, _measure(records, [(column,) for column in texts], list(texts))))
+
+    families = _families(alone, texts)
+    searches = [partial(_natural_key, records, family, alone) for family in families]
+    keys: dict[str, Key] = {}
+    for family, key in zip(families, run_together(spark, searches)):
+        # A city that tells two stores apart is a part of their key, and not a thing of its own.
+        if not any(set(key) & set(larger) for larger in keys.values()):
+            keys[_label(family, key[0], taken=keys)] = key
     dimensions = dict(zip(keys, _measure(records, list(keys.values()), columns)))
 
+    searches = [partial(_owned_thing, records, owner, texts, dimensions) for owner in dimensions]
+    for thing in filter(None, run_together(spark, searches)):
+        dimensions[_label(thing.agreement, thing.key[-1], taken=dimensions)] = thing
+
     rows = [_place(column, profiles, dimensions) for column in columns]
-    return records.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
 def _profiles(records: DataFrame, columns: Sequence[str]) -> dict[str, _Profile]:
@@ -154,51 +174,81 @@ def _profiles(records: DataFrame, columns: Sequence[str]) -> dict[str, _Profile]
     return {column: profiles[column] for column in columns}
 
 
-def _natural_key(records: DataFrame, family: str, profiles: dict[str, _Profile]) -> Key | None:
-    """Try the most varied text columns alone, and the family's name with each other one.
+def _families(alone: dict[str, _Evidence], texts: dict[str, _Profile]) -> list[dict[str, _Profile]]:
+    """The text columns that describe each thing, the largest family first. They may overlap."""
+
+    def predicts(key: str, column: str, share: float) -> bool:
+        return alone[key].explains(column, texts[column]) >= share
+
+    groups: list[set[str]] = []
+    for key in texts:
+        if any(predicts(key, column, _STABLE) for column in texts if column != key):
+            peers = {it for it in texts if predicts(key, it, _PARENT) and predicts(it, key, _PARENT)}
+            joined = {key}.union(*(group for group in groups if group & peers))
+            groups = [*(group for group in groups if not group & peers), joined]
+    families = [
+        {name: it for name, it in texts.items() if any(predicts(k, name, _STABLE) for k in group)}
+        for group in groups
+    ]
+    return sorted(families, key=len, reverse=True)
+
+
+def _natural_key(
+    records: DataFrame, family: dict[str, _Profile], alone: dict[str, _Evidence]
+) -> Key:
+    """Try each column alone, and the family's name, or else the best column, with each other one.
 
-    A column that predicts the name by itself is a rival key, and not a qualifier of the name.
+    A column that predicts that one by itself is a rival key, and not a qualifier of it.
     """
-    texts = {column: it for column, it in profiles.items() if it.is_text and it.distinct > 1}
-    if len(texts) < 2:
-        return None
-    most_varied = sorted(texts, key=lambda column: -texts[column].distinct)
-    alone = [(column,) for column in most_varied[:_SINGLE_CANDIDATES]]
-    name = f"{family}_name"
-    qualified = [(name, column) for column in texts if name in texts and column != name]
-    measured = _measure(records, alone + qualified, list(texts))
-    rivals = [it for it in measured[: len(alone)] if it.key != (name,) and name in texts]
-    redundant = [(name, *it.key) for it in rivals if it.explains(name, texts[name]) >= _PARENT]
+    name = next((column for column in family if _words(column)[1:] == ["name"]), None)
 
     def cost(evidence: _Evidence) -> float:
-        return evidence.stored_cells(texts) / (_NAME_ADVANTAGE if name in evidence.key else 1)
+        stored = evidence.stored_cells(family) * _QUALIFIER_PENALTY ** (len(evidence.key) - 1)
+        return stored / (_NAME_ADVANTAGE if name in evidence.key else 1)
+
+    singles = [alone[column] for column in family]
+    lead = name or min(singles, key=cost).key[0]
+    pairs = [(lead, it) for it in family if alone[it].explains(lead, family[lead]) < _PARENT]
+    return min([*singles, *_measure(records, pairs, list(family))], key=cost).key
+
+
+def _owned_thing(
+    records: DataFrame, owner: str, texts: dict[str, _Profile], dimensions: dict[str, _Evidence]
+) -> _Evidence | None:
+    """The owner's key and one loose column, if they settle most of the doubt about others."""
+    homes = {column: _home(column, profile, dimensions) for column, profile in texts.items()}
+    loose = {it: share for it, (home, share) in homes.items() if home == owner and share < _STABLE}
+    if len(loose) < 2:
+        return None
+
+    def narrowed(found: _Evidence) -> _Evidence:
+        settled = [it for it in loose if 3 * (1 - found.explains(it, texts[it])) < 1 - loose[it]]
+        return replace(found, agreement={it: found.agreement[it] for it in settled}, owner=owner)
 
-    best = min((it for it in measured if it.key not in redundant), key=cost)
-    others = [column for column in texts if column not in best.key]
-    return best.key if any(best.explains(it, texts[it]) >= _STABLE for it in others) else None
+    keys = [(*dimensions[owner].key, column) for column in loose]
+    candidates = map(narrowed, _measure(records, keys, list(loose)))
+    best = max(candidates, key=lambda it: (len(it.agreement), it.members))
+    return best if len(best.agreement) > 1 else None
 
 
-def _owned_things(keys: dict[str, Key], columns: Sequence[str]) -> dict[str, Key]:
-    owned = {}
-    for name in columns:
-        family = name.removesuffix("_name")
-        size = sum(column.startswith(f"{family}_") for column in columns)
-        if family != name and _owner_of(family) in keys and size > 1:
-            owned[family] = (*keys[_owner_of(family)], name)
-    return owned
+def _label(columns: Iterable[str], key_column: str, taken: Iterable[str]) -> str:
+    """The shortest unused beginning that the key's name shares with another, or else that name."""
+    words, others = _words(key_column), [_words(it) for it in columns if it != key_column]
+    lengths = [n for n in range(1, len(words)) if any(it[:n] == words[:n] for it in others)]
+    shared = ("_".join(words[:length]) for length in lengths)
+    return next((label for label in shared if label not in taken), key_column)
 
 
-def _owner_of(family: str) -> str | None:
-    """`customer` for `customer_pet`, and None for a family that stands alone."""
-    first_word, _, rest = family.partition("_")
-    return first_word if rest else None
+def _words(column: str) -> list[str]:
+    return [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[^\W_A-Z]+", column)]
 
 
 def _measure(records: DataFrame, keys: Sequence[Key], columns: Sequence[str]) -> list[_Evidence]:
     if not keys:
         return []
     as_text = {f"key_{number}": _key_text(*key) for number, key in enumerate(keys)}
-    found = majority_agreement(records.withColumns(as_text), ARRIVAL, list(as_text), columns)
+    keyed = records.withColumns(as_text)
+    found = majority_agreement(keyed, ARRIVAL, list(as_text), columns, _DIGEST_BYTES)
     evidence = [_Evidence(key, {}) for key in keys]
     for row in found.collect():
         evidence[row.key_no].agreement[columns[row.column_no]] = row
@@ -218,12 +268,14 @@ def _place(column: str, profiles: dict[str, _Profile], dimensions: dict[str, _Ev
     if family:
         parent = _parent(family, profiles, dimensions)
         kind, above = ("sub-dimension", f"dim_{parent}") if parent else ("dimension", "fact")
-        table = (f"dim_{family}", kind, above)
+        table = (f"dim_{family}", kind, above, ", ".join(dimensions[family].key))
         role = _dimension_role(column, profile, dimensions[family], strength)
+        if role == "code list":
+            table = (f"dim_{column}", "sub-dimension", f"dim_{family}", column)
     elif profile.type == "date":
-        table, role = (f"dim_{column}", "dimension", "fact"), "natural key"
+        table, role = (f"dim_{column}", "dimension", "fact", column), "natural key"
     else:
-        table = ("fact", "fact", None)
+        table = ("fact", "fact", None, None)
         role = _fact_role(column, profile)
     return dict(zip(_RESULT.names, (column, profile.type, *table, role, strength)))
 
@@ -235,11 +287,7 @@ def _home(
     for family, evidence in dimensions.items():
         if column in evidence.key:
             return family, 1.0
-    strengths = {
-        family: evidence.explains(column, profile)
-        for family, evidence in dimensions.items()
-        if not _owner_of(family) or column.startswith(family)
-    }
+    strengths = {family: it.explains(column, profile) for family, it in dimensions.items()}
     best = max(strengths, key=strengths.get, default=None)
     return (best, strengths[best]) if best and strengths[best] >= _BELONGS else (None, None)
 
@@ -248,13 +296,13 @@ def _parent(
     family: str, profiles: dict[str, _Profile], dimensions: dict[str, _Evidence]
 ) -> str | None:
     """A thing's owner, or else the smallest larger dimension whose key predicts this one's."""
-    if owner := _owner_of(family):
-        return owner
     own = dimensions[family]
+    if own.owner:
+        return own.owner
     finer = [
         name
         for name, other in dimensions.items()
-        if not _owner_of(name)
+        if not other.owner
         and other.members > own.members
         and all(other.explains(column, profiles[column]) >= _PARENT for column in own.key)
     ]
@@ -279,4 +327,4 @@ def _fact_role(column: str, profile: _Profile) -> str:
 
 
 def _is_id(column: str) -> bool:
-    return "id" in column.split("_")
+    return "id" in _words(column)

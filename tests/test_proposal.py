@@ -7,6 +7,7 @@ import pytest
 from martwright.model.retail import SELF_KEYED_ENTITIES, TEXT_COLUMNS
 from martwright.model.spec import names
 from martwright.profiling.proposal import propose_dimensional_model, propose_model
+from martwright.sources.catalog import read_staging
 from tests.support.compare import rows_of
 
 
@@ -17,7 +18,8 @@ def test_the_retail_model_is_recovered(spark, given_large):
         assert {column for name, column in keys if name == f"dim_{label}"} == set(
             names(table.key_sources)
         )
-    assert dict(rows_of(proposal, "table_name", "parent_table")) == {
+    entities = proposal.where("role <> 'code list'")
+    assert dict(rows_of(entities, "table_name", "parent_table")) == {
         "fact": None,
         "dim_sale_date": "fact",
         "dim_customer": "fact",
@@ -27,9 +29,41 @@ def test_the_retail_model_is_recovered(spark, given_large):
         "dim_product": "fact",
         "dim_supplier": "dim_product",
     }
-    roles = dict(rows_of(proposal, "column_name", "role"))
-    assert roles["sale_quantity"] == roles["sale_total_price"] == "measure"
-    assert roles["product_category"] == roles["customer_pet_type"] == "code list"
+    assert_is_the_retail_model(dict(zip(TEXT_COLUMNS, proposal.collect())))
+
+
+def test_it_is_recovered_without_a_header(spark, given_large):
+    numbered = {name: f"c{number}" for number, name in enumerate(TEXT_COLUMNS, 1)}
+    records = read_staging(spark, given_large).withColumnsRenamed(numbered)
+    proposal = propose_model(records, list(numbered.values()))
+    assert_is_the_retail_model(dict(zip(TEXT_COLUMNS, proposal.collect())))
+
+
+def assert_is_the_retail_model(placed):
+    together = {
+        "customer": ("email", "first_name", "last_name", "age"),
+        "seller": ("email", "first_name", "last_name", "postal_code"),
+        "store": ("name", "location", "phone", "email"),
+        "supplier": ("name", "contact", "phone", "address"),
+        "product": ("name", "brand", "weight", "description"),
+    }
+    tables = {}
+    for entity, columns in together.items():
+        (tables[entity],) = {placed[f"{entity}_{column}"].table_name for column in columns}
+    assert len(set(tables.values()) - {"fact"}) == 5
+
+    pet = placed["customer_pet_name"]
+    assert pet.natural_key == f"{placed['customer_email'].column_name}, {pet.column_name}"
+    parents = {
+        "supplier_name": tables["product"],
+        "product_category": tables["product"],
+        "customer_pet_name": tables["customer"],
+        "customer_pet_type": pet.table_name,
+        "customer_pet_breed": pet.table_name,
+    }
+    for column, parent in parents.items():
+        assert (placed[column].table_kind, placed[column].parent_table) == ("sub-dimension", parent)
+    assert placed["sale_quantity"].role == placed["sale_total_price"].role == "measure"
 
 
 def test_other_records_give_another_model(spark):
@@ -56,7 +90,7 @@ def test_other_records_give_another_model(spark):
         ("author_country", "dim_author", "dim_book", "attribute"),
         ("author_handle", "dim_author", "dim_book", "natural key"),
         ("book_code", "dim_book", "fact", "natural key"),
-        ("book_genre", "dim_book", "fact", "code list"),
+        ("book_genre", "dim_book_genre", "dim_book", "code list"),
         ("loan_date", "dim_loan_date", "fact", "natural key"),
         ("loan_fee", "fact", None, "measure"),
         ("reader_card", "dim_reader", "fact", "natural key"),
