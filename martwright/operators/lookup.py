@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from martwright.operators.sizing import is_small, shuffle_partitions
 from martwright.sources.scratch import materialize
 
+# Hashes of keys, listed by the number of pieces that each has to be split into.
+HotKeys = dict[int, list[int]]
+
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 4
 # Pieces land in partitions by hash, so they have to be small to fill them evenly.
@@ -24,6 +27,7 @@ def lookup(
     null_safe: bool = False,
     spread_by: str | None = None,
     keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key, keeping the key columns once.
 
@@ -38,10 +42,12 @@ def lookup(
             It is hashed rather than drawn at random, so a retried task deals rows out alike.
         keys_like: a frame with about the same keys as `rows` that is cheaper to scan, such as
             the start of a chain of lookups.
+        hot: the hot keys of `rows`, if they are known already.
     """
     key = [on] if isinstance(on, str) else list(on)
     keys_like = rows if keys_like is None else keys_like
-    hot = {} if is_small(table) or is_small(keys_like) else hot_keys(keys_like, key)
+    if hot is None:
+        hot = {} if is_small(table) or is_small(keys_like) else hot_keys(keys_like, key)
     if not hot:
         return _join(rows, table, key, how, null_safe)
 
@@ -70,26 +76,35 @@ def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return materialize(_join(stored, keys, keys.columns, "semi", null_safe=True))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, list[int]]:
-    """Hashes of the keys too heavy for one task, listed by the number of pieces they need.
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The keys too heavy for one task.
 
     A key is hot if it would fill over half of an average shuffle partition, so there are fewer
     than twice as many as partitions. A sample is enough, since it only steers the layout.
     """
-    half_partitions = 2 * shuffle_partitions(rows)
-    sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    with_total = sampled.rollup("hash").count()
-    heaviest = with_total.orderBy(F.desc("count"), F.asc_nulls_first("hash")).take(half_partitions)
+    return hot_keys_of_each(rows, [key])[0]
 
-    hot: dict[int, list[int]] = {}
-    for key_hash, count in heaviest[1:]:
-        halves_filled = count * half_partitions // heaviest[0]["count"]
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """The `hot_keys` of several keys of the same rows, from one pass over them."""
+    if not keys:
+        return []
+    half_partitions = 2 * shuffle_partitions(rows)
+    hashes = F.array(*(F.array(F.lit(n), F.xxhash64(*key)) for n, key in enumerate(keys)))
+    sampled = rows.select(hashes.alias("hashes")).sample(_SAMPLE_FRACTION, seed=0)
+    with_total = sampled.select(F.explode("hashes").alias("hash")).rollup("hash").count()
+    by_weight = with_total.orderBy(F.desc("count"), F.asc_nulls_first("hash"))
+    heaviest = by_weight.take(len(keys) * half_partitions + 1)
+
+    hot: list[HotKeys] = [{} for _ in keys]
+    for (n, key_hash), count in heaviest[1:]:
+        halves_filled = count * half_partitions * len(keys) // heaviest[0]["count"]
         if halves_filled and count >= _MIN_SAMPLED_ROWS:
-            hot.setdefault(_PIECES_PER_HALF << halves_filled.bit_length(), []).append(key_hash)
+            hot[n].setdefault(_PIECES_PER_HALF << halves_filled.bit_length(), []).append(key_hash)
     return hot
 
 
-def pieces_of(key_hash: Column, hot: dict[int, list[int]]) -> Column:
+def pieces_of(key_hash: Column, hot: HotKeys) -> Column:
     """The number of pieces that `hot_keys` asks for this row's key: 1 unless it is hot."""
     sizes = [F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hot.items()]
     return F.coalesce(*sizes, F.lit(1))

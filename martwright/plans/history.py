@@ -14,10 +14,12 @@ from martwright.model.retail import PRODUCT, SOURCE
 from martwright.model.spec import ARRIVAL
 from martwright.operators.lookup import lookup
 from martwright.sources.catalog import read_staging
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Warehouse
 
 PRICE_HISTORY = "product_price_history"
 ADDRESS_HISTORY = "customer_address_history"
+STOCK_SNAPSHOT = "fact_monthly_stock"
 
 
 def product_price_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -68,13 +70,46 @@ def versions(sales: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> Da
     )
 
 
+def monthly_stock_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each product's closing stock for every month from its first reading to its last.
+
+    A reading is a staged record with a product, a sale date and a stock, whether or not its sale
+    loads. A month closes with its latest one; a month without any repeats the month before.
+    """
+    sources = [SOURCE["sale_date"], SOURCE["product_quantity"]]
+    in_order = Window.partitionBy(*PRODUCT.key).orderBy("month")
+    stock = F.col("last.stock").cast("bigint")
+    months_covered = F.months_between(F.lead("month").over(in_order), "month").cast("int")
+    snapshot = (
+        read_staging(spark, folder)
+        .where(have_values([*PRODUCT.naming_sources, *sources]))
+        .select(ARRIVAL, *values([*PRODUCT.key_sources, *sources]))
+        .toDF(ARRIVAL, *PRODUCT.key, "day", "stock")
+        .groupBy(*PRODUCT.key, F.trunc("day", "month").alias("month"))
+        .agg(F.max(F.struct("day", ARRIVAL, "stock")).alias("last"), F.count("*").alias("readings"))
+        .withColumn("change", stock - F.lag(stock).over(in_order))
+        .withColumn("covered", F.coalesce(months_covered, F.lit(1)))
+        .withColumn("later", F.expr("explode(sequence(0, covered - 1))"))
+        .selectExpr(
+            *PRODUCT.key,
+            "add_months(month, later) AS month",
+            "last.stock AS closing_stock",
+            "last.day AS counted_on",
+            "if(later = 0, readings, 0) AS readings",
+            "if(later = 0, change, 0) AS stock_change",
+        )
+    )
+    with Warehouse(spark, out).change() as draft:
+        return draft.replace(STOCK_SNAPSHOT, snapshot)
+
+
 def fill_missing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Give each staged sale without a usable price the product's price as of its sale date.
 
     The source is the latest record on the last priced day up to that date, even if it arrived
     later. Sales with no such day get nulls.
     """
-    sales = _dated_prices(read_staging(spark, folder))
+    sales = materialize(_dated_prices(read_staging(spark, folder)))
     day = [*PRODUCT.key, "full_date"]
     priced_arrival = F.when(F.col("price").isNotNull(), F.col(ARRIVAL))
     days = sales.groupBy(*day).agg(

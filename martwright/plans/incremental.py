@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.parsing import have_values, value
+from martwright.functions.parsing import have_values, value_sql, values
 from martwright.model.retail import CATEGORY, CUSTOMER, PRODUCT, STAGING, STORE, SUPPLIER, TABLES
-from martwright.model.spec import ARRIVAL, Table, names, with_ancestors
+from martwright.model.spec import ARRIVAL, Attribute, Table, names, with_ancestors
 from martwright.operators.frames import run_together
 from martwright.operators.lookup import absent_from, lookup
 from martwright.plans.loader import (
@@ -90,12 +90,16 @@ def working_copy(source: Tables, tables: Sequence[Table], out: str | None) -> Wa
     """The warehouse at `out`, after copying to it those of `tables` that it lacks."""
     warehouse = Warehouse(source.spark, out)
     with warehouse.change() as draft:
-        missing = [table for table in tables if table not in draft]
-        create_tables(draft, missing)
-        run_together(source.spark, [partial(draft.append, t, source.read(t)) for t in missing])
+        copy_missing(draft, source, tables)
     return warehouse
 
 
+def copy_missing(draft: Draft, source: Tables, tables: Sequence[Table]) -> None:
+    missing = [it for it in tables if it not in draft and it.name in source.table_names]
+    create_tables(draft, missing)
+    run_together(source.spark, [partial(draft.append, it, source.read(it)) for it in missing])
+
+
 def upsert(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     """Merge a batch into a dimension without parents, keeping no history.
 
@@ -105,7 +109,8 @@ def upsert(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     """
     details = names(table.details)
     firsts = [F.min(name).alias(name) for name in (ARRIVAL, SERIAL)]
-    latest = materialize(latest_values(batch.rows, table, *firsts))
+    latest = materialize(latest_values(batch.rows, table, table.details, *firsts))
+    latest = latest.withColumnsRenamed(dict(zip(names(table.key_sources), table.key)))
 
     stored = draft.read(table)
     updates = latest.select(*table.key, F.struct(*details).alias("latest"))
@@ -129,12 +134,11 @@ def upsert(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     return result.select(*shown)
 
 
-def latest_values(staged: DataFrame, table: Table, *aggregates: Column) -> DataFrame:
-    """One row per staged member, with the latest usable value of each attribute on its own."""
-    typed = {attribute.name: value(attribute.source) for attribute in table.attributes}
-    latest = [
-        F.expr(f"max_by({name}, if({name} IS NULL, NULL, {ARRIVAL})) AS {name}")
-        for name in names(table.details)
-    ]
+def latest_values(
+    staged: DataFrame, table: Table, attributes: Sequence[Attribute], *aggregates: Column
+) -> DataFrame:
+    """One row per staged key of the table, with the latest usable value of each attribute."""
+    typed = {item.name: F.expr(value_sql(item.source)) for item in attributes}
+    latest = [F.expr(f"max_by({it}, if({it} IS NULL, NULL, {ARRIVAL})) AS {it}") for it in typed]
     named = staged.where(have_values(table.naming_sources)).withColumns(typed)
-    return named.groupBy(*table.key).agg(*latest, *aggregates)
+    return named.groupBy(*values(table.key_sources)).agg(*latest, *aggregates)

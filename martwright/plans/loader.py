@@ -20,16 +20,17 @@ from pyspark.sql.types import LongType
 from martwright.functions.parsing import have_values, value, values
 from martwright.model.spec import ARRIVAL, Attribute, Link, Source, Table, levels, names
 from martwright.operators.frames import first_per_key, run_together, union_all
-from martwright.operators.lookup import absent_from, lookup, narrowed_to
+from martwright.operators.lookup import absent_from, hot_keys_of_each, lookup, narrowed_to
 from martwright.operators.ordering import serial_numbers
 from martwright.operators.sizing import is_small, measured
+from martwright.plans.ledger import settle, unsettled
 from martwright.quality.values import faulty_values
 from martwright.sources.catalog import Tables
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft
 
 logger = logging.getLogger(__name__)
 
-LOADED_FILES = "loaded_files"
 VALUE_FAULTS = "value_faults"
 SERIAL = "serial_no"
 
@@ -42,22 +43,17 @@ _OUT_OF_REACH = 2**62
 
 @dataclass(frozen=True)
 class Batch:
-    """Staged rows that carry a `serial_no`, from 1 to at most `span`, in order of arrival.
-
-    The `label` tells a restarted job whether it is looking at the same rows.
-    """
+    """Staged rows that carry a `serial_no`, from 1 to at most `span`, in order of arrival."""
 
     rows: DataFrame
     span: int
-    label: str
 
     @classmethod
     def of(cls, draft: Draft, staged: DataFrame) -> Batch:
         first, last, count = staged.agg(F.min(ARRIVAL), F.max(ARRIVAL), F.count("*")).first()
         used = max(draft.marks.get(_LAST_IDS, {}).values(), default=0)
         bounds = (first, last) if count else (1, 0)
-        rows, span = serial_numbers(staged, {ARRIVAL: bounds}, SERIAL, used)
-        return cls(rows, span, f"{count} rows, arrivals {first} to {last}")
+        return cls(*serial_numbers(staged, {ARRIVAL: bounds}, SERIAL, used))
 
 
 def create_tables(draft: Draft, tables: Sequence[Table]) -> None:
@@ -73,18 +69,28 @@ def load_tables(draft: Draft, batch: Batch, tables: Sequence[Table]) -> None:
     """
     create_tables(draft, tables)
     for level in levels(tables):
-        run_together(draft.spark, [partial(_load, draft, batch, table) for table in level])
+        loads = {table: load_dimension if table.key else load_facts for table in level}
+        run_together(draft.spark, [partial(load, draft, batch, it) for it, load in loads.items()])
 
 
 def load_and_report(draft: Draft, batch: Batch, tables: Sequence[Table]) -> None:
     """Load the tables, and list the bad values of the columns they draw on in `value_faults`."""
-    sources = dict.fromkeys(item.source for table in tables for item in table.attributes)
-    jobs = [partial(load_tables, draft, batch, tables)]
-    if checked := [source for source in sources if source.is_checked]:
-        jobs.append(partial(_report_faults, draft, batch.rows, checked))
+    jobs = [partial(job, draft, batch, tables) for job in (load_tables, report_faults)]
     run_together(draft.spark, jobs)
 
 
+def report_faults(draft: Draft, batch: Batch, tables: Sequence[Table]) -> None:
+    """List each unreadable or too-long value once: (arrival_no, column_name, fault, value)."""
+    sources = dict.fromkeys(item.source for table in tables for item in table.attributes)
+    if not (checked := [source for source in sources if source.is_checked]):
+        return
+    found = faulty_values(batch.rows, checked, ARRIVAL)
+    if draft.was_written(VALUE_FAULTS):
+        found = absent_from(found, draft.read(VALUE_FAULTS), [ARRIVAL, "column_name", "value"])
+    if count := draft.append(VALUE_FAULTS, found).count():
+        logger.warning("%d values do not fit their column; see table %s", count, VALUE_FAULTS)
+
+
 def load_dimension(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     """Add the members that are not stored yet, and return them. Parents must be loaded already.
 
@@ -115,30 +121,58 @@ def load_dimension(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     return draft.append(table, resolve_links(draft, typed, table))
 
 
-def complete_records(draft: Draft, batch: Batch, table: Table) -> DataFrame:
+def load_facts(draft: Draft, batch: Batch, table: Table, keep_keys: bool = False) -> DataFrame:
+    """Settle the batch's new sales, and return the facts that they add. Parents must be loaded.
+
+    With `keep_keys`, the result has each parent's natural key beside its id.
+    """
+    fresh = replace(batch, rows=unsettled(draft, batch.rows))
+    unfiltered_keys = batch.rows.select(*values(_parent_sources(table)))
+
+    def append() -> DataFrame:
+        records = complete_records(draft, fresh, table)
+        facts = resolve_links(draft, records, table, unfiltered_keys, keep_keys)
+        if not keep_keys:
+            return draft.append(table, facts)
+        facts = materialize(facts)
+        draft.append(table, facts)
+        return facts
+
+    return run_together(draft.spark, [append, partial(settle, draft, fresh.rows)])[0]
+
+
+def complete_records(draft: Draft, batch: Batch, table: Table, *carried: str) -> DataFrame:
     """The records that name all of a fact table's dimensions: typed, and with their new ids."""
     return batch.rows.where(have_values(table.needed_sources)).select(
         reserve_ids(draft, batch, table),
         *(value(attribute.source).alias(attribute.name) for attribute in table.attributes),
         *values(_parent_sources(table)),
         ARRIVAL,
+        *carried,
     )
 
 
 def resolve_links(
-    draft: Draft, rows: DataFrame, table: Table, keys_like: DataFrame | None = None
+    draft: Draft,
+    rows: DataFrame,
+    table: Table,
+    keys_like: DataFrame | None = None,
+    keep_keys: bool = False,
 ) -> DataFrame:
     """Swap the parents' natural keys for their ids. Rows that miss a parent drop out.
 
     Small parents go first. They need no shuffle, and leave the rows narrower for those that do.
+    The hot keys of all the others are found in one pass.
     """
     ids = {link.parent: member_ids(draft, link.parent, rows) for link in table.links}
+    keys = {parent: names(parent.key_sources) for parent in ids}
     keys_like = rows if keys_like is None else keys_like
-    for parent in sorted(ids, key=lambda parent: not is_small(ids[parent])):
-        key = names(parent.key_sources)
-        rows = lookup(
-            rows, ids[parent], key, null_safe=True, spread_by=ARRIVAL, keys_like=keys_like
-        ).drop(*key)
+    large = [parent for parent in ids if not (is_small(ids[parent]) or is_small(keys_like))]
+    hot = dict(zip(large, hot_keys_of_each(keys_like, [keys[parent] for parent in large])))
+    for parent in sorted(ids, key=lambda parent: parent in large):
+        options = {"null_safe": True, "spread_by": ARRIVAL, "hot": hot.get(parent, {})}
+        rows = lookup(rows, ids[parent], keys[parent], **options)
+        rows = rows if keep_keys else rows.drop(*keys[parent])
     return rows
 
 
@@ -196,25 +230,6 @@ def claim_new_files(draft: Draft, staged: DataFrame, ledger: str) -> DataFrame:
     return staged
 
 
-def _report_faults(draft: Draft, staged: DataFrame, sources: Sequence[Source]) -> None:
-    """List each unreadable or too-long value once: (arrival_no, column_name, fault, value)."""
-    found = faulty_values(staged, sources, ARRIVAL)
-    if draft.was_written(VALUE_FAULTS):
-        found = absent_from(found, draft.read(VALUE_FAULTS), [ARRIVAL, "column_name"])
-    if count := draft.append(VALUE_FAULTS, found).count():
-        logger.warning("%d values do not fit their column; see table %s", count, VALUE_FAULTS)
-
-
-def _load(draft: Draft, batch: Batch, table: Table) -> None:
-    if table.key:
-        load_dimension(draft, batch, table)
-        return
-    unloaded = replace(batch, rows=claim_new_files(draft, batch.rows, LOADED_FILES))
-    facts = complete_records(draft, unloaded, table)
-    unfiltered_keys = batch.rows.select(*values(_parent_sources(table)))
-    draft.append(table, resolve_links(draft, facts, table, unfiltered_keys))
-
-
 def _highest_id_in_use(draft: Draft, table: Table) -> int:
     """Dangling references count too, or a new member would inherit somebody else's sales."""
     children = [it for it in draft.stored_tables if table.id in names(it.links)]

@@ -4,13 +4,17 @@ Every job reads the staged sales in `folder`, writes to the warehouse `out`, and
 table as written. Running it again with the same `out` adds no rows and changes no id.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.model import retail
-from martwright.model.spec import ARRIVAL, Table, with_ancestors
+from martwright.model.spec import ARRIVAL, Table, names, with_ancestors
+from martwright.operators.frames import run_together
 from martwright.operators.lookup import lookup
 from martwright.operators.ordering import number_rows
+from martwright.plans import loader
 from martwright.plans.loader import Batch, load_and_report
 from martwright.sources.catalog import Tables, open_tables, read_staging
 from martwright.sources.warehouse import Snapshot, Warehouse
@@ -77,8 +81,30 @@ def load_dim_product(spark: SparkSession, folder: str, out: str | None = None) -
 
 
 def load_fact_sales(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """One fact per staged sale whose five keys resolve. Repeats count, and totals are copied."""
-    return _loaded_rows(spark, folder, out, retail.SALES, ARRIVAL)
+    """One fact per staged sale whose five keys resolve. Repeats count, and totals are copied.
+
+    The natural keys in the result come from the load's own join. Only facts of earlier runs have
+    to be joined to their dimensions again.
+    """
+    facts, tables = retail.SALES, with_ancestors(retail.SALES)
+    with Warehouse(spark, out).change() as draft:
+        had_facts = draft.was_written(facts)
+        batch = Batch.of(draft, read_staging(spark, folder))
+        loader.create_tables(draft, [facts])
+        jobs = [
+            partial(loader.load_tables, draft, batch, tables[:-1]),
+            partial(loader.report_faults, draft, batch, tables),
+        ]
+        run_together(spark, jobs)
+        added = loader.load_facts(draft, batch, facts, keep_keys=not had_facts)
+    if had_facts:
+        return with_parent_keys(draft, facts, draft.read(facts, *facts.column_names, ARRIVAL))
+    keys = [
+        f"{source} AS {label}"
+        for parent in (link.parent for link in facts.links)
+        for source, label in zip(names(parent.key_sources), _KEY_LABELS.get(parent, parent.key))
+    ]
+    return added.selectExpr(*facts.column_names, ARRIVAL, *keys)
 
 
 def assign_sale_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +132,6 @@ def with_parent_keys(tables: Tables, table: Table, rows: DataFrame) -> DataFrame
     return described
 
 
-def _loaded_rows(
-    spark: SparkSession, folder: str, out: str | None, table: Table, *extra_columns: str
-) -> DataFrame:
+def _loaded_rows(spark: SparkSession, folder: str, out: str | None, table: Table) -> DataFrame:
     loaded = load_with_ancestors(Warehouse(spark, out), read_staging(spark, folder), table)
-    return with_parent_keys(loaded, table, loaded.read(table, *table.column_names, *extra_columns))
+    return with_parent_keys(loaded, table, loaded.read(table, *table.column_names))

@@ -5,15 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.model.retail import CATEGORY, PET, PRODUCT, SALES, STORE, SUPPLIER
+from martwright.model.retail import CATEGORY, PET, PRODUCT, SALES, STORE, SUPPLIER, TABLES
 from martwright.model.spec import Table, names
 from martwright.operators.frames import run_together, union_all
 from martwright.operators.lookup import absent_from, lookup
+from martwright.plans.incremental import copy_missing
 from martwright.quality.constraints import orphans
 from martwright.reports.sizes import count_each
 from martwright.sources.catalog import Tables, open_tables
+from martwright.sources.filesystem import Location
 from martwright.sources.scratch import materialize
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import STREAMS_FOLDER, Draft, Snapshot, Warehouse
 
 # The dimensions that a careless reload duplicates, each with the table that points to it.
 _CHILD_OF = {STORE: SALES, PRODUCT: SALES, SUPPLIER: PRODUCT, CATEGORY: PRODUCT}
@@ -22,8 +24,9 @@ _CHILD_OF = {STORE: SALES, PRODUCT: SALES, SUPPLIER: PRODUCT, CATEGORY: PRODUCT}
 def merge_duplicate_members(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Keep the lowest id of each natural key, and repoint whatever refers to the others.
 
-    Writes the four dimensions and the facts to `out`. Returns one row per removed member, with
-    the id that was kept and the number of references that moved. No sale is gained or lost.
+    Writes the four dimensions and the facts to `out`, with any other table that it lacks. Returns
+    one row per removed member, with the id that was kept and the number of references that moved.
+    No sale is gained or lost.
     """
     source = open_tables(spark, folder)
     found = run_together(spark, [partial(_duplicates, source, table) for table in _CHILD_OF])
@@ -32,6 +35,7 @@ def merge_duplicate_members(spark: SparkSession, folder: str, out: str | None =
     with Warehouse(spark, out).change() as draft:
         repaired = {table: _repaired(source, table, duplicates) for table in (*_CHILD_OF, SALES)}
         run_together(spark, [partial(draft.replace, *entry) for entry in repaired.items()])
+        copy_missing(draft, source, TABLES)
     return union_all(_moves(source, table, rows) for table, rows in duplicates.items())
 
 
@@ -40,14 +44,15 @@ def set_aside_orphans(spark: SparkSession, folder: str, out: str | None = None)
 
     A row whose required reference is null or leads nowhere moves, unchanged, to the table
     `orphaned_<name>`. An optional reference that leads nowhere is cleared. Returns how many rows
-    of each table were kept as they were, had a reference cleared, or were set aside.
+    of each table were kept as they were, had a reference cleared, or were set aside. The other
+    dimensions are copied to `out` if it lacks them.
     """
     source = open_tables(spark, folder)
     missing = materialize(orphans(source))
     judged = {table: _with_repair_action(source, table, missing) for table in (SALES, PET, PRODUCT)}
 
     with Warehouse(spark, out).change() as draft:
-        jobs = []
+        jobs = [partial(copy_missing, draft, source, [it for it in TABLES if it not in judged])]
         for table, rows in judged.items():
             columns = source.read(table).columns
             cleared = {it: F.when(~F.col(f"{it}_dangles"), F.col(it)) for it in names(table.links)}
@@ -71,12 +76,25 @@ def compact_tables(spark: SparkSession, folder: str, out: str | None = None) ->
 
     Appends and streams leave many small files, which Spark packs together as it reads them. Give
     the same folder twice to compact in place. Given an extract, this makes a warehouse of it.
+    Tables in parts keep their parts. The progress of loads and streams is carried over, so they
+    can go on in the copy. Whatever `out` held before is replaced.
     """
     source = open_tables(spark, folder)
-    with Warehouse(spark, out).change() as draft:
-        whole = [it for it in source.table_names if not (it in draft and draft.is_in_parts(it))]
-        written = run_together(spark, [partial(draft.replace, it, source.read(it)) for it in whole])
-    return count_each(dict(zip(whole, written)))
+    with Warehouse(spark, out).change(from_empty=True) as draft:
+        if isinstance(source, Snapshot):
+            jobs = [partial(draft.rewrite, name, source) for name in source.table_names]
+            _carry_progress(source, draft)
+        else:
+            jobs = [partial(draft.append, name, source.read(name)) for name in source.table_names]
+        run_together(spark, jobs)
+    return count_each({name: draft.read(name) for name in draft.table_names})
+
+
+def _carry_progress(source: Snapshot, draft: Draft) -> None:
+    draft.marks |= source.marks
+    old, new = (Location(source.spark, f"{it.root}/{STREAMS_FOLDER}") for it in (source, draft))
+    if old.exists() and str(old) != str(new):
+        old.copy_to(new)
 
 
 def _with_repair_action(source: Tables, table: Table, missing: DataFrame) -> DataFrame:

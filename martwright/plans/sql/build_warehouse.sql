@@ -1,10 +1,4 @@
-WITH imported AS MATERIALIZED (
-    SELECT
-        row_number() OVER (ORDER BY file_no, record_no) AS arrival_no,
-        CAST(NULL AS TIMESTAMP) AS landed_at,
-        * EXCLUDE (record_no)
-    FROM $delivered_records
-),
+WITH imported AS MATERIALIZED (FROM $imported_sales),
 quarantined AS (WITH staged_sales AS (SELECT * FROM imported) SELECT * FROM $value_faults),
 clean AS MATERIALIZED (SELECT * FROM imported ANTI JOIN quarantined USING (arrival_no))
 SELECT 'staging_mock_data' AS tbl, count(*) AS count FROM imported

@@ -1,5 +1,7 @@
 """Accounting for what a load drops, what it changes and what it leaves out of date."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from martwright.functions.parsing import have_values, value, value_sql, values
 from martwright.model import retail
 from martwright.model.retail import ENTITIES, PRODUCT, SALES, SOURCE, code_lists, describing
 from martwright.model.spec import ARRIVAL, Attribute, Table, names
-from martwright.operators.frames import summarize_each, union_all
+from martwright.operators.frames import run_together, summarize_each, union_all
 from martwright.operators.lookup import lookup
 from martwright.plans.incremental import latest_values
+from martwright.plans.loader import natural_keys
 from martwright.plans.loads import load_with_ancestors
-from martwright.sources.catalog import open_tables, read_staging
+from martwright.sources.catalog import Tables, open_tables, read_staging
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Snapshot, Warehouse
 
 # Why a sale is dropped if it names no member of a dimension, in the order reasons are given.
@@ -64,11 +68,16 @@ def round_trip_differences(spark: SparkSession, folder: str, out: str | None = N
     staged = read_staging(spark, folder)
     loaded = load_with_ancestors(Warehouse(spark, out), staged, SALES)
     linked = [link.parent for link in SALES.links]
-    return union_all(
-        _differences(loaded, staged, label, table)
-        for label, table in ENTITIES.items()
-        if table in linked
+    entities = {label: table for label, table in ENTITIES.items() if table in linked}
+    # Sales that describe a member alike are counted together, and compared with it once.
+    versions = [[it.id, *(item.source.name for item in describing(it))] for it in entities.values()]
+    counted = materialize(
+        loaded.read(SALES, ARRIVAL, *(entity.id for entity in entities.values()))
+        .join(staged, ARRIVAL)
+        .groupingSets(versions, *(name for version in versions for name in version))
+        .agg(F.count("*").alias("sales"))
     )
+    return union_all(_differences(loaded, counted, *entity) for entity in entities.items())
 
 
 def stale_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,38 +89,33 @@ def stale_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
 
     def outdated(label: str, table: Table) -> DataFrame:
-        latest = latest_values(tables.read(retail.STAGING), table)
-        latest = latest.select(*table.key, F.struct(*names(table.details)).alias("latest"))
+        key, attributes = names(table.key_sources), describing(table)
+        latest = materialize(latest_values(tables.read(retail.STAGING), table, attributes))
         summaries = [
             {
                 "entity": f"'{label}'",
                 "attribute": f"'{name}'",
-                "members_compared": f"count(latest.{name})",
-                "members_outdated": f"count_if(NOT ifnull(latest.{name}, {name}) <=> {name})",
+                "members_compared": f"count({name})",
+                "members_outdated": f"count_if({name} IS NOT NULL AND NOT {name} <=> stored.{name})",
             }
-            for name in names(table.details)
+            for name in names(attributes)
         ]
-        matched = lookup(tables.read(table), latest, table.key, null_safe=True)
-        return summarize_each(matched, summaries)
+        members = natural_keys(tables, table, latest).join(_descriptions(tables, table), table.id)
+        return summarize_each(lookup(members, latest, key, null_safe=True), summaries)
 
-    return union_all(outdated(*entity) for entity in retail.SELF_KEYED_ENTITIES.items())
+    comparisons = [partial(outdated, *entity) for entity in ENTITIES.items()]
+    return union_all(run_together(spark, comparisons))
 
 
-def _differences(loaded: Snapshot, staged: DataFrame, label: str, entity: Table) -> DataFrame:
-    """Sales that describe a member alike are counted together, and compared with it once."""
-    attributes = describing(entity)
-    said = names(attribute.source for attribute in attributes)
-    versions = (
-        loaded.read(SALES, ARRIVAL, entity.id)
-        .join(staged.select(ARRIVAL, *said), ARRIVAL)
-        .groupBy(entity.id, *said)
-        .agg(F.count("*").alias("sales"))
-    )
-    members = loaded.read(entity, *entity.column_names)
+def _descriptions(tables: Tables, entity: Table) -> DataFrame:
+    """Each member's id, and as `stored` its attributes with those of its code lists."""
+    members = tables.read(entity, *entity.column_names)
     for codes in code_lists(entity):
-        members = lookup(members, loaded.read(codes, *codes.column_names), codes.id)
-    stored = members.select(entity.id, F.struct(*names(attributes)).alias("stored"))
+        members = lookup(members, tables.read(codes, *codes.column_names), codes.id, "left")
+    return members.select(entity.id, F.struct(*names(describing(entity))).alias("stored"))
+
 
+def _differences(loaded: Snapshot, versions: DataFrame, label: str, entity: Table) -> DataFrame:
     summaries = [
         {
             "entity": f"'{label}'",
@@ -119,10 +123,10 @@ def _differences(loaded: Snapshot, staged: DataFrame, label: str, entity: Table)
             "sales_compared": "coalesce(sum(sales), 0)",
             "sales_differing": f"coalesce(sum(if({_is_same_sql(attribute)}, 0, sales)), 0)",
         }
-        for attribute in attributes
+        for attribute in describing(entity)
     ]
-    compared = lookup(versions, stored, entity.id, keys_like=loaded.read(SALES, entity.id))
-    return summarize_each(compared, summaries)
+    own = versions.where(F.col(entity.id).isNotNull())
+    return summarize_each(lookup(own, _descriptions(loaded, entity), entity.id), summaries)
 
 
 def _is_same_sql(attribute: Attribute) -> str:

@@ -9,7 +9,17 @@ WITH stored AS (
     FROM wh_supplier
     UNION ALL BY NAME
     SELECT 'product' AS entity, [product_name, brand] AS key, CAST(COLUMNS(*) AS VARCHAR)
-    FROM wh_product
+    FROM (FROM wh_product LEFT JOIN wh_category USING (category_id))
+    UNION ALL BY NAME
+    SELECT
+        'pet' AS entity,
+        [email, pet_name] AS key,
+        kind.trait_name AS type_name,
+        breed.trait_name AS breed_name
+    FROM wh_pet
+    JOIN wh_customer USING (customer_id)
+    LEFT JOIN wh_pet_trait AS kind ON kind.trait_id = type_id AND kind.trait_kind = 'type'
+    LEFT JOIN wh_pet_trait AS breed ON breed.trait_id = breed_id AND breed.trait_kind = 'breed'
 ),
 stored_cells AS (
     FROM stored UNPIVOT INCLUDE NULLS (old FOR attribute IN (* EXCLUDE (entity, key)))
@@ -18,9 +28,14 @@ listed AS (
     SELECT
         entity,
         attribute AS column_name,
-        replace(replace(attribute, entity || '_', ''), 'contact', 'contact_name') AS attribute
+        CASE attribute
+            WHEN 'supplier_contact' THEN 'contact_name'
+            WHEN 'product_category' THEN 'category_name'
+            WHEN 'customer_pet_type' THEN 'type_name'
+            WHEN 'customer_pet_breed' THEN 'breed_name'
+            ELSE replace(attribute, entity || '_', '')
+        END AS attribute
     FROM $entity_attributes
-    WHERE entity <> 'pet' AND attribute NOT LIKE '%_category'
 ),
 usable AS (
     FROM (SELECT arrival_no, CAST(COLUMNS(* EXCLUDE (arrival_no)) AS VARCHAR) FROM $typed_sales)

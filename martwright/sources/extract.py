@@ -68,6 +68,14 @@ class Extract:
         """The CSV files that await import, one row each; `csv_text` is null for a missing one."""
         return self._scan("sale_files", FILES_SCHEMA)
 
+    def fact_sources(self) -> DataFrame:
+        """The file that each stored sale came from, where that was recorded."""
+        return self._scan("fact_sources", "sale_id bigint, file_no bigint")
+
+    def file_recalls(self) -> DataFrame:
+        """The requests to take a loaded file back out."""
+        return self._scan("file_recalls", "recall_no bigint, file_no bigint, reason string")
+
     def _model_rows(self, table: Table) -> DataFrame:
         if table not in _TRAIT_KINDS:
             return self._scan(self.stored_name(table), table.schema)

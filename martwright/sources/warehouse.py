@@ -16,13 +16,18 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.model.retail import TABLES
 from martwright.model.spec import Table
+from martwright.operators.sizing import shuffle_partitions
 from martwright.sources.filesystem import Location, without_globs
 from martwright.sources.scratch import scratch_folder
 
+# The subfolder in which streams keep their checkpoints.
+STREAMS_FOLDER = "_streams"
+
 _PART = "part"
 
 
@@ -109,15 +114,41 @@ class Draft(Snapshot):
         self._tables.pop(str(table), None)
         return self.append(table, rows)
 
-    def replace_parts(self, table: str, rows: DataFrame, part: Column) -> None:
-        """Replace the parts of a table that occur in `rows`, and leave the others unread."""
+    def replace_parts(self, table: str, rows: DataFrame, part: Column, *order: str) -> None:
+        """Replace the parts of a table that occur in `rows`, and leave the others unread.
+
+        Tasks write consecutive ranges of the part and `order`, so a part gets few files, and a
+        large one is still shared out.
+        """
         folder = self._new_folder(table)
         path = f"{self.root}/{folder}"
-        self._conform(table, rows).withColumn(_PART, part).write.partitionBy(_PART).parquet(path)
+        parted = self._conform(table, rows).withColumn(_PART, part)
+        ranged = parted.repartitionByRange(shuffle_partitions(rows), _PART, *order)
+        ranged.write.partitionBy(_PART).parquet(path)
         written = [name for name in Location(self.spark, path).children() if f"{_PART}=" in name]
         kept = [old for old in self._tables[table]["folders"] if _leaf(old) not in written]
         self._tables[table]["folders"] = kept + [f"{folder}/{leaf}" for leaf in written]
 
+    def read_appended(self, table: str, reader: str) -> DataFrame:
+        """The rows written since `reader` last asked. After a rewrite, that is all of them."""
+        folders = self._tables[table]["folders"]
+        last_read = self.notes(table).get(f"read_by_{reader}")
+        unread = folders[folders.index(last_read) + 1 :] if last_read in folders else folders
+        if folders:
+            self.notes(table)[f"read_by_{reader}"] = folders[-1]
+        return self._scan(table, unread)
+
+    def rewrite(self, table: str, source: Snapshot) -> None:
+        """Write a table of `source` anew, part by part if it has parts, and keep its notes."""
+        self._tables.pop(table, None)
+        rows = source.read(table)
+        if source.is_in_parts(table):
+            part = F.regexp_extract(F.input_file_name(), f"/{_PART}=([^/]*)/[^/]*$", 1)
+            self.replace_parts(table, rows, part, rows.columns[0])
+        else:
+            self.append(table, rows)
+        self.notes(table).update(source._tables[table].get("notes", {}))
+
     def additions(self) -> Snapshot:
         """The same tables, with only the rows that this draft has written."""
         tables = copy.deepcopy(self._tables)

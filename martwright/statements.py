@@ -13,6 +13,8 @@ from importlib.resources import files
 def statement_of(job: Callable) -> str | None:
     """The statement for a job, or None if its result is an estimate or beyond plain SQL."""
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = files(package) / "sql" / f"{job.__name__}.sql"
     return expand(file.read_text(encoding="utf-8")) if file.is_file() else None
 

@@ -1,50 +1,54 @@
 """Feeding a stored table to a streaming job, as if it were arriving now."""
 
+import math
 from collections.abc import Callable
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.operators.frames import run_together
-from martwright.sources.filesystem import Location
+from martwright.operators.sizing import estimated_bytes
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.warehouse import Snapshot, Warehouse
 
 StreamingJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 
 BATCHES = 3
+BATCH_BYTES = 64 * 2**30
 
 
 def backfill(
     job: StreamingJob, rows: DataFrame, order: str, out: str | None = None, batches: int = BATCHES
 ) -> Snapshot:
-    """Run `job` over `rows` into the new warehouse `out`, and return what it has published.
-
-    The rows are cut into consecutive ranges of the integer column `order`, which are moved into
-    a landing folder one at a time. The job stops after each and resumes from its saved progress.
-    """
-    spark = rows.sparkSession
-    warehouse = Warehouse(spark, out)
+    """Run `job` over `rows` into the new warehouse `out`, and return what it has published."""
+    warehouse = Warehouse(rows.sparkSession, out)
     if warehouse.snapshot().table_names:
         raise ValueError(f"{out} holds tables already, and a backfill could count rows twice")
+    replay(job, rows, order, warehouse, batches)
+    return warehouse.snapshot()
 
-    held, landing = scratch_folder(spark), scratch_folder(spark)
-    ranges = _ranges(rows, order, batches)
-    writes = [partial(rows.where(it).write.parquet, f"{held}/{n}") for n, it in enumerate(ranges)]
-    run_together(spark, writes)
 
+def replay(
+    job: StreamingJob, rows: DataFrame, order: str, warehouse: Warehouse, batches: int = BATCHES
+) -> None:
+    """Feed `rows` to `job` in consecutive ranges of the integer column `order`.
+
+    There are at least `batches` ranges, and as many more as keep each near `BATCH_BYTES`. Each is
+    written straight into a landing folder. The job stops after it, and then resumes from its
+    saved progress.
+    """
+    spark = rows.sparkSession
+    landing = scratch_folder(spark)
     stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-    for number in range(len(ranges)):
-        Location(spark, f"{held}/{number}").move_to(Location(spark, f"{landing}/{number}"))
+    count = max(batches, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
+    for number, in_range in enumerate(_ranges(rows, order, count)):
+        rows.where(in_range).write.parquet(f"{landing}/{number}")
         job(stream, warehouse).awaitTermination()
-    return warehouse.snapshot()
 
 
 def _ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
     """Conditions that cut the rows into about equal parts; a single one if there are no rows."""
-    quantiles = rows.approxQuantile(order, [n / count for n in range(1, count + 1)], 0.01)
+    quantiles = rows.approxQuantile(order, [n / count for n in range(1, count + 1)], 0.03 / count)
     is_past = [F.lit(True), *(F.col(order) > int(cut) for cut in quantiles[:-1]), F.lit(False)]
     return [started & ~ended for started, ended in pairwise(is_past)]

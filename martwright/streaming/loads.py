@@ -13,17 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 from martwright.functions.money import total
 from martwright.model.retail import CUSTOMER, DIMENSIONS, PRODUCT, SALES, STAGING, TABLES
 from martwright.model.spec import ARRIVAL, names
-from martwright.operators.frames import run_together
+from martwright.operators.frames import run_together, union_all
 from martwright.operators.lookup import lookup
+from martwright.operators.sizing import measured
 from martwright.plans import loader
+from martwright.plans.ledger import DIGEST, settle, unsettled, with_digest
 from martwright.reports.joins import categorized_products, dated_sales
 from martwright.sources.catalog import read_staging
-from martwright.sources.warehouse import Draft, Warehouse
+from martwright.sources.warehouse import Draft, Snapshot, Warehouse
 from martwright.streaming.backfill import BATCHES, backfill
 from martwright.streaming.sink import start_stream
 
 WAITING_SALES = "waiting_sales"
 
+_LAST_PRODUCT = "last_product_offered_to_waiting_sales"
+
 
 def stream_dim_customer(
     spark: SparkSession, folder: str, out: str | None = None, batches: int = BATCHES
@@ -63,30 +67,61 @@ def keep_customers(
 
 
 def keep_warehouse(
-    sales: DataFrame, warehouse: Warehouse, every: str | None = None
+    sales: DataFrame, warehouse: Warehouse, every: str | None = None, name: str = "warehouse"
 ) -> StreamingQuery:
-    """After each batch, stage it, insert its unseen dimension rows and append its facts.
+    """After each batch, stage its new sales, insert unseen dimension rows and append the facts.
 
-    A complete sale of a product that no record has described yet is kept in `waiting_sales`,
-    with the id reserved for it, and loads with the first batch that supplies the product.
+    A complete sale of a product that no record has described yet is put into `waiting_sales`,
+    with the id reserved for it. It loads with the first batch after the product is known, unless
+    a batch load is given it before that and settles it.
     """
     with warehouse.change() as draft:
         loader.create_tables(draft, TABLES)
-    return start_stream(sales, warehouse, "warehouse", _load_batch, every)
+    return start_stream(sales, warehouse, name, _load_batch, every)
+
+
+def still_waiting(tables: Snapshot) -> DataFrame:
+    """The sales that wait for their product. The table keeps those that have gone on, too."""
+    return unsettled(tables, tables.read(WAITING_SALES))
+
+
+def unseen(tables: Snapshot, staged: DataFrame) -> DataFrame:
+    """The staged rows that are neither settled nor waiting."""
+    return unsettled(tables, unsettled(tables, staged), WAITING_SALES)
 
 
 def _load_batch(draft: Draft, arrived: DataFrame) -> None:
-    batch = loader.Batch.of(draft, draft.append(STAGING, arrived))
+    staged = with_digest(draft.append(STAGING, unseen(draft, arrived)))
+    batch = loader.Batch.of(draft, staged)
     loader.load_tables(draft, batch, DIMENSIONS)
 
-    sales = loader.complete_records(draft, batch, SALES)
-    if WAITING_SALES in draft:
-        sales = sales.unionByName(draft.read(WAITING_SALES))
+    sales = loader.complete_records(draft, batch, SALES, DIGEST)
+    draft.create(WAITING_SALES, sales.schema)
+    released = _released(draft)
     products = loader.member_ids(draft, PRODUCT, sales)
-    key = names(PRODUCT.key_sources)
-    waiting = lookup(sales, products, key, "anti", null_safe=True, spread_by=ARRIVAL)
+    waiting = draft.append(WAITING_SALES, _by_product(sales, products, "anti"))
+
+    facts = loader.resolve_links(draft, sales.unionByName(released), SALES, keys_like=sales)
+    settled = [staged.join(waiting.select(ARRIVAL), ARRIVAL, "anti"), released]
     jobs = [
-        partial(draft.append, SALES, loader.resolve_links(draft, sales, SALES)),
-        partial(draft.replace, WAITING_SALES, waiting),
+        partial(draft.append, SALES, facts),
+        partial(settle, draft, union_all(rows.select(ARRIVAL, DIGEST) for rows in settled)),
     ]
     run_together(draft.spark, jobs)
+
+
+def _released(draft: Draft) -> DataFrame:
+    """The waiting sales of the products that any job has added since the last batch."""
+    products = draft.read(PRODUCT, PRODUCT.id, *PRODUCT.key)
+    last = draft.marks.get(_LAST_PRODUCT)
+    (draft.marks[_LAST_PRODUCT],) = products.agg(F.max(PRODUCT.id)).first()
+    if not draft.was_written(WAITING_SALES):
+        return draft.read(WAITING_SALES)
+    added = products if last is None else products.where(F.col(PRODUCT.id) > last)
+    keys = measured(added.drop(PRODUCT.id).toDF(*names(PRODUCT.key_sources)))
+    return unsettled(draft, measured(_by_product(draft.read(WAITING_SALES), keys, "semi")))
+
+
+def _by_product(sales: DataFrame, products: DataFrame, how: str) -> DataFrame:
+    key = names(PRODUCT.key_sources)
+    return lookup(sales, products, key, how, null_safe=True, spread_by=ARRIVAL)

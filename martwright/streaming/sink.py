@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources.scratch import short_lived_scratch
-from martwright.sources.warehouse import Draft, Warehouse
+from martwright.sources.warehouse import STREAMS_FOLDER, Draft, Warehouse
 
 _STREAMS = "streams"
 
@@ -28,7 +28,7 @@ def start_stream(
     in the same step as its rows, so a replayed batch is recognised and skipped.
     """
     with warehouse.change() as draft:
-        fresh = {"checkpoint": f"_streams/{name}-{uuid.uuid4().hex}", "last_batch": -1}
+        fresh = {"checkpoint": f"{STREAMS_FOLDER}/{name}-{uuid.uuid4().hex}", "last_batch": -1}
         checkpoint = draft.marks.setdefault(_STREAMS, {}).setdefault(name, fresh)["checkpoint"]
 
     def apply_once(rows: DataFrame, batch_no: int) -> None:

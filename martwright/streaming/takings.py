@@ -1,8 +1,8 @@
 """Each store's daily takings, kept current from a stream of staged sales.
 
 Sales can be over a year late and must still count, so no watermark could ever close a day. The
-totals live in a written table instead of in streaming state. It is split by month, and a batch
-rewrites only the months it touches.
+totals live in a written table instead of in streaming state. It is split by day, and a batch
+rewrites only the days it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +58,8 @@ def _add_batch(draft: Draft, arrived: DataFrame) -> None:
             F.count_if(is_late).alias("late_sales"),
         )
     )
-    month = F.trunc("full_date", "month").cast("string")
-    touched = [name for (name,) in added.select(month).distinct().collect()]
+    day = F.col("full_date").cast("string")
+    touched = [name for (name,) in added.select(day).distinct().collect()]
     restated = (
         draft.read_parts(DAILY_TAKINGS, touched)
         .unionByName(added)
@@ -70,4 +70,4 @@ def _add_batch(draft: Draft, arrived: DataFrame) -> None:
             F.sum("late_sales").alias("late_sales"),
         )
     )
-    draft.replace_parts(DAILY_TAKINGS, restated, month)
+    draft.replace_parts(DAILY_TAKINGS, restated, day, "store_name", "city")

@@ -19,6 +19,8 @@ SCHEMAS = {
     "wh_pet_trait": pa.schema(
         {"trait_id": "int64", "trait_kind": "string", "trait_name": "string"}
     ),
+    "fact_sources": pa.schema({"sale_id": "int64", "file_no": "int64"}),
+    "file_recalls": pa.schema({"recall_no": "int64", "file_no": "int64", "reason": "string"}),
     "wh_fact": to_arrow_schema(retail.SALES.schema),
     "wh_date": to_arrow_schema(retail.DATE.schema),
     "wh_customer": to_arrow_schema(retail.CUSTOMER.schema),

@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from martwright.jobs import all_jobs
+from martwright.model.retail import SALES
+from martwright.plans import loader
+from martwright.plans.loads import load_with_ancestors
+from martwright.sources.catalog import read_staging
 from martwright.sources.scratch import materialize
+from martwright.sources.warehouse import Warehouse
 from tests.support.extracts import sale, staged
 from tests.support.plans import assert_fit_for_large_data, plan_of
 from tests.support.settings import session_settings
@@ -18,7 +23,7 @@ def written_plans(monkeypatch):
     plans, write = {}, DataFrameWriter.parquet
 
     def recording(writer, path):
-        plans[path] = plan_of(writer._df)
+        plans[f"{path}/"] = plan_of(writer._df)
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
@@ -52,11 +57,27 @@ def test_a_dimension_load_filters_in_the_scan_and_shuffles_once(spark, given, wr
 
 
 def test_facts_are_not_shuffled_while_dimensions_are_small(spark, given, written_plans):
-    all_jobs()["load_fact_sales"](spark, given)
+    load_with_ancestors(Warehouse(spark), read_staging(spark, given), SALES)
     assert "BroadcastHashJoin" in written_plans("fact_sales")
     assert "partitioning" not in written_plans("fact_sales")
 
 
+def test_facts_are_resolved_once_after_one_search_for_hot_keys(
+    spark, odd, plans_for_large_data, written_plans, monkeypatch
+):
+    searches, search = [], loader.hot_keys_of_each
+    monkeypatch.setattr(loader, "hot_keys_of_each", lambda *it: searches.append(it) or search(*it))
+    assert "Join" not in plan_of(all_jobs()["load_fact_sales"](spark, odd))
+    assert [len(keys) for _, keys in searches if ["seller_email"] in keys] == [5]
+    joined_on = re.findall(r"Left keys.*", written_plans("rows") + written_plans("fact_sales"))
+    assert len(joined_on) == 5
+
+
+def test_a_round_trip_joins_facts_to_staging_once(spark, odd, plans_for_large_data, written_plans):
+    plans = plan_of(all_jobs()["round_trip_differences"](spark, odd)) + written_plans("rows")
+    assert len(re.findall(r"Left keys.*arrival_no", plans)) == 1
+
+
 def test_a_small_batch_does_not_shuffle_a_large_dimension(spark, extract, out, written_plans):
     customers = [{"customer_id": n, "email": f"{n}@example.com"} for n in range(200_000)]
     pets = [{"pet_id": n, "customer_id": n, "pet_name": "Tom"} for n in range(200_000)]
@@ -71,7 +92,7 @@ def test_a_small_batch_does_not_shuffle_a_large_dimension(spark, extract, out, w
 def test_an_import_cuts_each_file_once_per_pass(spark, given, written_plans):
     all_jobs()["import_csv_files"](spark, given)
     for table in ("import_log", "staging_mock_data"):
-        assert written_plans(table).count("regexp_extract_all(ltrim(csv_text") == 1
+        assert written_plans(table).count("regexp_extract_all(regexp_replace(csv_text") == 1
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from martwright.model.retail import CUSTOMER, SALES, STAGING, STAGING_SCHEMA, TEXT_COLUMNS
 from martwright.plans.build import add_files
 from martwright.plans.imports import import_csv_files, import_status
+from martwright.plans.repairs import compact_tables
 from martwright.quality.constraints import require_integrity
 from martwright.sources.catalog import read_staging
 from martwright.sources.extract import Extract
@@ -15,7 +16,8 @@ from martwright.sources.warehouse import Draft, Warehouse
 from martwright.statements import statement_of
 from martwright.streaming.backfill import backfill
 from martwright.streaming.imports import stage_deliveries, watch_folder
-from martwright.streaming.loads import WAITING_SALES, keep_warehouse, stream_dim_customer
+from martwright.streaming.loads import keep_warehouse, still_waiting, stream_dim_customer
+from martwright.streaming.sink import start_stream
 from martwright.streaming.takings import DAILY_TAKINGS, keep_takings, stream_daily_store_revenue
 from tests.support.compare import rows_of, sql_rows
 from tests.support.extracts import csv_text, sale, staged
@@ -73,16 +75,46 @@ def test_a_sale_waits_for_its_product_and_ids_last(spark, arriving, out):
     )
     keep_warehouse(arriving(sales[:3]), warehouse).awaitTermination()
     early = warehouse.snapshot()
-    assert rows_of(early.read(WAITING_SALES, "product_name")) == [("Ball",), ("Ghost",)]
+    assert rows_of(still_waiting(early), "product_name") == [("Ball",), ("Ghost",)]
 
     keep_warehouse(arriving(sales[3:]), warehouse).awaitTermination()
     late = warehouse.snapshot()
-    assert rows_of(late.read(WAITING_SALES, "product_name")) == [("Ghost",)]
+    assert rows_of(still_waiting(late), "product_name") == [("Ghost",)]
     assert rows_of(late.read(SALES, "arrival_no")) == [(10,), (30,), (50,)]
     assert rows_of(late.read(CUSTOMER)) == rows_of(early.read(CUSTOMER))
     require_integrity(late)
 
 
+def test_a_late_sale_rewrites_its_own_day_only(spark, arriving, out):
+    warehouse, files = Warehouse(spark, out), []
+    for days in (["3/1/2024", "3/2/2024", "3/3/2024"], ["3/2/2024"]):
+        sales = staged(*(sale(sale_date=day) for day in days))
+        keep_takings(arriving(sales), warehouse).awaitTermination()
+        files.append(set(warehouse.snapshot().read(DAILY_TAKINGS).inputFiles()))
+    assert [file.split("/")[-2] for file in files[0] ^ files[1]] == ["part=2024-03-02"] * 2
+
+
+def test_a_backfill_has_as_many_batches_as_its_bytes_need(spark, monkeypatch):
+    sizes = []
+
+    def job(stream, warehouse):
+        return start_stream(stream, warehouse, "sizes", lambda _, rows: sizes.append(rows.count()))
+
+    monkeypatch.setattr("martwright.streaming.backfill.BATCH_BYTES", 8 * 200)
+    backfill(job, spark.range(1000), "id", batches=2)
+    assert sum(sizes) == 1000 and sizes == pytest.approx([200] * 5, abs=15)
+
+
+@pytest.mark.parametrize("target", ["warehouse", "copy"])
+def test_a_stream_goes_on_after_compaction(spark, arriving, out, tmp_path, target):
+    sales, compacted = staged(sale(), sale(sale_date="1/1/2024")), str(tmp_path / target)
+    keep_takings(arriving(sales), Warehouse(spark, out)).awaitTermination()
+    assert compact_tables(spark, out, compacted).collect() == [(DAILY_TAKINGS, 2)]
+    warehouse = Warehouse(spark, compacted)
+    keep_takings(arriving(sales[:1]), warehouse).awaitTermination()
+    assert rows_of(warehouse.snapshot().read(DAILY_TAKINGS, "sales_count")) == [(1,), (2,)]
+
+
 def test_a_batch_that_failed_midway_counts_once(spark, arriving, out, monkeypatch):
     warehouse, stream = Warehouse(spark, out), arriving(staged(sale(), sale()))
     replace_parts = Draft.replace_parts

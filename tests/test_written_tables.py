@@ -55,6 +55,11 @@ def test_orphans_are_set_aside_and_not_lost(spark, odd, out):
     assert rows_of(pets, "pet_id") == rows_of(before.read(PET), "pet_id")
 
 
+def test_a_repair_into_a_new_folder_brings_the_dimensions_along(spark, odd, out):
+    set_aside_orphans(spark, odd, out)
+    assert check_foreign_keys(spark, out).isEmpty()
+
+
 def test_compacting_packs_appended_files_together(spark, out):
     with Warehouse(spark, out).change() as draft:
         for start in range(0, 60, 20):
