@@ -215,7 +215,7 @@ def _natural_key(
 def _owned_thing(
     records: DataFrame, owner: str, texts: dict[str, _Profile], dimensions: dict[str, _Evidence]
 ) -> _Evidence | None:
-    """The owner's key and one loose column, if they settle most of the doubt about others."""
+    """The owner's key with its most varied loose column that settles most doubt about others."""
     homes = {column: _home(column, profile, dimensions) for column, profile in texts.items()}
     loose = {it: share for it, (home, share) in homes.items() if home == owner and share < _STABLE}
     if len(loose) < 2:
@@ -227,8 +227,8 @@ def _owned_thing(
 
     keys = [(*dimensions[owner].key, column) for column in loose]
     candidates = map(narrowed, _measure(records, keys, list(loose)))
-    best = max(candidates, key=lambda it: (len(it.agreement), it.members))
-    return best if len(best.agreement) > 1 else None
+    telling = [found for found in candidates if len(found.agreement) > 1]
+    return max(telling, key=lambda found: texts[found.key[-1]].distinct, default=None)
 
 
 def _label(columns: Iterable[str], key_column: str, taken: Iterable[str]) -> str:
