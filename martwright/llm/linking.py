@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.membership import might_be_among
 from martwright.llm.runtime import map_batches, stored
 from martwright.operators.candidates import candidate_pairs
 from martwright.operators.components import connected_components
@@ -98,7 +99,7 @@ def _links(
         .distinct()
     )
     cells = materialize(
-        placed.join(contents, "item")
+        placed.join(contents.where(might_be_among(placed, "item")), "item")
         .groupBy("cell")
         .agg(F.collect_list(F.struct("item", "copies", "content")).alias("items"))
     )
