@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.jaccard import near_duplicate_texts
 from martwright.llm.language import fit_languages
+from martwright.llm.membership import might_be_among
 from martwright.llm.packing import pack_documents
 from martwright.llm.quality import fit_quality
 from martwright.llm.settings import END_ID, MIN_QUALITY, QUALITY_METADATA, TOKENIZER_FILE
@@ -49,7 +50,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """
     unique = _whole_rows(docs)
     surplus = near_duplicate_texts(unique).where(~F.col("kept")).select("doc_id")
-    return unique.join(surplus, "doc_id", "anti").select("row.*")
+    suspect = might_be_among(surplus, "doc_id")
+    cleared = unique.where(suspect).join(surplus, "doc_id", "anti")
+    return unique.where(~suspect).union(cleared).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +61,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words goes. One that loses none, like a null or empty text, stays
     exactly as it is. Missing and repeated ids are settled as in the stage before.
     """
-    unique = _whole_rows(docs)
+    unique = _whole_rows(docs).withColumn("row", F.col("row").dropFields("text"))
     cut = cut_repeats(unique, find_repeats(unique)).where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-    row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return cut.select(row.alias("row")).select("row.*")
+    changed = {"text": F.col("text"), "n_chars": n_chars}
+    return cut.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
