@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding, as columns.
+"""Byte-level BPE encoding and decoding.
 
 Texts are cut into pieces by `pretokenizer`. Only the distinct pieces of a chunk are looked at, and
 only those missing from the worker's cache are merged, all side by side. Token ids travel as one
@@ -6,16 +6,18 @@ binary value per text, in little-endian unsigned integers, which is how trainers
 """
 
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.llm.arrays import binaries, bytes_of, lists, offsets_of
 from martwright.llm.pretokenizer import piece_offsets
-from martwright.llm.runtime import over_arrays, over_texts, structs, text_chunks
+from martwright.llm.runtime import map_batches, over_arrays, over_texts, text_chunks
 from martwright.llm.vocabulary import Vocabulary, VocabularyFile
 
 ID = np.dtype("<u4")
@@ -26,30 +28,31 @@ _NO_MERGE = 2**31 - 1
 _CHUNK_BYTES = 2**21
 
 
-def encode(vocabulary: VocabularyFile, text: Column | str = "text") -> Column:
-    """A struct of `ids`, `n_tokens` and `offsets` for each whole text.
+def encode_documents(documents: DataFrame, vocabulary: VocabularyFile) -> DataFrame:
+    """Return (doc_id, ids, n_tokens, offsets) for each row's whole `text`, without a shuffle.
 
     `offsets` has the UTF-8 byte of the text at which each token begins, so any run of ids decodes
     to a known slice of it. A null or empty text has no tokens. The names of special tokens are
-    ordinary text. A result depends on its own text alone, whatever its length.
+    ordinary text. Repeated rows are repeated, and other columns are ignored.
     """
 
-    def compute(texts: pa.Array) -> pa.Array:
+    def encoded(batch: pa.RecordBatch) -> Iterator[tuple]:
         coder = coder_of(vocabulary)
-        ids, by_text = coder.encode(texts)
-        bytes_before, counts = offsets_of(coder.token_sizes[ids]), np.diff(by_text)
-        offsets = bytes_before[:-1] - bytes_before[by_text[:-1]].repeat(counts)
-        offsets = lists(offsets.astype(np.int32), by_text)
-        return structs(ids=binaries(ids, by_text), n_tokens=counts, offsets=offsets)
+        for chunk in text_chunks(batch["text"], _CHUNK_BYTES):
+            ids, by_text = coder.encode(batch["text"][chunk])
+            bytes_before, counts = offsets_of(coder.token_sizes[ids]), np.diff(by_text)
+            offsets = (bytes_before[:-1] - bytes_before[by_text[:-1]].repeat(counts)).astype("i4")
+            yield batch["doc_id"][chunk], binaries(ids, by_text), counts, lists(offsets, by_text)
 
-    returns = "ids binary, n_tokens bigint, offsets array<int>"
-    return over_texts(compute, returns, text, chunk_bytes=_CHUNK_BYTES)
+    texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    schema = "doc_id bigint, ids binary, n_tokens bigint, offsets array<int>"
+    return map_batches(texts, encoded, schema)
 
 
 def encode_ids(
     vocabulary: VocabularyFile, text: Column | str, end_id: int, width: np.dtype = ID
 ) -> Column:
-    """Just the ids of `encode`, followed by `end_id`, as integers of the given width."""
+    """A column of just the ids, followed by `end_id`, as integers of the given width."""
 
     def compute(texts: pa.Array) -> pa.Array:
         ids, by_text = coder_of(vocabulary).encode(texts)

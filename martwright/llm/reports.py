@@ -97,12 +97,12 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and of the bytes."""
     vocabulary = VocabularyFile.read(spark, RANK_FILE, tokenizers)
-    encoded = read_documents(spark, folder).select("doc_id", bpe.encode(vocabulary).alias("tokens"))
+    encoded = bpe.encode_documents(read_documents(spark, folder), vocabulary)
     return encoded.select(
         "doc_id",
-        "tokens.n_tokens",
-        F.sha2("tokens.ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(vocabulary, "tokens.ids"), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(vocabulary, "ids"), 256).alias("decoded_sha256"),
     )
 
 

@@ -72,8 +72,8 @@ def test_whole_documents_survive_the_round_trip(spark, corpus):
 
 def test_offsets_lead_from_each_token_to_its_bytes(spark):
     vocabulary, text = VocabularyFile.read(spark, RANK_FILE), "Héllo 😀, it's  here"
-    encoded = documents(spark, ["before", text], 1).select("doc_id", bpe.encode(vocabulary))
-    tokens = dict(encoded.collect())[1]
+    encoded = bpe.encode_documents(documents(spark, ["before", text], 1), vocabulary)
+    tokens = max(encoded.collect())
     singly = pa.array([tokens.ids[4 * n : 4 * n + 4] for n in range(tokens.n_tokens)])
     slices = [text.encode()[start:end] for start, end in pairwise([*tokens.offsets, None])]
     assert bpe.coder_of(vocabulary).decode(singly).to_pylist() == slices
