@@ -21,7 +21,8 @@ from martwright.llm.runtime import map_batches, over_arrays, over_texts, text_ch
 from martwright.llm.vocabulary import Vocabulary, VocabularyFile
 
 ID = np.dtype("<u4")
-_CACHED_PIECES = 600_000
+# About 20 MB, which a worker keeps while it serves other operators too.
+_CACHED_PIECES = 150_000
 # Merging side by side takes a round for each merge of the longest piece; longer ones use a heap.
 _SHORT_PIECE = 48
 _NO_MERGE = 2**31 - 1

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import binaries, bytes_of, offsets_of, owners, ranges
 from martwright.llm.bpe import ID, encode_ids
-from martwright.llm.runtime import map_batches, text_chunks
+from martwright.llm.runtime import map_batches, stored, text_chunks
 from martwright.llm.tables import one_per_id
 from martwright.llm.vocabulary import VocabularyFile
 from martwright.operators.sizing import shuffle_partitions
-from martwright.sources.scratch import materialize
 
 # Shares are rounded to this many parts, and a queue gets one part at least.
 _PARTS = 2**16
@@ -68,14 +67,7 @@ def pack_documents(
     if proportions is not None and not (proportions and min(proportions.values()) > 0):
         raise ValueError("proportions must be positive")
     width = np.min_scalar_type(max(*vocabulary.parse().tokens, end_id))
-    encoded = one_per_id(documents, "doc_id", "text", "source").select(
-        "doc_id",
-        F.col("source").cast("string"),
-        encode_ids(vocabulary, "text", end_id, width).alias("ids"),
-    )
-    encoded = materialize(
-        encoded.withColumn("doc_tokens", F.expr(f"length(ids) DIV {width.itemsize}"))
-    )
+    encoded = _encoded(documents, vocabulary, end_id, width)
 
     queues = _queues(encoded, proportions, grain)
     queued = _with_positions(encoded.withColumn("queue", _queue_number(list(queues))))
@@ -156,6 +148,18 @@ def _scaled(amounts: np.ndarray, times: int, over: int) -> tuple[np.ndarray, np.
     return whole * times + more, rest
 
 
+@stored
+def _encoded(
+    documents: DataFrame, vocabulary: VocabularyFile, end_id: int, width: np.dtype
+) -> DataFrame:
+    encoded = one_per_id(documents, "doc_id", "text", "source").select(
+        "doc_id",
+        F.col("source").cast("string"),
+        encode_ids(vocabulary, "text", end_id, width).alias("ids"),
+    )
+    return encoded.withColumn("doc_tokens", F.expr(f"length(ids) DIV {width.itemsize}"))
+
+
 def _queues(
     encoded: DataFrame, proportions: Mapping[str | None, float] | None, grain: int
 ) -> dict[str | None, Queue]:

@@ -20,7 +20,10 @@ from martwright.sources.scratch import materialize_alone
 # Working arrays are tens of times the size of their text, and should stay in the CPU's caches.
 CHUNK_BYTES = 2**19
 _ROW_OVERHEAD = 64
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def text_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
@@ -54,7 +57,9 @@ def over_arrays(compute: Callable[..., pa.Array], returns: str, *columns: Column
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def vectorized(*arrays: pa.Array) -> pa.Array:
-        return compute(*arrays).cast(kind)
+        result = compute(*arrays).cast(kind)
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(vectorized, returns)(*columns)
 
@@ -71,6 +76,7 @@ def map_batches(
             for columns in compute(batch):
                 if len(columns[0]):
                     yield pa.record_batch(list(columns), names=fields.names).cast(fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(batchwise, schema)
 
@@ -83,22 +89,28 @@ def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame run at once and return its result as a scratch table.
 
     Nothing else of it stays on disk. Its own scratch tables go when it ends, and the shuffle files
-    of each of its jobs when that job ends, rather than at some later garbage collection.
+    of each of its jobs when that job ends, rather than at some later garbage collection. That,
+    and small Arrow batches, are two session settings that hold while it runs.
     """
 
     @wraps(step)
     def run(rows: DataFrame, *args, **options) -> DataFrame:
         spark = rows.sparkSession
-        before = spark.conf.get(_FREE_SHUFFLE_FILES)
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+        _apply(spark, _STEP_SETTINGS)
         try:
             return materialize_alone(spark, lambda: step(rows, *args, **options))
         finally:
-            spark.conf.set(_FREE_SHUFFLE_FILES, before)
+            _apply(spark, before)
 
     return run
 
 
+def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
 @cache
 def _ship_package(context: SparkContext) -> tempfile.TemporaryDirectory:
     """Send this package to the executors, present and future, so they need no installation.
