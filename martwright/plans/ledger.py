@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.model.retail import SALES
-from martwright.model.spec import ARRIVAL, names
+from martwright.model.spec import ARRIVAL, Table, names
 from martwright.operators.sizing import measured
 from martwright.sources.warehouse import Draft, Snapshot
 
@@ -20,10 +20,12 @@ SETTLED_SALES = "settled_sales"
 DIGEST = "sale_digest"
 
 
-def with_digest(staged: DataFrame) -> DataFrame:
+def with_digest(staged: DataFrame, facts: Table = SALES) -> DataFrame:
+    """Add the digest of each row's delivery and of the columns that `facts` are loaded from."""
     if DIGEST in staged.columns:
         return staged
-    return staged.withColumn(DIGEST, F.xxhash64("file_no", "landed_at", *names(SALES.sources)))
+    delivery = [name for name in ("file_no", "landed_at") if name in staged.columns]
+    return staged.withColumn(DIGEST, F.xxhash64(*delivery, *names(facts.sources)))
 
 
 def unsettled(tables: Snapshot, sales: DataFrame, ledger: str = SETTLED_SALES) -> DataFrame:

@@ -126,7 +126,7 @@ def load_facts(draft: Draft, batch: Batch, table: Table, keep_keys: bool = False
 
     With `keep_keys`, the result has each parent's natural key beside its id.
     """
-    fresh = replace(batch, rows=unsettled(draft, batch.rows))
+    fresh = replace(batch, rows=unsettled(draft, with_digest(batch.rows, table)))
     unfiltered_keys = batch.rows.select(*values(_parent_sources(table)))
 
     def append() -> DataFrame:

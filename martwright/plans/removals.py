@@ -85,7 +85,8 @@ def erase_inactive_customers(
     )
 
     def marked(customers: DataFrame) -> DataFrame:
-        return customers.join(gone, CUSTOMER.id, "left").fillna({"erased": False, "pets_removed": 0})
+        joined = customers.join(gone, CUSTOMER.id, "left")
+        return joined.fillna({"erased": False, "pets_removed": 0})
 
     stored = source.read(CUSTOMER)
     tables = {

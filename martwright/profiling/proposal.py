@@ -183,7 +183,8 @@ def _families(alone: dict[str, _Evidence], texts: dict[str, _Profile]) -> list[d
     groups: list[set[str]] = []
     for key in texts:
         if any(predicts(key, column, _STABLE) for column in texts if column != key):
-            peers = {it for it in texts if predicts(key, it, _PARENT) and predicts(it, key, _PARENT)}
+            predicted = (column for column in texts if predicts(key, column, _PARENT))
+            peers = {column for column in predicted if predicts(column, key, _PARENT)}
             joined = {key}.union(*(group for group in groups if group & peers))
             groups = [*(group for group in groups if not group & peers), joined]
     families = [
@@ -283,12 +284,12 @@ def _place(column: str, profiles: dict[str, _Profile], dimensions: dict[str, _Ev
 def _home(
     column: str, profile: _Profile, dimensions: dict[str, _Evidence]
 ) -> tuple[str, float] | tuple[None, None]:
-    """The family whose key explains a column best. An owned thing competes only for its own."""
+    """The family whose key explains a column best; of equals, the one with fewer members."""
     for family, evidence in dimensions.items():
         if column in evidence.key:
             return family, 1.0
     strengths = {family: it.explains(column, profile) for family, it in dimensions.items()}
-    best = max(strengths, key=strengths.get, default=None)
+    best = max(strengths, key=lambda it: (strengths[it], -dimensions[it].members), default=None)
     return (best, strengths[best]) if best and strengths[best] >= _BELONGS else (None, None)
 
 

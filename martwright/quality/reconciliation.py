@@ -96,7 +96,7 @@ def stale_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
                 "entity": f"'{label}'",
                 "attribute": f"'{name}'",
                 "members_compared": f"count({name})",
-                "members_outdated": f"count_if({name} IS NOT NULL AND NOT {name} <=> stored.{name})",
+                "members_outdated": f"count(if({name} <=> stored.{name}, NULL, {name}))",
             }
             for name in names(attributes)
         ]

@@ -63,7 +63,9 @@ def odd_tables(seed):
     stored = {name: _stored_rows(chance, name, size) for name, size in _STORED_SIZES.items()}
     return stored | {
         "fact_sources": [{"sale_id": 2 * n, "file_no": n % 5 or None} for n in range(400)],
-        "file_recalls": [{"recall_no": -n, "file_no": it} for n, it in enumerate([1, None, 9, 1, 3])],
+        "file_recalls": [
+            {"recall_no": -n, "file_no": file_no} for n, file_no in enumerate([1, None, 9, 1, 3])
+        ],
         "staged_sales": staged,
         "sale_files": _files(chance, sales),
         "wh_date": _dates(),

@@ -103,7 +103,8 @@ def test_a_gap_in_an_address_is_no_move(run):
 
 def test_stock_is_carried_through_months_without_a_reading(run):
     readings = [("1/9/2024", "7"), ("1/9/2024", "0"), ("1/2/2024", "9"), ("3/1/2024", "-4")]
-    sales = staged(*(sale(sale_date=d, product_quantity=n) for d, n in readings + [("4/1/2024", "")]))
+    readings.append(("4/1/2024", ""))
+    sales = staged(*(sale(sale_date=day, product_quantity=stock) for day, stock in readings))
     assert rows_of(run("monthly_stock_snapshot", staged_sales=sales)) == [
         ("Kibble", "Acme", date(2024, 1, 1), 0, date(2024, 1, 9), 3, None),
         ("Kibble", "Acme", date(2024, 2, 1), 0, date(2024, 1, 9), 0, 0),
@@ -172,7 +173,7 @@ def test_only_the_sales_of_recalled_files_leave_and_only_once(spark, extract, ou
         fact_sources=rows("sale_id file_no", (0, 7), (1, 8), (2, None), (9, 5)),
         file_recalls=rows("recall_no file_no", (4, 7), (2, 7), (1, None), (3, 5)),
     )
-    expected = [(0, 7, True, 2), (1, 8, False, None), (2, None, False, None), (3, None, False, None)]
+    expected = [(0, 7, True, 2), (1, 8, False, None), *((n, None, False, None) for n in (2, 3))]
     written = []
     for _ in range(2):
         sales = JOBS["retract_file"](spark, folder, out)
@@ -183,13 +184,15 @@ def test_only_the_sales_of_recalled_files_leave_and_only_once(spark, extract, ou
 
 
 def test_customers_are_erased_from_day_730_and_from_every_file(spark, extract, out):
-    emails = {0: "a@example.com", 729: "b@example.com", 730: "gone@example.com", 9: "ann@example.com"}
+    people = {0: "today", 729: "lately", 730: "gone", 9: "ann"}
+    customers = [(n, f"{name}@example.com", 40, "NZ") for n, name in people.items()]
+    pets = [(1, 730, "gone"), (2, 730, "gone"), (3, 9, "Tom")]
     folder = extract(
         staged_sales=staged(sale()),
         wh_date=days_back(0, 729, 730),
-        wh_fact=rows("sale_id customer_id date_id", *((n, n, n) for n in emails)),
-        wh_customer=rows("customer_id email age country", *((*it, 40, "NZ") for it in emails.items())),
-        wh_pet=rows("pet_id customer_id pet_name", (1, 730, "gone"), (2, 730, "gone"), (3, 9, "Tom")),
+        wh_fact=rows("sale_id customer_id date_id", *((n, n, n) for n in people)),
+        wh_customer=rows("customer_id email age country", *customers),
+        wh_pet=rows("pet_id customer_id pet_name", *pets),
     )
     erase = JOBS["erase_inactive_customers"]
     erased = rows_of(erase(spark, folder, out).where("erased"))
