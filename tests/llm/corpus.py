@@ -91,7 +91,8 @@ def odd_tables() -> dict[str, list[tuple]]:
     hosts = ["example.com", "WWW.Example.COM", "a.www.example.com", "notexample.com", "x.net", "É"]
     paths = ["", "/", "/en", "/en/", "/EN/1", "/es/a?b", "?/fr/", "/fr/#x", "/x/http://y.net/es/"]
     urls = [f"https://{host}{path}" for host in hosts for path in paths]
-    urls += [None, "", "example.com/en/", "://", "://com/", "http://example.com:80/en/", "a://.com/"]
+    urls += [None, "", "example.com/en/", "://", "://com/", "a://.com/"]
+    urls.append("http://example.com:80/en/")
     return {
         "documents": [
             (doc_id, text, lang, sources[doc_id % 5], len(text) if text and doc_id % 9 else None)
@@ -104,8 +105,9 @@ def odd_tables() -> dict[str, list[tuple]]:
 
 
 def write_corpus(folder: Path, **tables: list[tuple]) -> str:
+    extra = dict.fromkeys(CLASHING, "x")
     for name, kinds in SCHEMAS.items():
-        rows = [dict(zip(kinds, row), **dict.fromkeys(CLASHING, "x")) for row in tables.get(name, [])]
+        rows = [dict(zip(kinds, row), **extra) for row in tables.get(name, [])]
         schema = pa.schema(kinds | dict.fromkeys(CLASHING, pa.string()))
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
     return str(folder)

@@ -34,7 +34,8 @@ def test_the_labels_of_held_out_documents_are_not_used(spark, odd_corpus, tmp_pa
         for doc_id, text, lang, *rest in reversed(odd_tables()["documents"])
     ]
     other = write_corpus(tmp_path, documents=relabelled)
-    assert rows_of(document_languages(spark, other)) == rows_of(document_languages(spark, odd_corpus))
+    before, after = (rows_of(document_languages(spark, it)) for it in (odd_corpus, other))
+    assert after == before
 
 
 def test_the_whole_text_decides_in_any_case(spark):

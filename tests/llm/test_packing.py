@@ -78,7 +78,8 @@ def test_every_token_lies_in_one_piece_and_sequences_are_full(spark, corpus):
 
 def test_each_sequence_has_the_proportions_however_the_input_is_cut(spark, vocabulary):
     rows = [(n, prose(n, n), ["web", "books", "unnamed", None][n % 4]) for n in range(80)]
-    docs, shares = spark.createDataFrame(rows + rows[:5], DOCUMENTS), {"web": 4, "books": 2, None: 1}
+    docs = spark.createDataFrame(rows + rows[:5], DOCUMENTS)
+    shares = {"web": 4, "books": 2, None: 1}
     pieces = pack_documents(docs, vocabulary, 1, 64, shares)
     mixes = defaultdict(Counter)
     for sequence, source, length in rows_of(pieces, "sequence_id", "source", "length"):
