@@ -23,7 +23,7 @@ from martwright.operators.frames import first_per_key, run_together, union_all
 from martwright.operators.lookup import absent_from, hot_keys_of_each, lookup, narrowed_to
 from martwright.operators.ordering import serial_numbers
 from martwright.operators.sizing import is_small, measured
-from martwright.plans.ledger import settle, unsettled
+from martwright.plans.ledger import settle, unsettled, with_digest
 from martwright.quality.values import faulty_values
 from martwright.sources.catalog import Tables
 from martwright.sources.scratch import materialize
