@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.lookup import lookup
+from martwright.operators.sizing import is_small
 from martwright.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -23,8 +24,17 @@ _MAX_BIGINT = 2**63 - 1
 _ROW_IN_PARTITION = 2**33 - 1
 
 
-def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add the bigint column `name`, which counts from 1 in the given order. One shuffle."""
+def number_rows(
+    rows: DataFrame, order: Order, name: str, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """Add the bigint column `name`, which counts from 1 in the given order. One shuffle.
+
+    Args:
+        bounded_by: a table at least as large as `rows`, such as the dimension that they total by.
+            If it is within the broadcast threshold, one task numbers them and nothing is written.
+    """
+    if bounded_by is not None and is_small(bounded_by):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     sliced = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), name: in_slice}))

@@ -24,7 +24,8 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
         .agg(total("revenue").alias("revenue"))
     )
     order = [F.desc_nulls_first("revenue"), *map(F.asc_nulls_last, CATEGORY.key)]
-    ranked = number_rows(revenues, order, "position")
+    categories = tables.read(CATEGORY, *CATEGORY.column_names)
+    ranked = number_rows(revenues, order, "position", bounded_by=categories)
     return ranked.select(F.col("position").cast("int"), *revenues.columns).orderBy("position")
 
 

@@ -47,6 +47,14 @@ def test_a_top_list_is_cut_in_each_task_before_the_shuffle(spark, given):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_few_categories_are_numbered_without_a_scratch_table(spark, given, written_plans):
+    all_jobs()["revenue_by_category"](spark, given)
+    assert not written_plans("rows")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_fit_for_large_data(all_jobs()["revenue_by_category"](spark, given))
+    assert "rangepartitioning" in written_plans("rows")
+
+
 def test_a_dimension_load_filters_in_the_scan_and_shuffles_once(spark, given, written_plans):
     all_jobs()["load_dim_seller"](spark, given)
     plan = written_plans("dim_seller")
