@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from martwright.llm.arrays import bytes_of, owners, ranges
 from martwright.llm.runtime import over_texts, structs
-from martwright.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
 # A long text soon becomes its own best dictionary, so it is compressed in separate blocks.
@@ -29,6 +28,8 @@ _SHORTEST_MATCH = 4
 _TAIL = " " * 32
 # The margin at which the score passes one half.
 _HALF_SURE = 0.03
+# Texts compete for slots. With this many per wanted sample, a rare language loses few of its texts.
+_SLOTS_PER_SAMPLE = 4
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,9 @@ def fit_languages(
 
     A dictionary holds the middle `excerpt_chars` of up to `sample_size` texts of its language,
     away from headers and footers. They are chosen by a hash of the text, so neither the order nor
-    the ids of the rows matter. Without such rows the model knows no language.
+    the ids of the rows matter, and copies count once. The hash also deals a language's texts into
+    slots that each keep one, so no task gathers a common language. Without such rows the model
+    knows no language.
 
     Raises:
         ValueError: if there are over `max_languages`, each of which costs a pass over every text.
@@ -101,13 +104,14 @@ def fit_languages(
         F.xxhash64("text").alias("draw"),
         F.make_valid_utf8(F.substr("text", middle, F.lit(excerpt_chars))).alias("excerpt"),
     )
+    lowest = F.slice(F.sort_array(F.collect_list("drawn")), 1, sample_size)["excerpt"]
     samples = (
-        top_per_group(excerpts, ["lang"], ["draw"], sample_size)
+        excerpts.groupBy("lang", F.pmod("draw", F.lit(_SLOTS_PER_SAMPLE * sample_size)))
+        .agg(F.min(F.struct("draw", "excerpt")).alias("drawn"), F.count("*").alias("texts"))
         .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " ").alias("sample"))
-        .join(labelled.groupBy(F.col("lang").cast("string").alias("lang")).count(), "lang")
-        .orderBy(F.desc("count"), "lang")
-        .select("lang", "sample")
+        .agg(lowest.alias("excerpts"), F.sum("texts").alias("texts"))
+        .orderBy(F.desc("texts"), "lang")
+        .select("lang", F.array_join(F.sort_array(F.array_distinct("excerpts")), " "))
         .take(max_languages + 1)
     )
     if len(samples) > max_languages:

@@ -61,6 +61,17 @@ def test_ties_single_languages_and_no_language(spark):
     assert judged(spark, LanguageModel({}), texts) == [("und", 0, 0, False)]
 
 
+def test_copies_do_not_crowd_other_texts_out_of_a_dictionary(spark):
+    def dictionary(copies):
+        rows = [(f"word{number}", "aa") for number in range(100)] * copies
+        labelled = spark.createDataFrame(rows, ["text", "lang"])
+        return fit_languages(labelled, sample_size=8).dictionaries["aa"]
+
+    of_distinct_texts = dictionary(copies=1)
+    assert len(set(of_distinct_texts.split())) == 8
+    assert dictionary(copies=20) == of_distinct_texts
+
+
 def test_too_many_languages_are_refused(spark):
     labelled = spark.createDataFrame([("word", lang) for lang in "abc"], ["text", "lang"])
     with pytest.raises(ValueError, match="over 2"):
