@@ -3,7 +3,7 @@
 Unpivoting every key against every column would shuffle hundreds of rows per record. Instead each
 record is packed into one short value, with digests in place of all longer text, and shuffled once
 per key. A task settles the keys that it holds completely with a few array operations. Keys that are
-split over tasks or Arrow batches, hot ones above all, leave the task as partial counts, and Spark
+split over tasks, or have too many rows to hold at once, leave the task as partial counts, and Spark
 adds those up.
 """
 
@@ -21,6 +21,8 @@ from martwright.operators.sizing import spread
 Batches = Iterator[pa.RecordBatch]
 
 _SEPARATOR = bytes([0xFF])
+# The most cells of one key that a task holds back while it waits for the key's end.
+_HELD_CELLS = 2**21
 _KEY = ["key_no", "key"]
 _TALLY = {
     "key_no": "int",
@@ -88,17 +90,34 @@ def _tallier(width: int) -> Callable[[Batches], Batches]:
     For a key that may go on elsewhere, it yields the count of each value. All other keys are
     settled, and summed into one row per `key_no` and column with null for key and value.
     """
+    held_rows = _HELD_CELLS // width
 
     def tally(batches: Batches) -> Batches:
-        for batch in batches:
-            head = first_row_of_key(batch)
-            may_go_on = np.asarray(batch["is_split"]) | (head == head[0]) | (head == head[-1])
-            slot, value, count = value_counts(batch, head)
-            is_partial = may_go_on[slot // width]
+        for batch in filter(len, cut_between_keys(batches)):
+            slot, value, count = value_counts(batch, first_row_of_key(batch))
+            is_partial = np.asarray(batch["is_split"])[slot // width]
             partial_values = value.filter(is_partial).dictionary_decode()
             yield partial_counts(batch, slot[is_partial], partial_values, count[is_partial])
             yield settled_sums(batch["key_no"].to_numpy(), slot[~is_partial], count[~is_partial])
 
+    def cut_between_keys(batches: Batches) -> Batches:
+        """Move the last key of each batch, which may go on, to the start of the next one.
+
+        A key too long for that is marked as split, and one of its rows carries the mark onward.
+        """
+        held = []
+        for arrived in batches:
+            batch = pa.concat_batches([*held, arrived])
+            cut = first_row_of_key(batch)[-1]
+            if len(batch) - cut > held_rows:
+                marks = np.asarray(batch["is_split"]) | (np.arange(len(batch)) >= cut)
+                place = batch.schema.get_field_index("is_split")
+                batch = batch.set_column(place, batch.field(place), pa.array(marks))
+                cut = len(batch) - 1
+            yield batch[:cut]
+            held = [batch[cut:]]
+        yield from held
+
     def first_row_of_key(batch) -> np.ndarray:
         parts = [batch["key_no"], batch["key"].dictionary_encode().indices]
         starts_key = np.diff(np.vstack(parts), prepend=-1).any(axis=0)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators import candidates, components, overlap
+from martwright.operators import agreement, candidates, components, overlap
 from martwright.operators.agreement import majority_agreement
 from martwright.operators.frames import first_per_key, run_together
 from martwright.operators.lookup import absent_from, lookup
@@ -131,7 +131,11 @@ def test_a_basket_of_a_million_items_is_not_spelt_out(spark):
     assert rows_of(overlap.recurring_pairs(huge.union(small))) == [(0, 1, 2), (2, 3, 2)]
 
 
-def test_agreement_is_exact_when_keys_span_batches(spark, plans_for_large_data, chance):
+@pytest.mark.parametrize("batch_rows, held_cells", [("37", 10_000), ("37", 0), ("3", 15)])
+def test_agreement_is_exact_when_keys_span_batches(
+    spark, plans_for_large_data, chance, monkeypatch, batch_rows, held_cells
+):
+    monkeypatch.setattr(agreement, "_HELD_CELLS", held_cells)
     pool = ["a", "a", "b", "a|b", "ÿ", "", None]
     data = [
         (n, chance.choice(pool), str(chance.randrange(60)), chance.choice(pool)) for n in range(500)
@@ -143,7 +147,7 @@ def test_agreement_is_exact_when_keys_span_batches(spark, plans_for_large_data,
         expected.append((key - 1, column - 1, len(best), counts.total(), sum(best.values())))
 
     rows = spark.createDataFrame(data, "id long, x string, y string, z string")
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         assert rows_of(majority_agreement(rows, "id", ["x", "y"], ["x", "y", "z"])) == expected
 
 
