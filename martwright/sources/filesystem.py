@@ -1,7 +1,9 @@
 """The few file operations that DataFrames lack, on any file system Spark can reach."""
 
 import re
+from functools import cache, cached_property
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -10,17 +12,27 @@ def without_globs(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple:
+    """Hadoop's `Path`, `FileUtil` and settings. Looking them up takes many calls to the JVM."""
+    package = context._jvm.org.apache.hadoop.fs
+    return package.Path, package.FileUtil, context._jsc.hadoopConfiguration()
+
+
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._parse = self._hadoop.Path
+        self._parse, self._utilities, settings = _hadoop(spark.sparkContext)
         given = self._parse(str(path))
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(settings)
         self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
+        return self._name
+
+    @cached_property
+    def _name(self) -> str:
         return self._path.toString()
 
     @property
@@ -46,10 +58,13 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file. An existing one is an error, never overwritten."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -66,7 +81,7 @@ class Location:
         if target.exists():
             raise FileExistsError(str(target))
         ends = self._fs, self._path, target._fs, target._path
-        self._hadoop.FileUtil.copy(*ends, False, self._fs.getConf())
+        self._utilities.copy(*ends, False, self._fs.getConf())
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the application ends."""
