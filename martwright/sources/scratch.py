@@ -32,11 +32,15 @@ def _folder_on_this_machine() -> str:
     return f"file:{tempfile.mkdtemp(prefix='martwright-')}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that lasts as long as the application."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """Make a new, empty folder that lasts as long as the application.
+
+    Within `short_lived_scratch` it ends with that block instead, unless it is `lasting`.
+    """
     folder = Location(spark, f"{_shared_folder(spark)}/martwright-{uuid.uuid4().hex}")
     folder.make_temporary_folder()
-    _short_lived.get([]).append(folder)
+    if not lasting:
+        _short_lived.get([]).append(folder)
     return str(folder)
 
 

@@ -103,11 +103,17 @@ class Draft(Snapshot):
             entry["columns"].setdefault(field.name, field.dataType.simpleString())
 
     def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Add rows, matched by name and coerced to the table's types. Returns them as written."""
+        """Add rows, matched by name and coerced to the table's types. Returns them as written.
+
+        After a table's first write, one without rows is not listed, so a long-running stream does
+        not leave every reader an empty folder to open for each batch.
+        """
         folder = self._new_folder(table)
         self._conform(table, rows).write.parquet(f"{self.root}/{folder}")
-        self._tables[str(table)]["folders"].append(folder)
-        return self._scan(table, [folder])
+        written = self._scan(table, [folder])
+        if not (self.was_written(table) and written.isEmpty()):
+            self._tables[str(table)]["folders"].append(folder)
+        return written
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may be computed from the table itself, its only content."""

@@ -93,3 +93,17 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_appends_without_rows_do_not_lengthen_the_list_of_folders(spark, warehouse):
+    for count in (0, 3, 0, 0, 2):
+        with warehouse.change() as draft:
+            assert draft.append("numbers", spark.range(count)).count() == count
+    assert len(draft.manifest()["tables"]["numbers"]["folders"]) == warehouse.version() == 3
+    assert warehouse.snapshot().read("numbers").count() == 5
+
+
+def test_a_lasting_scratch_folder_outlives_the_block_that_made_it(spark):
+    with short_lived_scratch():
+        folders = scratch_folder(spark), scratch_folder(spark, lasting=True)
+    assert [Location(spark, folder).exists() for folder in folders] == [False, True]
