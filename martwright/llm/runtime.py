@@ -1,6 +1,6 @@
 """How the operators run on Spark: Arrow functions on bounded chunks, and tidy multi-step jobs."""
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, wraps
@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from martwright.llm.arrays import slices_of_about
-from martwright.sources.scratch import materialize_alone
+from martwright.sources.filesystem import Location
+from martwright.sources.scratch import materialize_alone, scratch_folder
 
 # Working arrays are tens of times the size of their text, and should stay in the CPU's caches.
 CHUNK_BYTES = 2**19
@@ -112,16 +113,16 @@ def _apply(spark: SparkSession, settings: dict[str, str]) -> None:
 
 
 @cache
-def _ship_package(context: SparkContext) -> tempfile.TemporaryDirectory:
+def _ship_package(context: SparkContext) -> None:
     """Send this package to the executors, present and future, so they need no installation.
 
-    Spark serves the archive from where it lies, so the cache keeps its folder alive.
+    An executor that replaces a lost one fetches the archive anew, so its folder has to last.
     """
-    package = Path(__file__).parents[1]
-    folder = tempfile.TemporaryDirectory(prefix="martwright-")
-    archive = Path(folder.name, "martwright-source.zip")
-    with zipfile.ZipFile(archive, "w") as zipped:
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    context.addPyFile(str(archive))
-    return folder
+    spark = SparkSession.active()
+    path = f"{scratch_folder(spark, lasting=True)}/martwright-source.zip"
+    Location(spark, path).write_bytes(archive.getvalue())
+    context.addPyFile(path)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martwright.llm.arrays import first_of_runs, flattened, owners, ranges
 from martwright.llm.runtime import over_arrays, structs
 from martwright.operators.lookup import lookup
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, scratch_folder
 
 # A digest and a string offset.
 _BYTES_PER_RULE = 16
@@ -79,7 +79,10 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _sorted_index(rules: DataFrame) -> DataFrame:
-    """Distinct rules in files that each hold one range of digests, in order."""
+    """Distinct rules in files that each hold one range of digests, in order.
+
+    They last as long as the application, since every executor that joins it later fetches them.
+    """
     host = _lower_ascii(F.substring_index("rule", "/", 1))
     path = F.substr("rule", F.length(host) + 1)
     verdict = F.col("verdict")
@@ -94,7 +97,8 @@ def _sorted_index(rules: DataFrame) -> DataFrame:
         )
         .agg(F.max(blocked).alias("blocked"))
     )
-    return materialize(distinct.withColumn("digest", F.xxhash64("rule")).orderBy("digest"))
+    ordered = distinct.withColumn("digest", F.xxhash64("rule")).orderBy("digest")
+    return materialize(ordered, scratch_folder(rules.sparkSession, lasting=True))
 
 
 def _probes(shapes: Sequence[tuple[int, int]]) -> Column:
