@@ -26,7 +26,6 @@ _CACHED_PIECES = 150_000
 # Merging side by side takes a round for each merge of the longest piece; longer ones use a heap.
 _SHORT_PIECE = 48
 _NO_MERGE = 2**31 - 1
-_CHUNK_BYTES = 2**21
 
 
 def encode_documents(documents: DataFrame, vocabulary: VocabularyFile) -> DataFrame:
@@ -39,7 +38,7 @@ def encode_documents(documents: DataFrame, vocabulary: VocabularyFile) -> DataFr
 
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple]:
         coder = coder_of(vocabulary)
-        for chunk in text_chunks(batch["text"], _CHUNK_BYTES):
+        for chunk in text_chunks(batch["text"]):
             ids, by_text = coder.encode(batch["text"][chunk])
             bytes_before, counts = offsets_of(coder.token_sizes[ids]), np.diff(by_text)
             offsets = (bytes_before[:-1] - bytes_before[by_text[:-1]].repeat(counts)).astype("i4")
@@ -60,7 +59,7 @@ def encode_ids(
         ended = np.insert(ids.astype(width), by_text[1:], end_id)
         return binaries(ended, by_text + np.arange(len(by_text)))
 
-    return over_texts(compute, "binary", text, chunk_bytes=_CHUNK_BYTES)
+    return over_texts(compute, "binary", text)
 
 
 def decode(vocabulary: VocabularyFile, ids: Column | str = "ids") -> Column:
