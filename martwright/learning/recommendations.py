@@ -4,8 +4,13 @@ Customers are clustered into a few tastes by the categories they buy from, and e
 the whole range once. A customer's list is the head of that ranking without what they already
 own. Nothing is scored per customer and product, or per pair of products, so the work grows only
 with the number of purchases.
+
+Purchases, tastes, rankings and the places to try are never broadcast. They are a few numbers
+wide, and some are exploded, so they take many times their estimated size in memory.
 """
 
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, Normalizer
@@ -26,6 +31,8 @@ _CATEGORY_BUCKETS = 4096
 _OVERALL_WEIGHT = 0.5
 _RANKS_PER_BLOCK = 10_000
 
+_shuffled_lookup = partial(lookup, broadcast=False)
+
 
 def recommend_products(
     spark: SparkSession, folder: str, count: int = 10, held_out_days: int = 90
@@ -41,8 +48,8 @@ def recommend_products(
 
     customers = _tastes(purchases)
     places = _places_to_try(customers, count)
-    offers = lookup(places, _rankings(purchases, customers), ["taste", "rank"])
-    unowned = offers.join(purchases, ["customer_id", "product_id"], "anti")
+    offers = _shuffled_lookup(places, _rankings(purchases, customers), ["taste", "rank"])
+    unowned = offers.join(purchases.hint("merge"), ["customer_id", "product_id"], "anti")
     best = top_per_group(unowned, ["customer_id"], ["rank"], count)
     return best.select("customer_id", "position", "product_id", "score")
 
@@ -89,7 +96,7 @@ def _rankings(purchases: DataFrame, customers: DataFrame) -> DataFrame:
         for taste in range(_TASTES)
     ]
     scored = (
-        lookup(purchases, customers, "customer_id")
+        _shuffled_lookup(purchases, customers, "customer_id")
         .groupBy("product_id")
         .agg(F.array(*scores).alias("scores"))
         .select("product_id", F.posexplode("scores").alias("taste", "score"))

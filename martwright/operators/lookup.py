@@ -28,6 +28,7 @@ def lookup(
     spread_by: str | None = None,
     keys_like: DataFrame | None = None,
     hot: HotKeys | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key, keeping the key columns once.
 
@@ -43,11 +44,16 @@ def lookup(
         keys_like: a frame with about the same keys as `rows` that is cheaper to scan, such as
             the start of a chain of lookups.
         hot: the hot keys of `rows`, if they are known already.
+        broadcast: False shuffles both sides whatever their estimated size. Estimates are far too
+            low for exploded rows, and for narrow tables that compress well.
     """
     key = [on] if isinstance(on, str) else list(on)
     keys_like = rows if keys_like is None else keys_like
     if hot is None:
-        hot = {} if is_small(table) or is_small(keys_like) else hot_keys(keys_like, key)
+        is_plain = broadcast and (is_small(table) or is_small(keys_like))
+        hot = {} if is_plain else hot_keys(keys_like, key)
+    if not broadcast:
+        table = table.hint("merge")
     if not hot:
         return _join(rows, table, key, how, null_safe)
 
