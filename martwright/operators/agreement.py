@@ -1,42 +1,67 @@
 """Counting, for many keys and columns at once, the rows that agree with their key's majority.
 
 Unpivoting every key against every column would shuffle hundreds of rows per record. Instead each
-record is packed into one short value, with digests in place of all longer text, and shuffled once
-per key. A task settles the keys that it holds completely with a few array operations. Keys that are
-split over tasks, or have too many rows to hold at once, leave the task as partial counts, and Spark
-adds those up.
+value becomes a code of a few bits, and the keys are hashed into buckets that a task can hold. The
+coded records of a bucket travel together, sorted and compressed, and a few array operations settle
+it. Keys with too many rows for a bucket are split. They leave the tasks as partial counts, and
+Spark adds those up.
+
+The tasks' functions are closures, so executors need not have this package installed.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from martwright.operators.lookup import hot_keys, pieces_of
-from martwright.operators.sizing import spread
+from martwright.operators.codes import Coding, codings_of, digest
+from martwright.operators.lookup import HotKeys, pieces_of
 
 Batches = Iterator[pa.RecordBatch]
+# Of each field of a record: its input column, whether it is coarsened, its first bit and its bits.
+Field = tuple[int, bool, int, int]
+# A key's own fields, those of the columns that it is compared with, and the bytes of a record.
+Layout = tuple[list[Field], dict[int, Field], int]
 
-_SEPARATOR = bytes([0xFF])
-# The most cells of one key that a task holds back while it waits for the key's end.
-_HELD_CELLS = 2**21
+# About as many cells are held by a task at once. Sorting takes a few more for each row.
+_HELD_CELLS = 2**24
+_WORKING_CELLS = 16
+_BUCKETS_PER_TASK = 4
+_SAMPLE_FRACTION = 0.01
+_ROUGH_BITS = 2
 _KEY = ["key_no", "key"]
-_TALLY = {
-    "key_no": "int",
-    "column_no": "int",
-    "key": "string",
-    "value": "binary",
-    "keys_compared": "bigint",
-    "rows_compared": "bigint",
-    "rows_agreeing": "bigint",
-}
+_BUCKET = ["key_no", "bucket"]
+_BLOCKS = pa.schema(
+    {"key_no": pa.int32(), "bucket": pa.int32(), "rows": pa.int64(), "records": pa.binary()}
+)
+_TALLY = pa.schema(
+    {
+        "key_no": pa.int32(),
+        "column_no": pa.int32(),
+        "key": pa.list_(pa.int64()),
+        "part": pa.int32(),
+        "values": pa.list_(pa.int64()),
+        "counts": pa.list_(pa.int64()),
+        "keys_compared": pa.int64(),
+        "rows_compared": pa.int64(),
+    }
+)
 
 
 def majority_agreement(
-    rows: DataFrame, row_id: str, keys: Sequence[str], columns: Sequence[str], digest_bytes: int = 8
+    rows: DataFrame,
+    row_id: str,
+    keys: Sequence[str | tuple[str, ...]],
+    columns: Sequence[str],
+    *,
+    only: Sequence[Collection[str]] | None = None,
+    rough: bool = False,
+    codings: Mapping[str, Coding] | None = None,
 ) -> DataFrame:
     """Return (key_no, column_no, keys_compared, rows_compared, rows_agreeing) for each pair.
 
@@ -44,30 +69,48 @@ def majority_agreement(
     compared where both are non-blank, and agree if their value is the most frequent one for
     their key. `keys_compared` counts their distinct keys. Pairs without such rows are absent.
 
-    Values are compared by digests of their whole text. Fewer `digest_bytes` shrink the shuffle,
-    and let two values of one key pass for equal about once in 256 to that power.
+    A key of several columns is blank if the first is; a blank in another is a value of its own.
+    Keys and values are told apart by 64-bit digests of their whole text.
+
+    Args:
+        only: for each key, those of the columns that it is compared with; by default all.
+        rough: keep just two bits of each value, which shuffles far less. `rows_agreeing` is then
+            an upper bound, and the other figures stay exact.
+        codings: the `codings_of` the keys' columns and the others, if they are known already.
     """
 
     def summed(name: str) -> Column:
         return F.sum(name).alias(name)
 
-    record = _packed(columns, digest_bytes).alias("record")
-    packed = rows.select(row_id, F.array(*keys).alias("keys"), record)
-    each_key = F.posexplode_outer("keys").alias(*_KEY)
-    pieces = pieces_of(F.xxhash64(*_KEY), hot_keys(packed.select(each_key), _KEY))
+    keys = [(key,) if isinstance(key, str) else key for key in keys]
+    only = [columns] * len(keys) if only is None else only
+    used = list(dict.fromkeys(chain(*only, *keys)))
+    known = codings_of(rows, used) if codings is None else codings
+    codings = {name: known[name] for name in used}
+    layouts = [_layout(codings, key, columns, wanted, rough) for key, wanted in zip(keys, only)]
+
+    row_count = rows.count()
+    held_rows = max(_HELD_CELLS // (len(used) + len(keys) + _WORKING_CELLS), 1)
+    fewest = _BUCKETS_PER_TASK * rows.sparkSession.sparkContext.defaultParallelism / len(keys)
+    buckets = math.ceil(max(row_count / held_rows, fewest))
+    hashes = [F.xxhash64(*map(digest, key)) for key in keys]
+    heavy = _heavy_keys(rows, hashes, held_rows) if row_count >= 2 * held_rows else [{}] * len(keys)
+    places = [_bucket(key_hash, row_id, hot, buckets) for key_hash, hot in zip(hashes, heavy)]
+    inputs = [it.alias(f"input_{n}") for n, it in enumerate([*map(digest, used), *places])]
     return (
-        spread(packed, row_id)
-        .select(each_key, row_id, "record")
-        .where("key <> ''")
-        .repartition(*_KEY, F.pmod(F.xxhash64(row_id), pieces))
-        .sortWithinPartitions(*_KEY)
-        .withColumn("is_split", pieces > 1)
-        .mapInArrow(_tallier(len(columns)), ", ".join(map(" ".join, _TALLY.items())))
-        .groupBy(*_KEY, "column_no", "value")
+        rows.select(*inputs)
+        .mapInArrow(_dealer(codings, layouts, held_rows), from_arrow_schema(_BLOCKS))
+        .repartition(math.ceil(len(keys) * buckets / _BUCKETS_PER_TASK), *_BUCKET)
+        .groupBy(*_BUCKET)
+        .applyInArrow(_tallier(layouts, buckets), from_arrow_schema(_TALLY))
+        .repartition(*_KEY, "column_no", "part")
+        .select("*", F.inline(F.arrays_zip("values", "counts")).alias("value", "rows_agreeing"))
+        .withColumn("rows_compared", F.coalesce("rows_compared", "rows_agreeing"))
+        .groupBy(*_KEY, "column_no", "part", "value")
         .agg(summed("keys_compared"), summed("rows_compared"), summed("rows_agreeing"))
         .groupBy(*_KEY, "column_no")
         .agg(
-            F.greatest(F.sum("keys_compared"), F.lit(1)).alias("keys_compared"),
+            F.coalesce(F.sum("keys_compared"), F.lit(1)).alias("keys_compared"),
             summed("rows_compared"),
             F.max("rows_agreeing").alias("rows_agreeing"),
         )
@@ -76,76 +119,166 @@ def majority_agreement(
     )
 
 
-def _packed(columns: Sequence[str], digest_bytes: int) -> Column:
-    """The values joined by a byte that neither UTF-8 nor a digest uses, with nulls left empty."""
-    listed = ", ".join(f"`{name}`" for name in columns)
-    digest = f"string(unhex(replace(right(hex(xxhash64(it)), {2 * digest_bytes}), 'FF', 'FE')))"
-    short = f"transform(array({listed}), it -> if(octet_length(it) > {digest_bytes}, {digest}, it))"
-    return F.expr(f"binary(array_join({short}, string(X'{_SEPARATOR.hex()}'), ''))")
+def _layout(
+    codings: Mapping[str, Coding],
+    key: Sequence[str],
+    columns: Sequence[str],
+    wanted: Collection[str],
+    rough: bool,
+) -> Layout:
+    own = [(name, False) for name in key]
+    compared = {number: (name, rough) for number, name in enumerate(columns) if name in wanted}
+    bits = {
+        (name, is_rough): _ROUGH_BITS if is_rough else codings[name].bits
+        for name, is_rough in [*compared.values(), *own]
+    }
+    starts = accumulate(bits.values(), initial=0)
+    fields = {
+        (name, is_rough): (list(codings).index(name), is_rough, start, bits[name, is_rough])
+        for (name, is_rough), start in zip(bits, starts)
+    }
+    width = math.ceil(sum(bits.values()) / 8)
+    return [fields[it] for it in own], {n: fields[it] for n, it in compared.items()}, width
+
+
+def _heavy_keys(rows: DataFrame, hashes: Sequence[Column], held_rows: int) -> list[HotKeys]:
+    """The keys that would fill several buckets. A sample is enough: it only steers the layout."""
+    found = (
+        rows.sample(_SAMPLE_FRACTION, seed=0)
+        .select(F.posexplode(F.array(*hashes)).alias(*_KEY))
+        .groupBy(*_KEY)
+        .agg(F.floor(F.count("*") / _SAMPLE_FRACTION / held_rows).alias("pieces"))
+    )
+    heavy: list[HotKeys] = [{} for _ in hashes]
+    for key_no, key_hash, pieces in found.where("pieces > 1").collect():
+        heavy[key_no].setdefault(pieces, []).append(key_hash)
+    return heavy
+
+
+def _bucket(key_hash: Column, row_id: str, hot: HotKeys, buckets: int) -> Column:
+    """The row's bucket. The pieces of heavy keys have buckets of their own, below 0."""
+    bucket = F.pmod(key_hash, F.lit(buckets))
+    if hot:
+        pieces = pieces_of(key_hash, hot)
+        piece = F.xxhash64(key_hash, F.pmod(F.xxhash64(row_id), pieces))
+        bucket = F.when(pieces > 1, -1 - F.pmod(piece, F.lit(2**31))).otherwise(bucket)
+    return bucket.cast("int")
+
+
+def _dealer(
+    codings: Mapping[str, Coding], layouts: Sequence[Layout], held_rows: int
+) -> Callable[[Batches], Batches]:
+    """Turns rows of digests, followed by each key's bucket, into blocks of coded records."""
+    encoders = [*(coding.encode for coding in codings.values()), *[np.copy] * len(layouts)]
+
+    def deal(batches: Batches) -> Batches:
+        held, size = [], 0
+        for batch in batches:
+            held.append([encode(it.to_numpy()) for encode, it in zip(encoders, batch.columns)])
+            size += len(batch)
+            if size >= held_rows:
+                yield from blocks_of(held)
+                held, size = [], 0
+        if size:
+            yield from blocks_of(held)
 
+    def blocks_of(held) -> Batches:
+        inputs = [np.concatenate(parts) for parts in zip(*held)]
+        for key_no, bucket in enumerate(inputs[-len(layouts) :]):
+            own, compared, width = layouts[key_no]
+            lead = inputs[own[0][0]]
+            order = np.lexsort((lead, bucket))
+            order = order[lead[order] > 0]
+            records = packed(inputs, {*own, *compared.values()}, width).take(order, axis=0)
+            numbers, starts = np.unique(bucket[order], return_index=True)
+            blocks = [
+                (key_no, number, len(block), pa.compress(block.tobytes(), "zstd", asbytes=True))
+                for number, block in zip(numbers, np.split(records, starts[1:]))
+            ]
+            if blocks:
+                yield pa.record_batch(list(zip(*blocks)), schema=_BLOCKS)
 
-def _tallier(width: int) -> Callable[[Batches], Batches]:
-    """The task's function. It is a closure, so executors need not have this package installed.
+    def packed(inputs, fields, width) -> np.ndarray:
+        words = np.zeros((width // 8 + 1, len(inputs[0])), "<u8")
+        for source, is_rough, start, bits in fields:
+            codes = inputs[source]
+            if is_rough:
+                codes = np.where(codes > 0, codes % (2**bits - 1) + 1, 0)
+            word, shift = divmod(start, 64)
+            words[word] |= codes.astype(np.uint64) << np.uint64(shift)
+            if shift + bits > 64:
+                words[word + 1] |= codes.astype(np.uint64) >> np.uint64(64 - shift)
+        return words.T.copy().view(np.uint8)[:, :width]
 
-    For a key that may go on elsewhere, it yields the count of each value. All other keys are
-    settled, and summed into one row per `key_no` and column with null for key and value.
+    return deal
+
+
+def _tallier(layouts: Sequence[Layout], parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Counts one bucket.
+
+    For a piece of a heavy key, it gives the count of each value, with the values dealt into
+    `parts` so that no task has to add them all up. All other keys are settled, and summed into one
+    row per column with null for the key.
     """
-    held_rows = _HELD_CELLS // width
-
-    def tally(batches: Batches) -> Batches:
-        for batch in filter(len, cut_between_keys(batches)):
-            slot, value, count = value_counts(batch, first_row_of_key(batch))
-            is_partial = np.asarray(batch["is_split"])[slot // width]
-            partial_values = value.filter(is_partial).dictionary_decode()
-            yield partial_counts(batch, slot[is_partial], partial_values, count[is_partial])
-            yield settled_sums(batch["key_no"].to_numpy(), slot[~is_partial], count[~is_partial])
-
-    def cut_between_keys(batches: Batches) -> Batches:
-        """Move the last key of each batch, which may go on, to the start of the next one.
-
-        A key too long for that is marked as split, and one of its rows carries the mark onward.
-        """
-        held = []
-        for arrived in batches:
-            batch = pa.concat_batches([*held, arrived])
-            cut = first_row_of_key(batch)[-1]
-            if len(batch) - cut > held_rows:
-                marks = np.asarray(batch["is_split"]) | (np.arange(len(batch)) >= cut)
-                place = batch.schema.get_field_index("is_split")
-                batch = batch.set_column(place, batch.field(place), pa.array(marks))
-                cut = len(batch) - 1
-            yield batch[:cut]
-            held = [batch[cut:]]
-        yield from held
-
-    def first_row_of_key(batch) -> np.ndarray:
-        parts = [batch["key_no"], batch["key"].dictionary_encode().indices]
-        starts_key = np.diff(np.vstack(parts), prepend=-1).any(axis=0)
-        return np.flatnonzero(starts_key)[np.cumsum(starts_key) - 1]
-
-    def value_counts(batch, head) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray]:
-        """Count the non-blank values of each slot: one column of one key. Sorted by slot."""
-        cells = pc.split_pattern(batch["record"], _SEPARATOR).flatten().dictionary_encode()
-        words, word = cells.dictionary, cells.indices.to_numpy()
-        slot = (head[:, None] * width + np.arange(width)).ravel()
-        is_filled = word != words.index(b"").as_py()
-        found, count = np.unique((slot * len(words) + word)[is_filled], return_counts=True)
-        slot, word = np.divmod(found, len(words))
-        return slot, pa.DictionaryArray.from_arrays(word, words), count
-
-    def partial_counts(batch, slot, value, count) -> pa.RecordBatch:
-        key_no, key = batch.select(_KEY).take(slot // width).columns
-        column_no = (slot % width).astype(np.int32)
-        fields = [key_no, column_no, key, value, np.zeros_like(count), count, count]
-        return pa.record_batch(fields, list(_TALLY))
-
-    def settled_sums(key_no, slot, count) -> pa.RecordBatch:
-        firsts = np.flatnonzero(np.diff(slot, prepend=-1))
-        pair = key_no[slot[firsts] // width] * width + slot[firsts] % width
-        per_slot = (None, np.add.reduceat(count, firsts), np.maximum.reduceat(count, firsts))
-        seen = np.unique(pair).astype(np.int32)
-        sums = [np.bincount(pair, weights)[seen].astype(np.int64) for weights in per_slot]
-        key, value = pa.nulls(len(seen), pa.string()), pa.nulls(len(seen), pa.binary())
-        return pa.record_batch([seen // width, seen % width, key, value, *sums], list(_TALLY))
+
+    def tally(blocks: pa.Table) -> pa.Table:
+        key_no, bucket = (blocks[name][0].as_py() for name in _BUCKET)
+        own, compared, width = layouts[key_no]
+        read = reader(blocks, width)
+        key = [read(field) for field in own]
+        member = ranks(key[0])
+        for codes in key[1:]:
+            member = ranks(member * len(member) + ranks(codes))
+        found = []
+        for column_no, field in compared.items():
+            codes = read(field)
+            counted = partial_counts(key, member, codes) if bucket < 0 else sums(member, codes)
+            found += [{"key_no": key_no, "column_no": column_no, **it} for it in counted]
+        return pa.Table.from_pylist(found, _TALLY)
+
+    def reader(blocks, width) -> Callable:
+        sizes = blocks["rows"].to_pylist()
+        opened = (
+            pa.decompress(block.as_buffer(), size * width, "zstd")
+            for block, size in zip(blocks["records"], sizes)
+        )
+        records = b"".join([*opened, bytes(8)])
+
+        def read(field) -> np.ndarray:
+            *_, start, bits = field
+            words = np.ndarray(sum(sizes), "<i8", records, start // 8, (width,))
+            return (words >> start % 8) & (2**bits - 1)
+
+        return read
+
+    def ranks(codes) -> np.ndarray:
+        return np.unique(codes, return_inverse=True)[1]
+
+    def sums(member, codes) -> Iterator[dict]:
+        is_filled = codes > 0
+        if not is_filled.any():
+            return
+        if int(codes.max()) * len(member) >= 2**62:
+            codes = ranks(codes)
+        bits = int(codes.max()).bit_length()
+        pairs, counts = np.unique((member << bits | codes)[is_filled], return_counts=True)
+        firsts = np.flatnonzero(np.diff(pairs >> bits, prepend=-1))
+        yield {
+            "values": [0],
+            "counts": [np.maximum.reduceat(counts, firsts).sum()],
+            "keys_compared": len(firsts),
+            "rows_compared": counts.sum(),
+        }
+
+    def partial_counts(key, member, codes) -> Iterator[dict]:
+        for number in range(member.max() + 1):
+            is_own = member == number
+            name = [it[is_own.argmax()] for it in key]
+            values, counts = np.unique(codes[is_own & (codes > 0)], return_counts=True)
+            order = np.argsort(values % parts, kind="stable")
+            found, starts = np.unique(values[order] % parts, return_index=True)
+            for part, chosen in zip(found, np.split(order, starts[1:])):
+                counted = {"values": values[chosen], "counts": counts[chosen]}
+                yield {"key": name, "part": part, **counted}
 
     return tally

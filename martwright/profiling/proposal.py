@@ -6,6 +6,8 @@ those few thousand figures. The header only names the tables and breaks ties bet
 1. Each column is profiled and given the type that nearly all its values can be read as.
 2. Every text column is measured against every other. Columns that predict each other and some
    further column identify one thing, and with all that they predict they form its family.
+   A cheap pass over all records first bounds each pair's agreement from above. The exact count
+   follows wherever that bound leaves a decision open.
 3. A family's natural key is the candidate that lets it be stored most briefly: one row per key,
    plus the exceptions. Each column is tried alone, and the best with each other one.
 4. The chosen keys are measured against all columns. A column goes to the dimension whose key
@@ -17,12 +19,12 @@ those few thousand figures. The header only names the tables and breaks ties bet
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
@@ -30,15 +32,15 @@ from martwright.functions.parsing import value_sql
 from martwright.model.retail import TEXT_COLUMNS
 from martwright.model.spec import ARRIVAL, Source
 from martwright.operators.agreement import majority_agreement
+from martwright.operators.codes import Coding, codings_of
 from martwright.operators.frames import cells, run_together, with_column_names
 from martwright.sources.catalog import read_staging
 
 Key = tuple[str, ...]
+Measure = Callable[..., list["_Evidence"]]
 
 _TYPES = {"date": DateType(), "int": IntegerType(), "decimal": DecimalType(18, 4)}
 _TYPED_SHARE = 0.95
-# Only shares are compared, which one false agreement in 65,000 does not move.
-_DIGEST_BYTES = 2
 # The share of a column's variation that a key must explain: to own it, and to own it for good.
 _BELONGS = 0.5
 _STABLE = 0.9
@@ -81,12 +83,14 @@ class _Profile:
 class _Evidence:
     """A candidate key, with its row of `majority_agreement` for each column it has met.
 
-    `owner` is the dimension whose key this one extends, if any.
+    `owner` is the dimension whose key this one extends, if any. For the `rough` columns, the
+    agreement is only an upper bound.
     """
 
     key: Key
     agreement: dict[str, Row]
     owner: str | None = None
+    rough: frozenset[str] = frozenset()
 
     @property
     def members(self) -> int:
@@ -125,20 +129,22 @@ def propose_model(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     of its dimension explains the column; it is null for the columns that stay with the facts.
     """
     spark = records.sparkSession
-    profiles = _profiles(records, columns)
+    passes = [partial(job, records, columns) for job in (_profiles, codings_of)]
+    profiles, codings = run_together(spark, passes)
+    measure = partial(_measure, records, codings)
     texts = {column: it for column, it in profiles.items() if it.is_text and it.distinct > 1}
-    alone = dict(zip(texts, _measure(records, [(column,) for column in texts], list(texts))))
+    alone = _each_alone(measure, texts)
 
     families = _families(alone, texts)
-    searches = [partial(_natural_key, records, family, alone) for family in families]
+    searches = [partial(_natural_key, measure, family, alone) for family in families]
     keys: dict[str, Key] = {}
     for family, key in zip(families, run_together(spark, searches)):
         # A city that tells two stores apart is a part of their key, and not a thing of its own.
         if not any(set(key) & set(larger) for larger in keys.values()):
             keys[_label(family, key[0], taken=keys)] = key
-    dimensions = dict(zip(keys, _measure(records, list(keys.values()), columns)))
+    dimensions = dict(zip(keys, measure(list(keys.values()), columns)))
 
-    searches = [partial(_owned_thing, records, owner, texts, dimensions) for owner in dimensions]
+    searches = [partial(_owned_thing, measure, owner, texts, dimensions) for owner in dimensions]
     for thing in filter(None, run_together(spark, searches)):
         dimensions[_label(thing.agreement, thing.key[-1], taken=dimensions)] = thing
 
@@ -174,6 +180,29 @@ def _profiles(records: DataFrame, columns: Sequence[str]) -> dict[str, _Profile]
     return {column: profiles[column] for column in columns}
 
 
+def _each_alone(measure: Measure, texts: dict[str, _Profile]) -> dict[str, _Evidence]:
+    """Every column as a key against all others: exactly where it may predict them, else roughly."""
+    bounds = measure([(column,) for column in texts], list(texts), rough=True)
+    open_columns = [
+        [name for name in texts if name in it.rough and it.explains(name, texts[name]) >= _PARENT]
+        for it in bounds
+    ]
+    return dict(zip(texts, _made_exact(measure, bounds, list(texts), open_columns)))
+
+
+def _made_exact(
+    measure: Measure, found: list[_Evidence], columns: list[str], only: list[list[str]]
+) -> list[_Evidence]:
+    """The evidence with exact counts, in place of bounds, for each key's columns in `only`."""
+    wanted = {it.key: its_columns for it, its_columns in zip(found, only) if its_columns}
+    evidence = {it.key: it for it in found}
+    for exact in measure(list(wanted), columns, only=list(wanted.values())):
+        known = evidence[exact.key]
+        rough = known.rough.difference(wanted[exact.key])
+        evidence[exact.key] = _Evidence(exact.key, known.agreement | exact.agreement, rough=rough)
+    return list(evidence.values())
+
+
 def _families(alone: dict[str, _Evidence], texts: dict[str, _Profile]) -> list[dict[str, _Profile]]:
     """The text columns that describe each thing, the largest family first. They may overlap."""
 
@@ -194,9 +223,7 @@ def _families(alone: dict[str, _Evidence], texts: dict[str, _Profile]) -> list[d
     return sorted(families, key=len, reverse=True)
 
 
-def _natural_key(
-    records: DataFrame, family: dict[str, _Profile], alone: dict[str, _Evidence]
-) -> Key:
+def _natural_key(measure: Measure, family: dict[str, _Profile], alone: dict[str, _Evidence]) -> Key:
     """Try each column alone, and the family's name, or else the best column, with each other one.
 
     A column that predicts that one by itself is a rival key, and not a qualifier of it.
@@ -207,14 +234,17 @@ def _natural_key(
         stored = evidence.stored_cells(family) * _QUALIFIER_PENALTY ** (len(evidence.key) - 1)
         return stored / (_NAME_ADVANTAGE if name in evidence.key else 1)
 
-    singles = [alone[column] for column in family]
-    lead = name or min(singles, key=cost).key[0]
+    # Bounds understate a cost, so the cheapest column is known once its own counts are exact.
+    singles = {column: alone[column] for column in family}
+    while rough := (best := min(singles.values(), key=cost)).rough.intersection(family):
+        (singles[best.key[0]],) = _made_exact(measure, [best], list(family), [sorted(rough)])
+    lead = name or best.key[0]
     pairs = [(lead, it) for it in family if alone[it].explains(lead, family[lead]) < _PARENT]
-    return min([*singles, *_measure(records, pairs, list(family))], key=cost).key
+    return min([best, *measure(pairs, list(family))], key=cost).key
 
 
 def _owned_thing(
-    records: DataFrame, owner: str, texts: dict[str, _Profile], dimensions: dict[str, _Evidence]
+    measure: Measure, owner: str, texts: dict[str, _Profile], dimensions: dict[str, _Evidence]
 ) -> _Evidence | None:
     """The owner's key with its most varied loose column that settles most doubt about others."""
     homes = {column: _home(column, profile, dimensions) for column, profile in texts.items()}
@@ -227,7 +257,7 @@ def _owned_thing(
         return replace(found, agreement={it: found.agreement[it] for it in settled}, owner=owner)
 
     keys = [(*dimensions[owner].key, column) for column in loose]
-    candidates = map(narrowed, _measure(records, keys, list(loose)))
+    candidates = map(narrowed, measure(keys, list(loose)))
     telling = [found for found in candidates if len(found.agreement) > 1]
     return max(telling, key=lambda found: texts[found.key[-1]].distinct, default=None)
 
@@ -244,25 +274,26 @@ def _words(column: str) -> list[str]:
     return [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[^\W_A-Z]+", column)]
 
 
-def _measure(records: DataFrame, keys: Sequence[Key], columns: Sequence[str]) -> list[_Evidence]:
+def _measure(
+    records: DataFrame,
+    codings: Mapping[str, Coding],
+    keys: Sequence[Key],
+    columns: Sequence[str],
+    only: Sequence[Sequence[str]] | None = None,
+    rough: bool = False,
+) -> list[_Evidence]:
+    """A key's own columns agree in every row, so even a rough count is exact for them."""
     if not keys:
         return []
-    as_text = {f"key_{number}": _key_text(*key) for number, key in enumerate(keys)}
-    keyed = records.withColumns(as_text)
-    found = majority_agreement(keyed, ARRIVAL, list(as_text), columns, _DIGEST_BYTES)
-    evidence = [_Evidence(key, {}) for key in keys]
+    options = {"only": only, "rough": rough, "codings": codings}
+    found = majority_agreement(records, ARRIVAL, keys, columns, **options)
+    bounded = frozenset(columns if rough else ())
+    evidence = [_Evidence(key, {}, rough=bounded.difference(key)) for key in keys]
     for row in found.collect():
         evidence[row.key_no].agreement[columns[row.column_no]] = row
     return evidence
 
 
-def _key_text(first: str, *others: str) -> Column:
-    """The first column of a key must be filled; a blank in another is a value of its own."""
-    parts = [f"ifnull(`{name}`, '')" for name in (first, *others)]
-    sized = ", ".join(f"string(length({part})), {part}" for part in parts)
-    return F.expr(f"CASE WHEN `{first}` <> '' THEN concat_ws(':', {sized}) END")
-
-
 def _place(column: str, profiles: dict[str, _Profile], dimensions: dict[str, _Evidence]) -> dict:
     profile = profiles[column]
     family, strength = _home(column, profile, dimensions)

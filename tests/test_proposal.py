@@ -9,6 +9,7 @@ from martwright.model.spec import names
 from martwright.profiling.proposal import propose_dimensional_model, propose_model
 from martwright.sources.catalog import read_staging
 from tests.support.compare import rows_of
+from tests.support.traffic import shuffled_bytes
 
 
 def test_the_retail_model_is_recovered(spark, given_large):
@@ -98,6 +99,15 @@ def test_other_records_give_another_model(spark):
     ]
 
 
+def test_unrelated_columns_are_ruled_out_in_under_a_byte_per_pair(spark):
+    columns = [f"c{n}" for n in range(20)]
+    texts = [f"'text ' || pmod(xxhash64(id, '{it}'), 1000) AS {it}" for it in columns]
+    records = spark.range(0, 40_000, 1, 2).selectExpr("id AS arrival_no", *texts)
+    size, proposal = shuffled_bytes(spark, lambda: propose_model(records, columns).collect())
+    assert [row.table_name for row in proposal] == ["fact"] * 20
+    assert 0 < size < 40_000 * 20 * 20
+
+
 @pytest.mark.parametrize("folder", ["odd", "empty"])
 def test_every_column_is_placed_whatever_the_records(spark, request, folder):
     proposal = propose_dimensional_model(spark, request.getfixturevalue(folder))
