@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.sizing import is_small, shuffle_partitions
+from martwright.operators.sizing import broadcast_bytes, is_small, shuffle_partitions
 from martwright.sources.scratch import materialize
 
 # Hashes of keys, listed by the number of pieces that each has to be split into.
@@ -16,6 +16,8 @@ _MIN_SAMPLED_ROWS = 4
 # Pieces land in partitions by hash, so they have to be small to fill them evenly.
 _PIECES_PER_HALF = 16
 _PIECE = "_piece"
+# What a row of two bigints takes in a broadcast table.
+_BYTES_PER_WORD = 32
 
 
 def lookup(
@@ -82,6 +84,23 @@ def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return materialize(_join(stored, keys, keys.columns, "semi", null_safe=True))
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least those `rows` whose `column` occurs in `wanted`, found without shuffling `rows`.
+
+    Each wanted value sets two bits in a table of words that fits the broadcast threshold. Rows
+    pass if both their bits are set, so the more values are wanted, the more others slip through.
+    """
+    words = broadcast_bytes(rows) // _BYTES_PER_WORD
+    if not words or is_small(rows):
+        return rows
+    hashed = f"xxhash64(`{column}`)"
+    word = F.expr(f"pmod({hashed} >> 12, {words})")
+    bits = F.expr(f"(1L << int({hashed} & 63)) | (1L << int(({hashed} >> 6) & 63))")
+    sieve = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "semi")
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """The keys too heavy for one task.
 

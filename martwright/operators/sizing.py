@@ -17,10 +17,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold`; 0 if broadcasts are off."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return max(settings.autoBroadcastJoinThreshold(), 0)
+
+
 def is_small(rows: DataFrame) -> bool:
     """True if `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= max(settings.autoBroadcastJoinThreshold(), 0)
+    return estimated_bytes(rows) <= broadcast_bytes(rows)
 
 
 def measured(rows: DataFrame) -> DataFrame:

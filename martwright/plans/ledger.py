@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from martwright.model.retail import SALES
 from martwright.model.spec import ARRIVAL, Table, names
-from martwright.operators.sizing import measured
+from martwright.operators.frames import union_all
+from martwright.operators.sizing import is_small, measured
+from martwright.sources.scratch import materialize
 from martwright.sources.warehouse import Draft, Snapshot
 
 SETTLED_SALES = "settled_sales"
 DIGEST = "sale_digest"
 
+_ENTRY = [ARRIVAL, DIGEST]
+
 
 def with_digest(staged: DataFrame, facts: Table = SALES) -> DataFrame:
     """Add the digest of each row's delivery and of the columns that `facts` are loaded from."""
@@ -28,18 +32,40 @@ def with_digest(staged: DataFrame, facts: Table = SALES) -> DataFrame:
     return staged.withColumn(DIGEST, F.xxhash64(*delivery, *names(facts.sources)))
 
 
-def unsettled(tables: Snapshot, sales: DataFrame, ledger: str = SETTLED_SALES) -> DataFrame:
-    """The sales that the ledger does not list.
+def unsettled(tables: Snapshot, sales: DataFrame, *other_lists: str) -> DataFrame:
+    """The sales that neither the ledger lists nor any of the tables `other_lists`.
 
-    Only its entries within their range of arrivals are read, and new sales usually have none.
+    Only entries within their range of arrivals are read, and new sales usually have none.
     """
-    if not tables.was_written(ledger):
+    lists = list(filter(tables.was_written, [SETTLED_SALES, *other_lists]))
+    if not lists:
         return sales
-    first, last = sales.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first()
-    listed = tables.read(ledger, ARRIVAL, DIGEST).where(F.col(ARRIVAL).between(first, last))
-    others = with_digest(sales).join(measured(listed), [ARRIVAL, DIGEST], "anti")
+    entries = union_all(tables.read(name, *_ENTRY) for name in lists)
+    listed = measured(entries.where(F.col(ARRIVAL).between(*_arrivals(sales))))
+    others = _unlisted(with_digest(sales), listed)
     return others.selectExpr(*(f"`{name}`" for name in sales.columns))
 
 
 def settle(draft: Draft, sales: DataFrame) -> None:
     draft.append(SETTLED_SALES, with_digest(sales).select(ARRIVAL, DIGEST))
+
+
+def _unlisted(sales: DataFrame, listed: DataFrame) -> DataFrame:
+    """A long list is compared with the sales' own entries, which spares the records a shuffle.
+
+    Sales outside its range pass as they are. Those that it lacks within, usually few or none,
+    are then picked out.
+    """
+    if is_small(listed):
+        return sales.join(listed, _ENTRY, "anti")
+    first, last = _arrivals(listed)
+    if first is None:
+        return sales
+    is_within = F.col(ARRIVAL).between(first, last)
+    within, outside = sales.where(is_within), sales.where(~is_within | F.isnull(ARRIVAL))
+    gaps = materialize(within.select(*_ENTRY).join(listed, _ENTRY, "anti"))
+    return outside if gaps.isEmpty() else outside.unionByName(within.join(gaps, _ENTRY, "semi"))
+
+
+def _arrivals(rows: DataFrame) -> tuple[int | None, int | None]:
+    return tuple(rows.agg(F.min(ARRIVAL), F.max(ARRIVAL)).first())

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType
 from martwright.functions.parsing import have_values, value, values
 from martwright.model.spec import ARRIVAL, Attribute, Link, Source, Table, levels, names
 from martwright.operators.frames import first_per_key, run_together, union_all
-from martwright.operators.lookup import absent_from, hot_keys_of_each, lookup, narrowed_to
+from martwright.operators.lookup import absent_from, hot_keys_of_each, lookup, narrowed_to, sieved
 from martwright.operators.ordering import serial_numbers
 from martwright.operators.sizing import is_small, measured
 from martwright.plans.ledger import settle, unsettled, with_digest
@@ -95,11 +95,14 @@ def load_dimension(draft: Draft, batch: Batch, table: Table) -> DataFrame:
     """Add the members that are not stored yet, and return them. Parents must be loaded already.
 
     Records are reduced to one per key first, so only those few are typed and joined to parents.
+    In a large batch the keys alone find the first records, and spare the others sort and shuffle.
     """
     key = names(table.key_sources)
     others = [source for source in table.sources if source.name not in key]
     usable = batch.rows.where(have_values(table.needed_sources))
     keyed = usable.select(*values(table.key_sources), *names(others), ARRIVAL, SERIAL)
+    if others:
+        keyed = sieved(keyed, first_per_key(keyed.select(*key, SERIAL), key, SERIAL), SERIAL)
     members = first_per_key(keyed, key, SERIAL)
     if draft.was_written(table):
         members = absent_from(members, natural_keys(draft, table, members), key)
