@@ -2,16 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.money import total
 from martwright.functions.parsing import have_values, value, value_sql, values
 from martwright.model import retail
 from martwright.model.retail import ENTITIES, PRODUCT, SALES, SOURCE, code_lists, describing
-from martwright.model.spec import ARRIVAL, Attribute, Table, names
-from martwright.operators.frames import run_together, summarize_each, union_all
-from martwright.operators.lookup import lookup
+from martwright.model.spec import ARRIVAL, Attribute, Source, Table, names
+from martwright.operators.frames import first_per_key, run_together, summarize_each, union_all
+from martwright.operators.lookup import lookup, sieved
 from martwright.plans.incremental import latest_values
 from martwright.plans.loader import natural_keys
 from martwright.plans.loads import load_with_ancestors
@@ -69,15 +69,19 @@ def round_trip_differences(spark: SparkSession, folder: str, out: str | None = N
     loaded = load_with_ancestors(Warehouse(spark, out), staged, SALES)
     linked = [link.parent for link in SALES.links]
     entities = {label: table for label, table in ENTITIES.items() if table in linked}
-    # Sales that describe a member alike are counted together, and compared with it once.
-    versions = [[it.id, *(item.source.name for item in describing(it))] for it in entities.values()]
+    # Sales that describe a member alike are counted together, and compared with it once. Until
+    # then a digest stands for their texts, so that only numbers are shuffled with every sale.
+    typed = {entity: _sources(entity, is_text=False) for entity in entities.values()}
+    said = [column for it in typed for column in (_wording(it), *values(typed[it]))]
+    versions = [[it.id, _wording_name(it), *names(typed[it])] for it in typed]
     counted = materialize(
         loaded.read(SALES, ARRIVAL, *(entity.id for entity in entities.values()))
-        .join(staged, ARRIVAL)
+        .join(staged.select(ARRIVAL, *said), ARRIVAL)
         .groupingSets(versions, *(name for version in versions for name in version))
-        .agg(F.count("*").alias("sales"))
+        .agg(F.count("*").alias("sales"), F.min(ARRIVAL).alias(ARRIVAL))
     )
-    return union_all(_differences(loaded, counted, *entity) for entity in entities.items())
+    comparisons = [partial(_differences, loaded, staged, counted, *it) for it in entities.items()]
+    return union_all(run_together(spark, comparisons))
 
 
 def stale_dimension_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +119,24 @@ def _descriptions(tables: Tables, entity: Table) -> DataFrame:
     return members.select(entity.id, F.struct(*names(describing(entity))).alias("stored"))
 
 
-def _differences(loaded: Snapshot, versions: DataFrame, label: str, entity: Table) -> DataFrame:
+def _sources(entity: Table, is_text: bool) -> list[Source]:
+    return [item.source for item in describing(entity) if item.source.is_text == is_text]
+
+
+def _wording_name(entity: Table) -> str:
+    return f"{entity}_wording"
+
+
+def _wording(entity: Table) -> Column:
+    """A digest of all the texts by which a record describes the entity; blanks are alike."""
+    texts = ", ".join(f"ifnull({name}, '')" for name in names(_sources(entity, is_text=True)))
+    return F.expr(f"xxhash64({texts}) AS {_wording_name(entity)}")
+
+
+def _differences(
+    loaded: Snapshot, staged: DataFrame, versions: DataFrame, label: str, entity: Table
+) -> DataFrame:
+    """The texts of each wording are fetched from one sale that has it."""
     summaries = [
         {
             "entity": f"'{label}'",
@@ -126,11 +147,18 @@ def _differences(loaded: Snapshot, versions: DataFrame, label: str, entity: Tabl
         for attribute in describing(entity)
     ]
     own = versions.where(F.col(entity.id).isNotNull())
-    return summarize_each(lookup(own, _descriptions(loaded, entity), entity.id), summaries)
+    wording = _wording_name(entity)
+    used = materialize(own.groupBy(entity.id, wording).agg(F.min(ARRIVAL).alias(ARRIVAL)))
+    texts = staged.select(ARRIVAL, *names(_sources(entity, is_text=True)))
+    examples = sieved(texts, used, ARRIVAL).select("*", _wording(entity))
+    worded = lookup(used, first_per_key(examples, [wording], ARRIVAL), wording, spread_by=entity.id)
+    both = lookup(worded.drop(ARRIVAL), _descriptions(loaded, entity), entity.id, keys_like=used)
+    return summarize_each(lookup(own, both, [entity.id, wording], spread_by=ARRIVAL), summaries)
 
 
 def _is_same_sql(attribute: Attribute) -> str:
     stored = f"stored.{attribute.name}"
     if attribute.keep_empty:
         stored = f"nullif({stored}, '')"
-    return f"{value_sql(attribute.source)} <=> {stored}"
+    source = attribute.source
+    return f"{value_sql(source) if source.is_text else source.name} <=> {stored}"
