@@ -35,13 +35,16 @@ def with_digest(staged: DataFrame, facts: Table = SALES) -> DataFrame:
 def unsettled(tables: Snapshot, sales: DataFrame, *other_lists: str) -> DataFrame:
     """The sales that neither the ledger lists nor any of the tables `other_lists`.
 
-    Only entries within their range of arrivals are read, and new sales usually have none.
+    Only entries within their range of arrivals are read, and new sales usually have none. The
+    given frame itself is then returned.
     """
     lists = list(filter(tables.was_written, [SETTLED_SALES, *other_lists]))
     if not lists:
         return sales
     entries = union_all(tables.read(name, *_ENTRY) for name in lists)
     listed = measured(entries.where(F.col(ARRIVAL).between(*_arrivals(sales))))
+    if listed.isEmpty():
+        return sales
     others = _unlisted(with_digest(sales), listed)
     return others.selectExpr(*(f"`{name}`" for name in sales.columns))
 
@@ -58,10 +61,7 @@ def _unlisted(sales: DataFrame, listed: DataFrame) -> DataFrame:
     """
     if is_small(listed):
         return sales.join(listed, _ENTRY, "anti")
-    first, last = _arrivals(listed)
-    if first is None:
-        return sales
-    is_within = F.col(ARRIVAL).between(first, last)
+    is_within = F.col(ARRIVAL).between(*_arrivals(listed))
     within, outside = sales.where(is_within), sales.where(~is_within | F.isnull(ARRIVAL))
     gaps = materialize(within.select(*_ENTRY).join(listed, _ENTRY, "anti"))
     return outside if gaps.isEmpty() else outside.unionByName(within.join(gaps, _ENTRY, "semi"))

@@ -12,7 +12,7 @@ import bisect
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,15 +102,25 @@ class Draft(Snapshot):
         for field in fields:
             entry["columns"].setdefault(field.name, field.dataType.simpleString())
 
-    def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
+    def append(
+        self,
+        table: Table | str,
+        rows: DataFrame,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Add rows, matched by name and coerced to the table's types. Returns them as written.
 
         After a table's first write, one without rows is not listed, so a long-running stream does
         not leave every reader an empty folder to open for each batch.
+
+        `keep` picks the rows to add from those written, whose columns it can scan singly. Unless it
+        returns the very frame it was given, its choice is written anew and only that is listed.
         """
         folder = self._new_folder(table)
         self._conform(table, rows).write.parquet(f"{self.root}/{folder}")
         written = self._scan(table, [folder])
+        if keep and (kept := keep(written)) is not written:
+            return self.append(table, kept)
         if not (self.was_written(table) and written.isEmpty()):
             self._tables[str(table)]["folders"].append(folder)
         return written

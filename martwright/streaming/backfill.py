@@ -2,13 +2,16 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.operators.frames import run_together
 from martwright.operators.sizing import estimated_bytes
+from martwright.sources.filesystem import Location
 from martwright.sources.scratch import scratch_folder
 from martwright.sources.warehouse import Snapshot, Warehouse
 
@@ -16,6 +19,8 @@ StreamingJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 
 BATCHES = 3
 BATCH_BYTES = 64 * 2**30
+# Only one task can read a row group, and a range of a sorted table comes in few files.
+ROW_GROUP_BYTES = 16 * 2**20
 
 
 def backfill(
@@ -34,16 +39,23 @@ def replay(
 ) -> None:
     """Feed `rows` to `job` in consecutive ranges of the integer column `order`.
 
-    There are at least `batches` ranges, and as many more as keep each near `BATCH_BYTES`. Each is
-    written straight into a landing folder. The job stops after it, and then resumes from its
-    saved progress.
+    There are at least `batches` ranges, and as many more as keep each near `BATCH_BYTES`. They
+    are written side by side, as each may lie in a few splits only, and then moved into a landing
+    folder one by one. The job stops after each, and then resumes from its saved progress.
     """
     spark = rows.sparkSession
-    landing = scratch_folder(spark)
+    pending, landing = scratch_folder(spark), scratch_folder(spark)
     stream = spark.readStream.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
     count = max(batches, math.ceil(estimated_bytes(rows) / BATCH_BYTES))
-    for number, in_range in enumerate(_ranges(rows, order, count)):
-        rows.where(in_range).write.parquet(f"{landing}/{number}")
+    ranges = dict(enumerate(_ranges(rows, order, count)))
+
+    def write(number: int) -> None:
+        writer = rows.where(ranges[number]).write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(f"{pending}/{number}")
+
+    run_together(spark, [partial(write, number) for number in ranges])
+    for number in ranges:
+        Location(spark, f"{pending}/{number}").move_to(Location(spark, f"{landing}/{number}"))
         job(stream, warehouse).awaitTermination()
 
 

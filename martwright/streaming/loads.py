@@ -91,7 +91,8 @@ def unseen(tables: Snapshot, staged: DataFrame) -> DataFrame:
 
 
 def _load_batch(draft: Draft, arrived: DataFrame) -> None:
-    staged = with_digest(draft.append(STAGING, unseen(draft, arrived)))
+    # Any pass over a micro-batch decodes all its columns, so the only one is that which writes it.
+    staged = with_digest(draft.append(STAGING, arrived, keep=partial(unseen, draft)))
     batch = loader.Batch.of(draft, staged)
     loader.load_tables(draft, batch, DIMENSIONS)
 
