@@ -2,16 +2,16 @@
 
 Unpivoting every key against every column would shuffle hundreds of rows per record. Instead each
 value becomes a code of a few bits, and the keys are hashed into buckets that a task can hold. The
-coded records of a bucket travel together, sorted and compressed, and a few array operations settle
-it. Keys with too many rows for a bucket are split. They leave the tasks as partial counts, and
-Spark adds those up.
+codes of a bucket travel in blocks that name each value once per key, and a few array operations
+settle it. Keys with too many rows for a bucket are split. They leave the tasks as partial counts,
+and Spark adds those up.
 
 The tasks' functions are closures, so executors need not have this package installed.
 """
 
 import math
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from itertools import accumulate, chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,25 +19,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from martwright.operators.blocks import packing_of
 from martwright.operators.codes import Coding, codings_of, digest
 from martwright.operators.lookup import HotKeys, pieces_of
 
 Batches = Iterator[pa.RecordBatch]
-# Of each field of a record: its input column, whether it is coarsened, its first bit and its bits.
-Field = tuple[int, bool, int, int]
-# A key's own fields, those of the columns that it is compared with, and the bytes of a record.
-Layout = tuple[list[Field], dict[int, Field], int]
+# Of each field of a record: its input column, whether it is coarsened, and its bits.
+Field = tuple[int, bool, int]
+# A key's fields, and the places among them of its own and of the columns that it is compared with.
+Layout = tuple[list[Field], list[int], dict[int, int]]
 
 # About as many cells are held by a task at once. Sorting takes a few more for each row.
 _HELD_CELLS = 2**24
 _WORKING_CELLS = 16
+# A task gathers as many bytes of codes before it deals them out, so that a key's repeats meet.
+_GATHERED_BYTES = 2**27
 _BUCKETS_PER_TASK = 4
 _SAMPLE_FRACTION = 0.01
 _ROUGH_BITS = 2
 _KEY = ["key_no", "key"]
 _BUCKET = ["key_no", "bucket"]
 _BLOCKS = pa.schema(
-    {"key_no": pa.int32(), "bucket": pa.int32(), "rows": pa.int64(), "records": pa.binary()}
+    {
+        "key_no": pa.int32(),
+        "bucket": pa.int32(),
+        "rows": pa.int64(),
+        "marks": pa.binary(),
+        "steps": pa.binary(),
+    }
 )
 _TALLY = pa.schema(
     {
@@ -70,7 +79,7 @@ def majority_agreement(
     their key. `keys_compared` counts their distinct keys. Pairs without such rows are absent.
 
     A key of several columns is blank if the first is; a blank in another is a value of its own.
-    Keys and values are told apart by 64-bit digests of their whole text.
+    Keys and values are alike only if their whole text is.
 
     Args:
         only: for each key, those of the columns that it is compared with; by default all.
@@ -96,10 +105,11 @@ def majority_agreement(
     hashes = [F.xxhash64(*map(digest, key)) for key in keys]
     heavy = _heavy_keys(rows, hashes, held_rows) if row_count >= 2 * held_rows else [{}] * len(keys)
     places = [_bucket(key_hash, row_id, hot, buckets) for key_hash, hot in zip(hashes, heavy)]
-    inputs = [it.alias(f"input_{n}") for n, it in enumerate([*map(digest, used), *places])]
+    digests = [digest(name, coding.salt) for name, coding in codings.items()]
+    inputs = [it.alias(f"input_{n}") for n, it in enumerate([*digests, *places])]
     return (
         rows.select(*inputs)
-        .mapInArrow(_dealer(codings, layouts, held_rows), from_arrow_schema(_BLOCKS))
+        .mapInArrow(_dealer(codings, layouts), from_arrow_schema(_BLOCKS))
         .repartition(math.ceil(len(keys) * buckets / _BUCKETS_PER_TASK), *_BUCKET)
         .groupBy(*_BUCKET)
         .applyInArrow(_tallier(layouts, buckets), from_arrow_schema(_TALLY))
@@ -132,13 +142,10 @@ def _layout(
         (name, is_rough): _ROUGH_BITS if is_rough else codings[name].bits
         for name, is_rough in [*compared.values(), *own]
     }
-    starts = accumulate(bits.values(), initial=0)
-    fields = {
-        (name, is_rough): (list(codings).index(name), is_rough, start, bits[name, is_rough])
-        for (name, is_rough), start in zip(bits, starts)
-    }
-    width = math.ceil(sum(bits.values()) / 8)
-    return [fields[it] for it in own], {n: fields[it] for n, it in compared.items()}, width
+    order = sorted(bits, key=bits.get, reverse=True)
+    sources = list(codings)
+    fields = [(sources.index(name), is_rough, bits[name, is_rough]) for name, is_rough in order]
+    return fields, list(map(order.index, own)), {n: order.index(it) for n, it in compared.items()}
 
 
 def _heavy_keys(rows: DataFrame, hashes: Sequence[Column], held_rows: int) -> list[HotKeys]:
@@ -165,50 +172,64 @@ def _bucket(key_hash: Column, row_id: str, hot: HotKeys, buckets: int) -> Column
     return bucket.cast("int")
 
 
+def _ranker() -> Callable[..., np.ndarray]:
+    """Numbers the distinct combinations of some arrays of codes, from 0."""
+
+    def ranks(codes, *others) -> np.ndarray:
+        if others:
+            codes = ranks(codes) * len(codes) + ranks(*others)
+        return np.unique(codes, return_inverse=True)[1]
+
+    return ranks
+
+
 def _dealer(
-    codings: Mapping[str, Coding], layouts: Sequence[Layout], held_rows: int
+    codings: Mapping[str, Coding], layouts: Sequence[Layout]
 ) -> Callable[[Batches], Batches]:
-    """Turns rows of digests, followed by each key's bucket, into blocks of coded records."""
-    encoders = [*(coding.encode for coding in codings.values()), *[np.copy] * len(layouts)]
+    """Turns rows of digests, followed by each key's bucket, into blocks of codes."""
+    encoders = [*(coding.encode for coding in codings.values()), *[np.asarray] * len(layouts)]
+    packings = [packing_of([bits for *_, bits in fields]) for fields, *_ in layouts]
+    packers = [(packing.pack, packing.most_rows) for packing in packings]
+    ranks = _ranker()
 
     def deal(batches: Batches) -> Batches:
         held, size = [], 0
         for batch in batches:
-            held.append([encode(it.to_numpy()) for encode, it in zip(encoders, batch.columns)])
-            size += len(batch)
-            if size >= held_rows:
-                yield from blocks_of(held)
-                held, size = [], 0
+            coded = [encode(it.to_numpy()) for encode, it in zip(encoders, batch.columns)]
+            held.append(np.rec.fromarrays(coded))
+            size += held[-1].nbytes
+            if size >= _GATHERED_BYTES:
+                yield from emptied(held)
+                size = 0
         if size:
-            yield from blocks_of(held)
-
-    def blocks_of(held) -> Batches:
-        inputs = [np.concatenate(parts) for parts in zip(*held)]
-        for key_no, bucket in enumerate(inputs[-len(layouts) :]):
-            own, compared, width = layouts[key_no]
-            lead = inputs[own[0][0]]
-            order = np.lexsort((lead, bucket))
-            order = order[lead[order] > 0]
-            records = packed(inputs, {*own, *compared.values()}, width).take(order, axis=0)
-            numbers, starts = np.unique(bucket[order], return_index=True)
-            blocks = [
-                (key_no, number, len(block), pa.compress(block.tobytes(), "zstd", asbytes=True))
-                for number, block in zip(numbers, np.split(records, starts[1:]))
-            ]
-            if blocks:
-                yield pa.record_batch(list(zip(*blocks)), schema=_BLOCKS)
-
-    def packed(inputs, fields, width) -> np.ndarray:
-        words = np.zeros((width // 8 + 1, len(inputs[0])), "<u8")
-        for source, is_rough, start, bits in fields:
-            codes = inputs[source]
-            if is_rough:
-                codes = np.where(codes > 0, codes % (2**bits - 1) + 1, 0)
-            word, shift = divmod(start, 64)
-            words[word] |= codes.astype(np.uint64) << np.uint64(shift)
-            if shift + bits > 64:
-                words[word + 1] |= codes.astype(np.uint64) >> np.uint64(64 - shift)
-        return words.T.copy().view(np.uint8)[:, :width]
+            yield from emptied(held)
+
+    def emptied(held) -> Batches:
+        records = np.concatenate(held)
+        held.clear()
+        for key_no, bucket in enumerate(records.dtype.names[-len(layouts) :]):
+            (fields, own, _), (pack, most_rows) = layouts[key_no], packers[key_no]
+            key = [read(records, fields[place]) for place in own]
+            member = rarest_first(ranks(*key))
+            order = np.argsort(records[bucket].astype(np.int64) << 32 | member)
+            order = order[key[0][order] > 0]
+            numbers, starts = np.unique(records[bucket][order], return_index=True)
+            for number, (start, end) in zip(numbers, pairwise([*starts, len(order)])):
+                pieces = math.ceil((end - start) / most_rows)
+                for chosen in np.array_split(order[start:end], pieces):
+                    block = records.take(chosen)
+                    parts = pack(np.stack([read(block, it) for it in fields]), member[chosen])
+                    row = key_no, number, len(chosen), *parts
+                    yield pa.record_batch([[it] for it in row], schema=_BLOCKS)
+
+    def read(records, field) -> np.ndarray:
+        source, is_rough, bits = field
+        codes = records[records.dtype.names[source]]
+        return np.where(codes > 0, codes % (2**bits - 1) + 1, 0) if is_rough else codes
+
+    def rarest_first(member) -> np.ndarray:
+        """Keys with as many rows take steps of a like size, which compress best side by side."""
+        return np.argsort(np.argsort(np.bincount(member), kind="stable"))[member]
 
     return deal
 
@@ -220,39 +241,26 @@ def _tallier(layouts: Sequence[Layout], parts: int) -> Callable[[pa.Table], pa.T
     `parts` so that no task has to add them all up. All other keys are settled, and summed into one
     row per column with null for the key.
     """
+    unpackers = [packing_of([bits for *_, bits in fields]).unpack for fields, *_ in layouts]
+    ranks = _ranker()
 
     def tally(blocks: pa.Table) -> pa.Table:
         key_no, bucket = (blocks[name][0].as_py() for name in _BUCKET)
-        own, compared, width = layouts[key_no]
-        read = reader(blocks, width)
-        key = [read(field) for field in own]
-        member = ranks(key[0])
-        for codes in key[1:]:
-            member = ranks(member * len(member) + ranks(codes))
+        _, own, compared = layouts[key_no]
+        read = reader(blocks, unpackers[key_no])
+        key = [read(place) for place in own]
+        member = ranks(*key)
         found = []
-        for column_no, field in compared.items():
-            codes = read(field)
+        for column_no, place in compared.items():
+            codes = read(place)
             counted = partial_counts(key, member, codes) if bucket < 0 else sums(member, codes)
             found += [{"key_no": key_no, "column_no": column_no, **it} for it in counted]
         return pa.Table.from_pylist(found, _TALLY)
 
-    def reader(blocks, width) -> Callable:
-        sizes = blocks["rows"].to_pylist()
-        opened = (
-            pa.decompress(block.as_buffer(), size * width, "zstd")
-            for block, size in zip(blocks["records"], sizes)
-        )
-        records = b"".join([*opened, bytes(8)])
-
-        def read(field) -> np.ndarray:
-            *_, start, bits = field
-            words = np.ndarray(sum(sizes), "<i8", records, start // 8, (width,))
-            return (words >> start % 8) & (2**bits - 1)
-
-        return read
-
-    def ranks(codes) -> np.ndarray:
-        return np.unique(codes, return_inverse=True)[1]
+    def reader(blocks, unpack) -> Callable:
+        packed = zip(blocks["rows"], blocks["marks"], blocks["steps"])
+        opened = [unpack(*(it.as_py() for it in block)) for block in packed]
+        return lambda place: np.concatenate([codes[place] for codes in opened]).astype(np.int64)
 
     def sums(member, codes) -> Iterator[dict]:
         is_filled = codes > 0

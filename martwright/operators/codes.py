@@ -2,7 +2,8 @@
 
 A value's code is the slot that its 64-bit digest falls into. The values that would share a slot
 are listed, and numbered apart. The more values a column has, the more slots it gets, so the list
-is short enough to hand to every task however large the table is.
+is short enough to hand to every task however large the table is. Should two texts have the same
+digest, the list shows it twice, and their column is digested anew with a salt.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,39 +24,48 @@ _MOST_SLOTS = 2**55
 
 @dataclass(frozen=True)
 class Coding:
-    """`encode` turns the digests of a column's values into codes of `bits` bits; blanks into 0."""
+    """`encode` turns a column's digests under `salt` into codes of `bits` bits; blanks into 0."""
 
     bits: int
+    salt: int
     encode: Callable[[np.ndarray], np.ndarray]
 
 
-def digest(column: str) -> Column:
-    """The digest of a value's whole text, or 0 if it is blank."""
-    return F.expr(f"if(`{column}` <> '', xxhash64(`{column}`), 0)")
+def digest(column: str, salt: int = 0) -> Column:
+    """The digest of a value's whole text, or 0 if it is blank.
 
+    A salted text goes through SHA-256 first, so that no two texts collide under every salt.
+    """
+    text = f"sha2('{salt}:' || `{column}`, 256)" if salt else f"`{column}`"
+    return F.expr(f"if(`{column}` <> '', xxhash64({text}), 0)")
 
-def codings_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, Coding]:
-    """For each column, a coding under which no two of its digests in `rows` are alike."""
-    filled = cells(rows, columns).where("value <> ''")
+
+def codings_of(rows: DataFrame, columns: Sequence[str], salt: int = 0) -> dict[str, Coding]:
+    """For each column, a coding under which no two of its texts in `rows` are alike."""
+    texts = cells(rows, columns).where("value <> ''").select("column_no", "value").distinct()
     with short_lived_scratch():
-        known = materialize(filled.select("column_no", digest("value").alias("digest")).distinct())
+        known = materialize(texts.select("column_no", digest("value", salt).alias("digest")))
         sizes = dict(known.groupBy("column_no").count().collect())
         slots = [_slots_for(sizes.get(number, 0)) for number in range(len(columns))]
         slot = F.pmod("digest", F.lit(slots)[F.col("column_no")])
         sharing = F.count("*").over(Window.partitionBy("column_no", slot))
-        listed = known.withColumn("sharing", sharing).where("sharing > 1").drop("sharing").toArrow()
-    column_no, digests = (column.to_numpy() for column in listed.columns)
-    return {
-        column: _coding(slots[number], pd.Index(np.sort(digests[column_no == number])))
-        for number, column in enumerate(columns)
-    }
+        doubtful = known.withColumn("sharing", sharing).where("sharing > 1 OR digest = 0")
+        column_no, digests = (it.to_numpy() for it in doubtful.drop("sharing").toArrow().columns)
+    codings = {}
+    for number, column in enumerate(columns):
+        listed = pd.Index(np.sort(digests[column_no == number]))
+        if listed.is_unique and 0 not in listed:
+            codings[column] = _coding(slots[number], listed, salt)
+        else:
+            codings |= codings_of(rows, [column], salt + 1)
+    return codings
 
 
 def _slots_for(values: int) -> int:
     return min(values**2 // _LISTED, _MOST_SLOTS) if values > _LISTED else 1
 
 
-def _coding(slots: int, listed: pd.Index) -> Coding:
+def _coding(slots: int, listed: pd.Index, salt: int) -> Coding:
     highest = slots + len(listed)
 
     def encode(digests: np.ndarray) -> np.ndarray:
@@ -63,4 +73,4 @@ def _coding(slots: int, listed: pd.Index) -> Coding:
         codes = np.where(place < 0, digests % slots, slots + place)
         return np.where(digests == 0, 0, codes + 1).astype(np.min_scalar_type(highest))
 
-    return Coding(highest.bit_length(), encode)
+    return Coding(highest.bit_length(), salt, encode)

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from martwright.operators import agreement, codes
+from martwright.operators import agreement, blocks, codes
 from martwright.operators.agreement import majority_agreement
 from martwright.profiling.dependencies import dependency_strengths
 from tests.support.compare import rows_of
+from tests.support.settings import session_settings
 from tests.support.traffic import shuffled_bytes
 
 COLUMNS = ["x", "y", "z"]
@@ -59,3 +61,52 @@ def test_a_value_is_shuffled_in_under_two_bytes_per_key(spark):
     )
     assert [row.rows_compared for row in found] == [50_000] * 190
     assert 0 < size < 2 * 50_000 * 20 * 10
+
+
+def test_values_that_recur_with_a_key_are_shuffled_in_under_three_bits(spark):
+    sizes = {f"c{n}": 20 if n < 10 else 500 for n in range(20)}
+    texts = [f"'text ' || pmod(xxhash64(id, '{it}'), {size}) AS {it}" for it, size in sizes.items()]
+    rows = spark.range(0, 100_000, 1, 2).selectExpr("id AS arrival_no", *texts)
+    size, found = shuffled_bytes(
+        spark, lambda: dependency_strengths(rows, list(sizes)[:10], list(sizes)).collect()
+    )
+    assert [row.rows_compared for row in found] == [100_000] * 190
+    assert 0 < 8 * size < 3 * 100_000 * 20 * 10
+
+
+def test_counts_are_exact_when_a_key_spans_many_blocks(spark, records, monkeypatch):
+    monkeypatch.setattr(agreement, "_GATHERED_BYTES", 2000)
+    monkeypatch.setattr(blocks, "_BLOCK_CELLS", 20)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = majority_agreement(spark.createDataFrame(records), "id", KEYS, COLUMNS)
+        assert rows_of(found) == counted_by_hand(records)
+
+
+def test_texts_with_one_digest_are_told_apart(spark):
+    # Made up for the test: a twin with the digest of the text, and a text with that of a blank.
+    text, twin, like_blank = "an ordinary text", "00129789S6c93jxo", "00058147kRTiNJqg"
+    data = [(1, text, "a", like_blank), (2, twin, "a", like_blank), (3, twin, "b", None)]
+    rows = spark.createDataFrame(data, "id long, x string, y string, z string")
+    digests = rows.select(codes.digest("x"), codes.digest("z")).distinct()
+    assert [row[1] for row in digests.collect()] == [0]
+    assert rows_of(majority_agreement(rows, "id", ["x", "y"], COLUMNS)) == [
+        (0, 0, 2, 3, 3),
+        (0, 1, 2, 3, 2),
+        (0, 2, 2, 2, 2),
+        (1, 0, 2, 3, 2),
+        (1, 1, 2, 3, 3),
+        (1, 2, 1, 2, 2),
+    ]
+
+
+@pytest.mark.parametrize("widest", [2, 8, 9, 16, 31, 32, 33, 56])
+def test_a_block_keeps_the_codes_of_each_key(widest):
+    bits = [widest, widest - 1, 1]
+    packing, chance = blocks.packing_of(bits), np.random.default_rng(widest)
+    rows = min(packing.most_rows, 1001)
+    keys = np.sort(chance.integers(rows // 2, size=rows))
+    given = np.stack(
+        [chance.choice([0, 2**it - 1, *chance.integers(2**it, size=5)], rows) for it in bits]
+    ).astype(np.uint64)
+    found = packing.unpack(rows, *packing.pack(given, keys))
+    assert found.tolist() == [line[np.lexsort((line, keys))].tolist() for line in given]
